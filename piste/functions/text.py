@@ -88,6 +88,60 @@ def python_literal_to_json(text: Column) -> Column:
     return F.when(pythonic & json_words, F.lit(INVALID)).otherwise(rewritten)
 
 
+# Reader options for relaxed JSON: single-quoted strings (the reader's
+# default) and backslash-escaped quotes inside them.
+RELAXED_JSON_OPTIONS = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}
+# Options for reading text as it is: Python escapes such as \xNN must fail
+# here (the reader would drop the backslash), so they go through the rewrite.
+DIRECT_JSON_OPTIONS = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "false"}
+
+
+def _relax_token(token: Column) -> Column:
+    code = F.ascii(token)  # code point of the first character
+    quoted = (code == 39) | (code == 34)
+    wordlike = ((code >= 65) & (code <= 90)) | ((code >= 97) & (code <= 122)) | (code == 95)
+    escaped = F.regexp_replace(token, _EVEN_BACKSLASHES + r"\\x([0-9A-Fa-f]{2})", r"$1\\u00$2")
+    out = F.when(quoted, F.when(F.length(token) == 1, F.lit(INVALID))
+                 .when(F.instr(token, "\\") > 0, escaped).otherwise(token))
+    for py, js in PYTHON_WORDS.items():
+        out = out.when(token == py, F.lit(js))
+    return out.when(wordlike & ~token.isin(*JSON_WORDS, *NUMBER_LETTERS), F.lit(INVALID)).otherwise(token)
+
+
+def python_literal_to_relaxed_json(text: Column) -> Column:
+    """Rewrite only what a relaxed JSON reader cannot take from a Python literal.
+
+    Quoted strings stay as they are, single quotes included, since the JSON
+    reader accepts them with :data:`RELAXED_JSON_OPTIONS`; only the bare
+    constants and ``\\xNN`` escapes change.  This is the cheap form used
+    when the text is parsed straight away; :func:`python_literal_to_json`
+    gives strict JSON for storage and exchange.
+    """
+    tokens = F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
+    pythonic = F.exists(tokens, lambda t: t.startswith("'") | t.isin(*PYTHON_WORDS))
+    json_words = F.exists(tokens, lambda t: t.isin(*JSON_WORDS))
+    rewritten = F.array_join(F.transform(tokens, _relax_token), "")
+    return F.when(pythonic & json_words, F.lit(INVALID)).otherwise(rewritten)
+
+
+# Text that may hold Python constants or Python-only escapes.  Matching
+# inside quoted strings too only sends such text down the slower path.
+_MAYBE_PYTHON = r"True|False|None|\\[^\"\\\\/bfnrtu]"
+
+
+def parse_relaxed(text: Column, schema) -> Column:
+    """``from_json`` of Python-literal or JSON text under ``schema``.
+
+    Text holding no Python constants or Python-only escapes is read as it
+    is (JSON, or a Python literal of plain strings and numbers).  Other
+    text is rewritten first.  The choice is made before reading because a
+    reader that stops at a bare ``None`` may still return a partial map.
+    """
+    direct = F.from_json(text, schema, DIRECT_JSON_OPTIONS)
+    rewritten = F.from_json(python_literal_to_relaxed_json(text), schema, RELAXED_JSON_OPTIONS)
+    return F.when(text.rlike(_MAYBE_PYTHON), rewritten).otherwise(direct)
+
+
 def with_json_text(df: DataFrame, source: str, target: str) -> DataFrame:
     """Add ``target``: the JSON form of text column ``source``, or null.
 

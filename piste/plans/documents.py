@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from piste import schemas
-from piste.functions.text import with_json_text
+from piste.functions.text import RELAXED_JSON_OPTIONS, python_literal_to_relaxed_json, with_json_text
 from piste.plans import silver
 
 
@@ -68,7 +68,7 @@ def _wrong_shape(raw_entry, typed):
     for name in schemas.DETAIL_ORDER:
         present = raw_entry.getItem(name).isNotNull()
         wrong = wrong | (present & typed.getField(name).isNull())
-    raw_tab = F.from_json(raw_entry.getItem("drawTableaux"), _RAW_TABLEAUX)
+    raw_tab = F.from_json(raw_entry.getItem("drawTableaux"), _RAW_TABLEAUX, RELAXED_JSON_OPTIONS)
     typed_tab = typed.getField("drawTableaux")
     raw_pos, raw_sizes = _tableau_ints(raw_tab, "pos")
     got_pos, got_sizes = _tableau_ints(typed_tab, "pos")
@@ -79,9 +79,10 @@ def _wrong_shape(raw_entry, typed):
 def event_parse_failures(bronze: DataFrame) -> DataFrame:
     """Per landed batch: documents, missing texts, failed parses, map entries
     and entries with a detail field of the wrong shape."""
-    docs = with_json_text(bronze.select("batch_file", "events"), "events", "_json")
-    typed = docs.withColumn("details", F.from_json("_json", schemas.events_map())).withColumn(
-        "raw", F.from_json("_json", _RAW_ENTRY))
+    docs = bronze.select("batch_file", "events").withColumn(
+        "_json", python_literal_to_relaxed_json(F.col("events")))
+    typed = docs.withColumn("details", F.from_json("_json", schemas.events_map(), RELAXED_JSON_OPTIONS)).withColumn(
+        "raw", F.from_json("_json", _RAW_ENTRY, RELAXED_JSON_OPTIONS))
     parsed = F.col("details").isNotNull() & ~F.exists(F.map_values("details"), lambda v: v.isNull())
     typed = typed.withColumn("parsed", F.coalesce(parsed, F.lit(False)))
     bad_fields = F.size(F.filter(

@@ -320,3 +320,46 @@ def load_summary_report_at(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_restart_at(spark: SparkSession, root: str) -> DataFrame:
     return ingest_restart(read_table(spark, root, "load_runs"), read_table(spark, root, "landed_files"))
+
+
+# Reference SQL (DuckDB) over the raw tables, used to test the jobs above.
+
+CLASSIFY_RESPONSES_SQL = """
+SELECT DISTINCT ON (run_id, req_id, attempt) run_id, req_id, attempt, status,
+  CASE WHEN status = 200 THEN
+         CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN 'ok' ELSE 'bad_body' END
+       WHEN status IS NULL OR status IN (429, 500, 502, 503, 504, 508) THEN 'retryable'
+       ELSE 'rejected' END AS label,
+  coalesce(json_valid(body), false) AS json_ok
+FROM api_responses
+"""
+
+FETCH_WITH_RETRY_SQL = """
+WITH a AS (""" + CLASSIFY_RESPONSES_SQL + """),
+t AS (SELECT DISTINCT ON (run_id, req_id, attempt) run_id, req_id, attempt, fetched_at FROM api_responses)
+SELECT a.run_id, a.req_id,
+  CASE WHEN arg_max(label, a.attempt) = 'retryable'
+       THEN CASE WHEN max(a.attempt) >= 5 THEN 'exhausted' ELSE 'incomplete' END
+       ELSE arg_max(label, a.attempt) END AS outcome,
+  count(DISTINCT a.attempt)::INTEGER AS attempts,
+  min(t.fetched_at) AS first_fetched_at, max(t.fetched_at) AS last_fetched_at
+FROM a JOIN t USING (run_id, req_id, attempt)
+GROUP BY a.run_id, a.req_id
+"""
+
+READ_SKIP_LIST_SQL = """
+SELECT TRY_CAST(trim(line, ' \t') AS UBIGINT)::BIGINT AS id, count(*) AS lines
+FROM skip_lines
+WHERE regexp_full_match(trim(line, ' \t'), '[0-9]+')
+  AND TRY_CAST(trim(line, ' \t') AS BIGINT) IS NOT NULL
+GROUP BY 1
+"""
+
+LATE_LOG_ROWS_SQL = """
+WITH a AS (SELECT DISTINCT ON (run_id, req_id, attempt) * FROM api_responses)
+SELECT a.run_id, a.req_id, a.attempt, a.fetched_at, a.logged_at,
+  floor(epoch_us(a.logged_at) / 1e6 - epoch_us(a.fetched_at) / 1e6)::BIGINT AS delay_s,
+  coalesce(a.fetched_at < r.started_at, false) AS early
+FROM a LEFT JOIN load_runs r USING (run_id)
+WHERE a.logged_at - a.fetched_at > INTERVAL 1 HOUR OR coalesce(a.fetched_at < r.started_at, false)
+"""

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from piste import schemas
 from piste.functions.dates import calendar_date
-from piste.functions.text import composite_key, int_text, with_json_text
+from piste.functions.text import composite_key, int_text, parse_relaxed
 from piste.operators.dedupe import first_per_key
 from piste.sources.tables import comp_docs
 
@@ -112,17 +112,19 @@ def parse_documents_events(docs: DataFrame, fields=schemas.DETAIL_ORDER) -> Data
     object mapping keys to objects.  Only ``fields`` are typed, so reports
     that read one detail field skip the others while parsing.
     """
-    typed = with_json_text(docs, "events", "_json").withColumn(
-        "details", F.from_json(F.col("_json"), schemas.events_map(fields)))
+    typed = docs.withColumn("details", parse_relaxed(F.col("events"), schemas.events_map(fields)))
     ok = F.col("details").isNotNull() & ~F.exists(F.map_values("details"), lambda v: v.isNull())
-    return typed.withColumn("parsed", F.coalesce(ok, F.lit(False))).drop("_json")
+    return typed.withColumn("parsed", F.coalesce(ok, F.lit(False)))
 
 
 def document_entries(bronze: DataFrame, fields=schemas.DETAIL_ORDER) -> DataFrame:
     """One row per events-map entry of each competition's latest document."""
     docs = latest_landings(bronze.select("batch_file", "batch_seq", "cmp", "events")).select("comp_id", "events")
-    parsed = parse_documents_events(docs, fields).where("parsed")
-    return parsed.select("comp_id", F.explode("details").alias("map_key", "d")).withColumn(
+    parsed = parse_documents_events(docs, fields)
+    # Exploding a null map gives no rows; filtering on ``parsed`` instead
+    # would be pushed below the projection and parse every document twice.
+    kept = F.when(F.col("parsed"), F.col("details"))
+    return parsed.select("comp_id", F.explode(kept).alias("map_key", "d")).withColumn(
         "event_num", int_text(F.col("map_key")))
 
 
