@@ -91,9 +91,17 @@ def python_literal_to_json(text: Column) -> Column:
 # Reader options for relaxed JSON: single-quoted strings (the reader's
 # default) and backslash-escaped quotes inside them.
 RELAXED_JSON_OPTIONS = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}
-# Options for reading text as it is: Python escapes such as \xNN must fail
-# here (the reader would drop the backslash), so they go through the rewrite.
-DIRECT_JSON_OPTIONS = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "false"}
+
+
+# Coarse tokens for the relaxed rewrite: a run of quoted strings and
+# punctuation (nothing in it changes but escapes), a bare word, or a stray
+# quote.  The possessive group is matched iteratively by the JVM regex
+# engine, so long runs cost no stack.
+RUN_PATTERN = (
+    r"(?s)(?:'(?:[^'\\]++|\\.)*+'|\"(?:[^\"\\]++|\\.)*+\"|[^'\"A-Za-z_]++)++"
+    r"|[A-Za-z_]++"
+    r"|['\"]"
+)
 
 
 def _relax_token(token: Column) -> Column:
@@ -101,8 +109,8 @@ def _relax_token(token: Column) -> Column:
     quoted = (code == 39) | (code == 34)
     wordlike = ((code >= 65) & (code <= 90)) | ((code >= 97) & (code <= 122)) | (code == 95)
     escaped = F.regexp_replace(token, _EVEN_BACKSLASHES + r"\\x([0-9A-Fa-f]{2})", r"$1\\u00$2")
-    out = F.when(quoted, F.when(F.length(token) == 1, F.lit(INVALID))
-                 .when(F.instr(token, "\\") > 0, escaped).otherwise(token))
+    out = F.when(quoted & (F.length(token) == 1), F.lit(INVALID)).when(
+        ~wordlike, F.when(F.instr(token, "\\") > 0, escaped).otherwise(token))
     for py, js in PYTHON_WORDS.items():
         out = out.when(token == py, F.lit(js))
     return out.when(wordlike & ~token.isin(*JSON_WORDS, *NUMBER_LETTERS), F.lit(INVALID)).otherwise(token)
@@ -117,8 +125,8 @@ def python_literal_to_relaxed_json(text: Column) -> Column:
     when the text is parsed straight away; :func:`python_literal_to_json`
     gives strict JSON for storage and exchange.
     """
-    tokens = F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
-    pythonic = F.exists(tokens, lambda t: t.startswith("'") | t.isin(*PYTHON_WORDS))
+    tokens = F.regexp_extract_all(text, F.lit(RUN_PATTERN), 0)
+    pythonic = F.exists(tokens, lambda t: t.isin(*PYTHON_WORDS))
     json_words = F.exists(tokens, lambda t: t.isin(*JSON_WORDS))
     rewritten = F.array_join(F.transform(tokens, _relax_token), "")
     return F.when(pythonic & json_words, F.lit(INVALID)).otherwise(rewritten)
@@ -129,17 +137,21 @@ def python_literal_to_relaxed_json(text: Column) -> Column:
 _MAYBE_PYTHON = r"True|False|None|\\[^\"\\\\/bfnrtu]"
 
 
-def parse_relaxed(text: Column, schema) -> Column:
-    """``from_json`` of Python-literal or JSON text under ``schema``.
+def relaxed_json_text(text: Column) -> Column:
+    """Text a relaxed JSON reader takes: rewritten only when it may need it.
 
-    Text holding no Python constants or Python-only escapes is read as it
-    is (JSON, or a Python literal of plain strings and numbers).  Other
-    text is rewritten first.  The choice is made before reading because a
-    reader that stops at a bare ``None`` may still return a partial map.
+    Text holding no Python constants or Python-only escapes (JSON, or a
+    Python literal of plain strings and numbers) is kept as it is; other
+    text goes through :func:`python_literal_to_relaxed_json`.  The choice is
+    made before reading because a reader that stops at a bare ``None`` may
+    still return a partial value.
     """
-    direct = F.from_json(text, schema, DIRECT_JSON_OPTIONS)
-    rewritten = F.from_json(python_literal_to_relaxed_json(text), schema, RELAXED_JSON_OPTIONS)
-    return F.when(text.rlike(_MAYBE_PYTHON), rewritten).otherwise(direct)
+    return F.when(text.rlike(_MAYBE_PYTHON), python_literal_to_relaxed_json(text)).otherwise(text)
+
+
+def parse_relaxed(text: Column, schema) -> Column:
+    """``from_json`` of Python-literal or JSON text under ``schema``."""
+    return F.from_json(relaxed_json_text(text), schema, RELAXED_JSON_OPTIONS)
 
 
 def with_json_text(df: DataFrame, source: str, target: str) -> DataFrame:

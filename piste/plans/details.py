@@ -8,7 +8,7 @@ round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from piste.functions.text import int_text
@@ -47,24 +47,80 @@ def pool_standings(results: DataFrame) -> DataFrame:
 
 
 def poule_entries(results: DataFrame) -> DataFrame:
-    """One row per entrant of each poule of the pool round, with its name."""
+    """One row per entrant of each poule of the pool round.
+
+    Keeps ``poule_map`` (entrant -> entry) beside each row, so opponents'
+    names and cells are map lookups inside the row rather than a self-join.
+    """
     return results.select(
-        "event_key", F.explode("drawPouleRound.poules").alias("poule", "entrants"),
+        "event_key", F.explode("drawPouleRound.poules").alias("poule", "poule_map"),
     ).select(
-        "event_key", "poule", F.explode("entrants").alias("entrant", "e"),
-    ).select("event_key", "poule", "entrant", F.col("e.name").alias("name"), F.col("e.matches").alias("matches"))
+        "event_key", "poule", "poule_map", F.explode("poule_map").alias("entrant", "e"),
+    ).select("event_key", "poule", "entrant", F.col("e.name").alias("name"),
+             F.col("e.matches").alias("matches"), "poule_map")
+
+
+def _victory(cell: Column) -> Column:
+    first = F.substring(cell, 1, 1)
+    return F.when(first == "V", True).when(first == "D", False)
+
+
+def _touches(cell: Column) -> Column:
+    return int_text(F.substring(cell, 2, 1 << 20))
+
+
+def _bout_cells(results: DataFrame) -> DataFrame:
+    return poule_entries(results).select(
+        "event_key", "poule", "entrant", F.explode("matches").alias("opponent", "cell"), "name",
+        "poule_map")
 
 
 def pool_bouts(results: DataFrame) -> DataFrame:
     """One row per pool bout cell: entrant, opponent, victory, touches scored."""
-    cells = poule_entries(results).select(
-        "event_key", "poule", "entrant", F.explode("matches").alias("opponent", "cell"), "name")
-    first = F.substring("cell", 1, 1)
-    return cells.select(
+    return _bout_cells(results).select(
         "event_key", "poule", "entrant", "opponent", "name", "cell",
-        F.when(first == "V", True).when(first == "D", False).alias("victory"),
-        int_text(F.expr("substring(cell, 2)")).alias("touches"),
-    )
+        _victory(F.col("cell")).alias("victory"), _touches(F.col("cell")).alias("touches"))
+
+
+def head_to_head(results: DataFrame) -> DataFrame:
+    """Pool-bout record per ordered pair of fencer names.
+
+    The opponent's name is looked up in the poule's own entrant map, so the
+    document is parsed once and no join is needed.
+    """
+    cells = _bout_cells(results).select(
+        "name", _victory(F.col("cell")).alias("victory"),
+        F.element_at(F.col("poule_map"), F.col("opponent")).getField("name").alias("opponent_name"))
+    kept = cells.where(F.col("victory").isNotNull() & F.col("name").isNotNull()
+                       & F.col("opponent_name").isNotNull())
+    return kept.groupBy("name", "opponent_name").agg(
+        F.count(F.lit(1)).alias("bouts"), F.count_if("victory").alias("wins"))
+
+
+def pool_indicators(results: DataFrame) -> DataFrame:
+    """Per entrant: bouts, victories, touches scored (ts) and received (tr).
+
+    Touches received are the touches of every other entrant of the poule
+    whose matches name this entrant -- a fold over the poule's map, with no
+    join.  Entrants without any bout cell are left out.
+    """
+    rows = poule_entries(results).where(F.size("matches") > 0)
+    cells = F.map_values("matches")
+    received = F.aggregate(
+        F.map_entries("poule_map"), F.lit(0).cast("long"),
+        lambda acc, o: acc + F.when(
+            o.getField("key") != F.col("entrant"),
+            F.coalesce(_touches(F.element_at(o.getField("value").getField("matches"), F.col("entrant"))),
+                       F.lit(0))).otherwise(F.lit(0)))
+    scored = F.aggregate(cells, F.lit(0).cast("long"),
+                         lambda acc, c: acc + F.coalesce(_touches(c), F.lit(0)))
+    return rows.select(
+        "event_key", "poule", "entrant", "name",
+        F.size(F.filter(cells, lambda c: _victory(c).isNotNull())).cast("long").alias("bouts"),
+        F.size(F.filter(cells, lambda c: F.coalesce(_victory(c), F.lit(False)))).cast("long").alias("victories"),
+        scored.alias("ts"),
+        received.alias("tr"),
+    ).withColumn("indicator", F.col("ts") - F.col("tr"))
 
 
 def tableau_bouts(results: DataFrame) -> DataFrame:
@@ -84,35 +140,6 @@ def tableau_bouts(results: DataFrame) -> DataFrame:
     )
 
 
-def head_to_head(results: DataFrame) -> DataFrame:
-    """Pool-bout record per ordered pair of fencer names."""
-    bouts = pool_bouts(results).where(F.col("victory").isNotNull() & F.col("name").isNotNull())
-    opponents = poule_entries(results).select(
-        "event_key", "poule", F.col("entrant").alias("opponent"), F.col("name").alias("opponent_name")
-    ).where(F.col("opponent_name").isNotNull())
-    return bouts.join(opponents, ["event_key", "poule", "opponent"], "inner").groupBy(
-        "name", "opponent_name").agg(
-        F.count(F.lit(1)).alias("bouts"), F.count_if("victory").alias("wins"))
-
-
-def pool_indicators(results: DataFrame) -> DataFrame:
-    """Per entrant: bouts, victories, touches scored (ts) and received (tr)."""
-    bouts = pool_bouts(results)
-    given = bouts.groupBy("event_key", "poule", "entrant").agg(
-        F.max("name").alias("name"),
-        F.count("victory").alias("bouts"),
-        F.count_if("victory").alias("victories"),
-        F.coalesce(F.sum("touches"), F.lit(0)).cast("long").alias("ts"),
-    )
-    received = bouts.where(F.col("entrant") != F.col("opponent")).groupBy(
-        "event_key", "poule", F.col("opponent").alias("entrant")).agg(
-        F.sum("touches").cast("long").alias("tr"))
-    out = given.join(received, ["event_key", "poule", "entrant"], "left").withColumn(
-        "tr", F.coalesce("tr", F.lit(0)).cast("long"))
-    return out.select("event_key", "poule", "entrant", "name", "bouts", "victories", "ts", "tr",
-                      (F.col("ts") - F.col("tr")).alias("indicator"))
-
-
 def tableau_depth(results: DataFrame) -> DataFrame:
     """Per event and name: knock-out rounds reached and the smallest tableau."""
     return tableau_bouts(results).where(F.col("name").isNotNull()).groupBy("event_key", "name").agg(
