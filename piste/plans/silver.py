@@ -61,9 +61,11 @@ def build_competitions(bronze: DataFrame) -> DataFrame:
 
 def event_candidates(bronze: DataFrame) -> DataFrame:
     """One row per listed event of every bronze row, with its raw key parts."""
-    return bronze.select(
-        "batch_file", "batch_seq",
-        F.col("cmp.cmp_id").alias("raw_cmp_id"),
+    # Take the id out of ``cmp`` before exploding, so the scan reads only
+    # that field of the struct.
+    slim = bronze.select("batch_file", "batch_seq", F.col("cmp.cmp_id").alias("raw_cmp_id"), "availEvents")
+    return slim.select(
+        "batch_file", "batch_seq", "raw_cmp_id",
         F.explode("availEvents").alias("e"),
     ).select(
         "batch_file", "batch_seq", "raw_cmp_id",
