@@ -158,3 +158,15 @@ def orphan_event_details_at(spark, root):
 
 def listed_without_details_at(spark, root):
     return listed_without_details(_bronze(spark, root))
+
+
+# Reference SQL (DuckDB) over the raw tables, used to test the jobs above.
+RELOAD_HISTORY_SQL = """
+WITH k AS (
+  SELECT CASE WHEN regexp_full_match(trim(cmp.cmp_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(cmp.cmp_id) AS INTEGER) END
+    AS comp_id, batch_file, batch_seq, coalesce(sha256(events), 'null') AS version FROM comp_docs)
+SELECT comp_id, count(*) AS landings, count(DISTINCT batch_file) AS batches, count(DISTINCT version) AS versions,
+  max(batch_seq) AS latest_seq,
+  count(*) FILTER (WHERE batch_seq = (SELECT max(batch_seq) FROM k k2 WHERE k2.comp_id = k.comp_id)) AS seq_ties
+FROM k WHERE comp_id IS NOT NULL GROUP BY comp_id HAVING count(*) >= 2
+"""

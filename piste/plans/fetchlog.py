@@ -363,3 +363,67 @@ SELECT a.run_id, a.req_id, a.attempt, a.fetched_at, a.logged_at,
 FROM a LEFT JOIN load_runs r USING (run_id)
 WHERE a.logged_at - a.fetched_at > INTERVAL 1 HOUR OR coalesce(a.fetched_at < r.started_at, false)
 """
+
+_FINAL_OUTCOMES_SQL = """
+SELECT run_id, req_id, CASE WHEN outcome = 'incomplete' THEN 'exhausted' ELSE outcome END AS outcome
+FROM (""" + FETCH_WITH_RETRY_SQL + """)
+"""
+
+FIRST_ATTEMPT_OUTCOMES_SQL = """
+WITH a AS (""" + CLASSIFY_RESPONSES_SQL + """), o AS (""" + FETCH_WITH_RETRY_SQL + """)
+SELECT o.run_id, o.req_id, a.label AS first_label, o.outcome AS final_outcome,
+  coalesce(a.label = 'retryable' AND o.outcome = 'ok', false) AS recovered
+FROM o LEFT JOIN a ON a.run_id = o.run_id AND a.req_id = o.req_id AND a.attempt = 1
+"""
+
+NEW_FAILURES_SQL = """
+WITH f AS (""" + _FINAL_OUTCOMES_SQL + """), s AS (""" + READ_SKIP_LIST_SQL + """)
+SELECT req_id AS id, min(run_id) AS first_failed_run, arg_min(outcome, run_id) AS outcome,
+  count(DISTINCT run_id) AS failed_runs
+FROM f
+WHERE outcome IN ('rejected', 'exhausted', 'bad_body') AND req_id NOT IN (SELECT id FROM s)
+GROUP BY req_id
+"""
+
+RETRY_STATS_SQL = """
+WITH a AS (SELECT DISTINCT ON (run_id, req_id, attempt) * FROM api_responses),
+o AS (""" + FETCH_WITH_RETRY_SQL + """)
+SELECT a.status, count(*) AS attempts,
+  count(DISTINCT a.run_id::VARCHAR || '_' || a.req_id::VARCHAR) AS ids,
+  count(DISTINCT CASE WHEN o.outcome = 'ok' THEN a.run_id::VARCHAR || '_' || a.req_id::VARCHAR END) AS later_ok,
+  avg(a.elapsed_ms) AS mean_elapsed_ms
+FROM a JOIN o USING (run_id, req_id)
+GROUP BY a.status
+"""
+
+FETCH_DAILY_STATS_SQL = """
+WITH a AS (SELECT DISTINCT ON (run_id, req_id, attempt) * FROM api_responses),
+l AS (SELECT a.*, c.label FROM a JOIN (""" + CLASSIFY_RESPONSES_SQL + """) c USING (run_id, req_id, attempt))
+SELECT CAST(fetched_at AS DATE) AS day, count(*) AS attempts,
+  count(*) FILTER (WHERE label = 'ok') AS ok,
+  count(*) FILTER (WHERE label IN ('retryable', 'rejected')) AS errors,
+  count(DISTINCT req_id) AS ids,
+  quantile_disc(elapsed_ms, 0.5)::INTEGER AS p50_ms,
+  max(elapsed_ms) AS max_ms
+FROM l GROUP BY 1
+"""
+
+LOAD_SUMMARY_REPORT_SQL = """
+WITH s AS (""" + READ_SKIP_LIST_SQL + """),
+o AS (""" + _FINAL_OUTCOMES_SQL + """),
+ids AS (SELECT run_id, unnest(range(lo, hi)) AS id FROM load_runs),
+x AS (
+  SELECT ids.run_id, ids.id, s.id IS NOT NULL AS listed, o.outcome
+  FROM ids LEFT JOIN s ON ids.id = s.id LEFT JOIN o ON o.run_id = ids.run_id AND o.req_id = ids.id)
+SELECT r.run_id, r.hi - r.lo AS total,
+  count(x.id) FILTER (WHERE NOT listed AND outcome = 'ok') AS ok,
+  count(x.id) FILTER (WHERE listed) AS skipped,
+  count(x.id) FILTER (WHERE NOT listed AND outcome IS NULL) AS missing,
+  count(x.id) FILTER (WHERE NOT listed AND outcome = 'rejected') AS rejected,
+  count(x.id) FILTER (WHERE NOT listed AND outcome = 'exhausted') AS exhausted,
+  count(x.id) FILTER (WHERE NOT listed AND outcome = 'bad_body') AS bad_body,
+  count(DISTINCT x.id) FILTER (WHERE NOT listed AND outcome IN ('rejected', 'exhausted', 'bad_body'))
+    AS new_failures
+FROM load_runs r LEFT JOIN x USING (run_id)
+GROUP BY r.run_id, r.hi, r.lo
+"""

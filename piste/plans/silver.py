@@ -209,3 +209,53 @@ def results_at(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_at(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_bad_rows(comp_docs(spark, root))
+
+
+# Reference SQL (DuckDB) over the raw ``comp_docs`` table, used to test the
+# builds above.  It needs no event-text parsing, so it covers the builds
+# that read only the competition header and the listed events.
+
+_INT_SQL = "CASE WHEN regexp_full_match(trim({0}), '[+-]?[0-9]+') THEN TRY_CAST(trim({0}) AS {1}) END"
+_DATE_SQL = ("CASE WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ].*)?') "
+             "THEN TRY_CAST(substr({0}, 1, 10) AS DATE) END")
+
+BUILD_COMPETITIONS_SQL = f"""
+WITH k AS (SELECT *, {_INT_SQL.format('cmp.cmp_id', 'INTEGER')} AS comp_id FROM comp_docs)
+SELECT comp_id, cmp.name AS comp_name, {_DATE_SQL.format('cmp.comp_start')} AS start_date,
+  {_DATE_SQL.format('cmp.comp_end')} AS end_date, cmp.host AS host, cmp.category AS category,
+  {_INT_SQL.format('firstevent', 'SMALLINT')} AS first_event, cmp.date AS comp_display_date,
+  year({_DATE_SQL.format('cmp.comp_start')}) AS comp_year
+FROM k WHERE comp_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY comp_id ORDER BY batch_seq DESC, batch_file DESC) = 1
+"""
+
+_EVENT_CANDIDATES_SQL = f"""
+WITH c AS (SELECT batch_file, batch_seq, cmp.cmp_id AS raw_cmp_id, unnest(availEvents) AS e FROM comp_docs)
+SELECT batch_file, batch_seq, raw_cmp_id, e.event_id AS raw_event_id, e.event AS raw_event,
+  raw_cmp_id || '_' || e.event_id || '_' || e.short_desc AS event_key,
+  {_INT_SQL.format('e.event_id', 'INTEGER')} AS event_id, {_INT_SQL.format('raw_cmp_id', 'INTEGER')} AS comp_id,
+  {_INT_SQL.format('e.event', 'INTEGER')} AS event_num, e.category AS category, e.short_desc AS short_desc,
+  e.long_desc AS long_desc
+FROM c
+"""
+
+BUILD_EVENTS_SQL = f"""
+SELECT event_key, event_id, comp_id, event_num, category, short_desc, long_desc
+FROM ({_EVENT_CANDIDATES_SQL}) WHERE event_key IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY raw_event_id || '_' || short_desc
+  ORDER BY batch_seq DESC, comp_id ASC NULLS LAST, batch_file DESC, raw_cmp_id, raw_event, category, long_desc) = 1
+"""
+
+BUILD_EVENTS_PER_COMPETITION_SQL = f"""
+SELECT event_key, event_id, comp_id, event_num, category, short_desc, long_desc
+FROM ({_EVENT_CANDIDATES_SQL}) WHERE event_key IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY event_key
+  ORDER BY batch_seq DESC, batch_file DESC, raw_cmp_id, raw_event, category, long_desc) = 1
+"""
+
+QUARANTINE_BAD_ROWS_SQL = f"""
+SELECT batch_file, cmp.cmp_id AS cmp_id, NULL::VARCHAR AS event_id, 'bad_comp_id' AS reason
+FROM comp_docs WHERE {_INT_SQL.format('cmp.cmp_id', 'INTEGER')} IS NULL
+UNION ALL
+SELECT batch_file, raw_cmp_id, raw_event_id, 'null_key_part' FROM ({_EVENT_CANDIDATES_SQL}) WHERE event_key IS NULL
+"""

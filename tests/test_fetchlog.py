@@ -74,3 +74,17 @@ def test_skip_list_update_is_idempotent(spark, folder):
     twice = fetchlog.skip_list_update(again_skip, fetchlog.new_failures(log, again_skip))
     assert sorted(r["id"] for r in once.collect()) == sorted(r["id"] for r in twice.collect())
     assert not any(r["added"] for r in twice.collect())
+
+
+@pytest.mark.parametrize("job,sql", [
+    ("first_attempt_outcomes", "FIRST_ATTEMPT_OUTCOMES_SQL"),
+    ("new_failures", "NEW_FAILURES_SQL"),
+    ("retry_stats", "RETRY_STATS_SQL"),
+    ("fetch_daily_stats", "FETCH_DAILY_STATS_SQL"),
+    ("load_summary_report", "LOAD_SUMMARY_REPORT_SQL"),
+])
+def test_jobs_match_reference_sql(spark, folder, job, sql):
+    fn = getattr(fetchlog, f"{job}_at")
+    got = [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in fn(spark, folder).collect()]
+    exp = [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in duck(folder, getattr(fetchlog, sql))]
+    assert norm(got) == norm(exp)
