@@ -7,7 +7,7 @@ have no listed event and which listed events have no details.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,20 +26,24 @@ def reload_history(bronze: DataFrame) -> DataFrame:
     """Competitions landed more than once: landings, batches, versions, ties.
 
     Event texts are compared through their SHA-256 digest, so the shuffle
-    carries 64 characters per landing instead of the whole document.
+    carries 64 characters per landing instead of the whole document.  Both
+    aggregations combine map-side, so a competition landed thousands of
+    times (a live event) sends a few rows per task, not all its landings.
     """
     rows = silver.with_comp_id(bronze.select("batch_file", "batch_seq", "cmp", "events")).where(
         F.col("comp_id").isNotNull()).select(
         "comp_id", "batch_file", "batch_seq",
         F.coalesce(F.sha2("events", 256), F.lit("null")).alias("version"))
-    rows = rows.withColumn("_latest", F.max("batch_seq").over(Window.partitionBy("comp_id")))
-    return rows.groupBy("comp_id").agg(
+    totals = rows.groupBy("comp_id").agg(
         F.count(F.lit(1)).alias("landings"),
         F.count_distinct("batch_file").alias("batches"),
         F.count_distinct("version").alias("versions"),
         F.max("batch_seq").alias("latest_seq"),
-        F.count_if(F.col("batch_seq") == F.col("_latest")).alias("seq_ties"),
     ).where(F.col("landings") >= 2)
+    ties = rows.groupBy("comp_id", "batch_seq").agg(F.count(F.lit(1)).alias("n")).groupBy("comp_id").agg(
+        F.max_by("n", "batch_seq").alias("seq_ties"))
+    return totals.join(ties, "comp_id").select(
+        "comp_id", "landings", "batches", "versions", "latest_seq", "seq_ties")
 
 
 # Raw view of the five detail fields: present values come back as text.
