@@ -109,3 +109,18 @@ def results(bronze):
                 continue
             out[e["event_key"]] = dict(comp_id=cid, event_number=e["event_num"], details=d)
     return out
+
+
+def is_event_map(value) -> bool:
+    return isinstance(value, dict) and all(isinstance(v, dict) for v in value.values())
+
+
+def placing_rows(bronze):
+    """(event_key, comp_id, idx, placing dict) of every result's placings."""
+    out = []
+    for key, r in results(bronze).items():
+        places = r["details"].get("drawTournResults")
+        if isinstance(places, list):
+            for i, p in enumerate(places, 1):
+                out.append((key, r["comp_id"], i, p if isinstance(p, dict) else {}))
+    return out
