@@ -150,9 +150,14 @@ def build_results(bronze: DataFrame, events: DataFrame | None = None,
 
 
 def parse_failure_count(bronze: DataFrame) -> DataFrame:
-    """Latest documents whose events text does not parse (one-row frame)."""
+    """Latest documents whose events text does not parse (one-row frame).
+
+    A document with no events text at all is not counted: there is nothing
+    that failed to parse.
+    """
     docs = latest_landings(bronze.select("batch_file", "batch_seq", "cmp", "events")).select("comp_id", "events")
-    return parse_documents_events(docs, ("detailedResults",)).agg(F.count_if(~F.col("parsed")).alias("failed"))
+    failed = ~F.col("parsed") & F.col("events").isNotNull()
+    return parse_documents_events(docs, ("detailedResults",)).agg(F.count_if(failed).alias("failed"))
 
 
 def quarantine_bad_rows(bronze: DataFrame) -> DataFrame:
