@@ -201,3 +201,35 @@ def test_tableau_slots(spark, bronze, raw):
                 pname = data[partner].get("name") if partner < len(data) else None
                 exp.append((key, rnd, i + 1, s.get("name"), s.get("name") is None or pname is None))
     assert got == sorted(exp)
+
+
+def test_date_consistency(silver_frames, raw):
+    from datetime import datetime
+
+    def shown(text):
+        if text is None:
+            return None
+        for fmt in ("%d/%m/%Y", "%d %b %Y"):
+            try:
+                return datetime.strptime(text, fmt).date()
+            except ValueError:
+                pass
+        return None
+
+    comps, _, _ = silver_frames
+    got = {r["comp_id"]: (r["display_date"], r["issue"]) for r in reports.date_consistency(comps).collect()}
+    exp = {}
+    for cid, c in brute.competitions(raw).items():
+        d = shown(c["comp_display_date"])
+        if c["start_date"] is None:
+            issue = "no_start"
+        elif c["end_date"] is not None and c["end_date"] < c["start_date"]:
+            issue = "end_before_start"
+        elif d is None:
+            issue = "display_unreadable"
+        elif d != c["start_date"]:
+            issue = "display_differs"
+        else:
+            continue
+        exp[cid] = (d, issue)
+    assert got == exp
