@@ -36,7 +36,7 @@ def fencer_strength_rank(h2h: DataFrame) -> DataFrame:
     return ranked.select(F.col("node").alias("name"), "score", F.col("rank").cast("int").alias("rank"))
 
 
-def predict_top8(results: DataFrame, competitions: DataFrame, train_until: int = 2018,
+def predict_top_eight(results: DataFrame, competitions: DataFrame, train_until: int = 2018,
                  predict_from: int = 2019) -> DataFrame:
     """Probability that an entrant finishes in the top eight, from its pool record.
 
@@ -64,10 +64,10 @@ def predict_top8(results: DataFrame, competitions: DataFrame, train_until: int =
         (F.col("ts") / bouts).alias("ts_rate"),
         (F.col("tr") / bouts).alias("tr_rate"),
         F.col("bouts").cast("double").alias("bouts"),
-        (F.lit(8.0) / F.col("field")).alias("top8_share"),
+        (F.lit(8.0) / F.col("field")).alias("top_eight_share"),
         F.col("field").cast("double").alias("field"),
     )
-    features = ["win_rate", "ind_rate", "ts_rate", "tr_rate", "bouts", "top8_share", "field"]
+    features = ["win_rate", "ind_rate", "ts_rate", "tr_rate", "bouts", "top_eight_share", "field"]
     assembled = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep").transform(rows)
     train = assembled.where(F.col("comp_year") <= train_until)
     test = assembled.where(F.col("comp_year") >= predict_from)
@@ -122,11 +122,11 @@ def fencer_strength_rank_at(spark, root):
     return fencer_strength_rank(_h2h(spark, root))
 
 
-def predict_top8_at(spark, root):
+def predict_top_eight_at(spark, root):
     from piste.sources.tables import comp_docs
     bronze = comp_docs(spark, root)
     results = silver.build_results(bronze, fields=("drawPouleRound", "drawTournResults"))
-    return predict_top8(results, silver.build_competitions(bronze))
+    return predict_top_eight(results, silver.build_competitions(bronze))
 
 
 def fencer_identity_resolution_at(spark, root):

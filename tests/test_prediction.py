@@ -13,10 +13,10 @@ def auc(pairs):
     return wins / (len(pos) * len(neg))
 
 
-def test_top8_prediction_beats_the_bar(spark, small_dir):
+def test_top_eight_prediction_beats_the_bar(spark, small_dir):
     bronze = comp_docs(spark, small_dir)
     results = silver.build_results(bronze, fields=("drawPouleRound", "drawTournResults"))
-    pred = ratings.predict_top8(results, silver.build_competitions(bronze))
+    pred = ratings.predict_top_eight(results, silver.build_competitions(bronze))
     places = details.placings(results).select("event_key", "name", int_text(F.col("place")).alias("p")).groupBy(
         "event_key", "name").agg(F.min("p").alias("p"))
     ind = details.pool_indicators(results).select("event_key", "poule", "entrant", "name")
