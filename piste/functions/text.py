@@ -89,8 +89,10 @@ def python_literal_to_json(text: Column) -> Column:
 
 
 # Reader options for relaxed JSON: single-quoted strings (the reader's
-# default) and backslash-escaped quotes inside them.
-RELAXED_JSON_OPTIONS = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}
+# default) and backslash-escaped quotes inside them, but no NaN or Infinity,
+# which neither JSON nor a Python literal allows.
+RELAXED_JSON_OPTIONS = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true",
+                        "allowNonNumericNumbers": "false"}
 
 
 # Coarse tokens for the relaxed rewrite: a run of quoted strings and
@@ -102,18 +104,13 @@ RUN_PATTERN = (
     r"|[A-Za-z_]++"
     r"|['\"]"
 )
-
-
-def _relax_token(token: Column) -> Column:
-    code = F.ascii(token)  # code point of the first character
-    quoted = (code == 39) | (code == 34)
-    wordlike = ((code >= 65) & (code <= 90)) | ((code >= 97) & (code <= 122)) | (code == 95)
-    escaped = F.regexp_replace(token, _EVEN_BACKSLASHES + r"\\x([0-9A-Fa-f]{2})", r"$1\\u00$2")
-    out = F.when(quoted & (F.length(token) == 1), F.lit(INVALID)).when(
-        ~wordlike, F.when(F.instr(token, "\\") > 0, escaped).otherwise(token))
-    for py, js in PYTHON_WORDS.items():
-        out = out.when(token == py, F.lit(js))
-    return out.when(wordlike & ~token.isin(*JSON_WORDS, *NUMBER_LETTERS), F.lit(INVALID)).otherwise(token)
+# Marks token edges while rewriting; a control character that valid JSON
+# or Python-literal text never holds outside an escape.
+SEP = "\u0002"
+# Tokens that make text invalid in the relaxed form: non-numbers the JSON
+# reader would accept, and quotes that open a string which never ends.
+# JSON constants are rejected only beside Python ones (mixed text).
+_REJECTED_TOKENS = ("NaN", "Infinity", "'", '"')
 
 
 def python_literal_to_relaxed_json(text: Column) -> Column:
@@ -121,15 +118,27 @@ def python_literal_to_relaxed_json(text: Column) -> Column:
 
     Quoted strings stay as they are, single quotes included, since the JSON
     reader accepts them with :data:`RELAXED_JSON_OPTIONS`; only the bare
-    constants and ``\\xNN`` escapes change.  This is the cheap form used
-    when the text is parsed straight away; :func:`python_literal_to_json`
-    gives strict JSON for storage and exchange.
+    constants and ``\\xNN`` escapes change.  Every token is first wrapped in
+    :data:`SEP` by one regular-expression pass; a bare constant is then a
+    whole wrapped token, so plain string replacement rewrites it without
+    touching quoted text.  No arrays or per-token lambdas are involved.
     """
-    tokens = F.regexp_extract_all(text, F.lit(RUN_PATTERN), 0)
-    pythonic = F.exists(tokens, lambda t: t.isin(*PYTHON_WORDS))
-    json_words = F.exists(tokens, lambda t: t.isin(*JSON_WORDS))
-    rewritten = F.array_join(F.transform(tokens, _relax_token), "")
-    return F.when(pythonic & json_words, F.lit(INVALID)).otherwise(rewritten)
+    marked = F.regexp_replace(text, F.lit(RUN_PATTERN), F.lit(SEP + "$0" + SEP))
+    out = marked
+    for py, js in PYTHON_WORDS.items():
+        out = F.replace(out, F.lit(SEP + py + SEP), F.lit(js))
+    out = F.replace(out, F.lit(SEP), F.lit(""))
+    out = F.when(F.instr(out, "\\") > 0, F.regexp_replace(
+        out, _EVEN_BACKSLASHES + r"\\x([0-9A-Fa-f]{2})", r"$1\\u00$2")).otherwise(out)
+    def any_token(words):
+        found = F.lit(False)
+        for word in words:
+            found = found | (F.instr(marked, SEP + word + SEP) > 0)
+        return found
+
+    rejected = (any_token(_REJECTED_TOKENS) | (any_token(PYTHON_WORDS) & any_token(JSON_WORDS))
+                | (F.instr(text, SEP) > 0))
+    return F.when(rejected, F.lit(INVALID)).otherwise(out)
 
 
 # Text that may hold Python constants or Python-only escapes.  Matching
@@ -146,7 +155,10 @@ def relaxed_json_text(text: Column) -> Column:
     made before reading because a reader that stops at a bare ``None`` may
     still return a partial value.
     """
-    return F.when(text.rlike(_MAYBE_PYTHON), python_literal_to_relaxed_json(text)).otherwise(text)
+    # JSON readers stop after the first complete value, so text must also end
+    # where an object ends to be read as it is.
+    plain = ~text.rlike(_MAYBE_PYTHON) & text.rlike(r"\}\s*$")
+    return F.when(plain, text).otherwise(python_literal_to_relaxed_json(text))
 
 
 def parse_relaxed(text: Column, schema) -> Column:
@@ -167,8 +179,9 @@ def with_json_text(df: DataFrame, source: str, target: str) -> DataFrame:
     return (
         df.withColumn("_is_json", F.try_parse_json(src).isNotNull())
         .withColumn("_rewritten", F.when(F.col("_is_json"), src).otherwise(python_literal_to_json(src)))
-        .withColumn(target, F.when(F.col("_is_json") | F.try_parse_json(F.col("_rewritten")).isNotNull(),
-                                   F.col("_rewritten")))
+        .withColumn(target, F.when(F.col("_is_json") | (
+            (F.instr(F.col("_rewritten"), INVALID) == 0) & F.try_parse_json(F.col("_rewritten")).isNotNull()),
+            F.col("_rewritten")))
         .drop("_is_json", "_rewritten")
     )
 

@@ -22,6 +22,10 @@ CASES = [
     "{'1': {'detailedResults': True, 'drawTou",
     "[]",
     "{'1': true}",
+    '{"6": {"detailedResults": true, "drawTournResults": [{"name": "A", "club": "None Such"}]}}',
+    "{'7': {'detailedResults': True, 'drawTournResults': [{'name': 'x', 'uid': null}]}}",
+    "{'8': {'drawTournResults': [{'name': 'x'}]}}'",
+    "{'9': {'detailedResults': NaN}}",
 ]
 
 
@@ -57,6 +61,9 @@ def test_relaxed_parse_keeps_quoted_words(spark):
     assert rows[CASES[4]]["4"]["drawTournResults"][0]["name"] == "back\\slash"
     assert rows[CASES[6]] is None
     assert rows[CASES[7]] is None
+    assert rows[CASES[9]]["6"]["drawTournResults"][0]["club"] == "None Such"
+    for mixed_or_broken in CASES[10:]:
+        assert rows[mixed_or_broken] is None, mixed_or_broken
 
 
 names = st.text(alphabet=st.sampled_from(list("abc '\"\\ āTrueNo")), max_size=12)
