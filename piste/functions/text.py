@@ -113,23 +113,15 @@ SEP = "\u0002"
 _REJECTED_TOKENS = ("NaN", "Infinity", "'", '"')
 
 
-def python_literal_to_relaxed_json(text: Column) -> Column:
-    """Rewrite only what a relaxed JSON reader cannot take from a Python literal.
-
-    Quoted strings stay as they are, single quotes included, since the JSON
-    reader accepts them with :data:`RELAXED_JSON_OPTIONS`; only the bare
-    constants and ``\\xNN`` escapes change.  Every token is first wrapped in
-    :data:`SEP` by one regular-expression pass; a bare constant is then a
-    whole wrapped token, so plain string replacement rewrites it without
-    touching quoted text.  No arrays or per-token lambdas are involved.
-    """
-    marked = F.regexp_replace(text, F.lit(RUN_PATTERN), F.lit(SEP + "$0" + SEP))
+def _finish_relaxed(marked: Column, text: Column) -> Column:
+    """Relaxed JSON from text whose tokens are wrapped in :data:`SEP`."""
     out = marked
     for py, js in PYTHON_WORDS.items():
         out = F.replace(out, F.lit(SEP + py + SEP), F.lit(js))
     out = F.replace(out, F.lit(SEP), F.lit(""))
     out = F.when(F.instr(out, "\\") > 0, F.regexp_replace(
         out, _EVEN_BACKSLASHES + r"\\x([0-9A-Fa-f]{2})", r"$1\\u00$2")).otherwise(out)
+
     def any_token(words):
         found = F.lit(False)
         for word in words:
@@ -141,29 +133,55 @@ def python_literal_to_relaxed_json(text: Column) -> Column:
     return F.when(rejected, F.lit(INVALID)).otherwise(out)
 
 
+def _mark_tokens(text: Column) -> Column:
+    return F.regexp_replace(text, F.lit(RUN_PATTERN), F.lit(SEP + "$0" + SEP))
+
+
+def python_literal_to_relaxed_json(text: Column) -> Column:
+    """Rewrite only what a relaxed JSON reader cannot take from a Python literal.
+
+    Quoted strings stay as they are, single quotes included, since the JSON
+    reader accepts them with :data:`RELAXED_JSON_OPTIONS`; only the bare
+    constants and ``\\xNN`` escapes change.  Every token is first wrapped in
+    :data:`SEP` by one regular-expression pass; a bare constant is then a
+    whole wrapped token, so plain string replacement rewrites it without
+    touching quoted text.  No arrays or per-token lambdas are involved.
+
+    The marked text is referenced several times; inside a larger expression
+    prefer :func:`with_relaxed_json`, which computes it once per row.
+    """
+    return _finish_relaxed(_mark_tokens(text), text)
+
+
 # Text that may hold Python constants or Python-only escapes.  Matching
 # inside quoted strings too only sends such text down the slower path.
 _MAYBE_PYTHON = r"True|False|None|\\[^\"\\\\/bfnrtu]"
 
 
-def relaxed_json_text(text: Column) -> Column:
-    """Text a relaxed JSON reader takes: rewritten only when it may need it.
+def with_relaxed_json(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Add ``target``: text of column ``source`` that a relaxed JSON reader takes.
 
-    Text holding no Python constants or Python-only escapes (JSON, or a
-    Python literal of plain strings and numbers) is kept as it is; other
-    text goes through :func:`python_literal_to_relaxed_json`.  The choice is
-    made before reading because a reader that stops at a bare ``None`` may
-    still return a partial value.
+    Text holding no Python constants or Python-only escapes, and ending
+    where an object ends, is kept as it is (JSON readers stop after the
+    first complete value, so anything trailing must go through the check).
+    Other text is rewritten.  The token marking is its own projection, so
+    it runs once per row however often the rewrite refers to it.
     """
-    # JSON readers stop after the first complete value, so text must also end
-    # where an object ends to be read as it is.
-    plain = ~text.rlike(_MAYBE_PYTHON) & text.rlike(r"\}\s*$")
-    return F.when(plain, text).otherwise(python_literal_to_relaxed_json(text))
+    src = F.col(source)
+    plain = ~src.rlike(_MAYBE_PYTHON) & src.rlike(r"\}\s*$")
+    return (
+        df.withColumn("_plain", F.coalesce(plain, F.lit(False)))
+        .withColumn("_marked", F.when(~F.col("_plain"), _mark_tokens(src)))
+        .withColumn(target, F.when(F.col("_plain"), src).otherwise(_finish_relaxed(F.col("_marked"), src)))
+        .drop("_plain", "_marked")
+    )
 
 
-def parse_relaxed(text: Column, schema) -> Column:
-    """``from_json`` of Python-literal or JSON text under ``schema``."""
-    return F.from_json(relaxed_json_text(text), schema, RELAXED_JSON_OPTIONS)
+def with_parsed_events(df: DataFrame, source: str, target: str, schema) -> DataFrame:
+    """Add ``target``: Python-literal or JSON text of ``source`` read under ``schema``."""
+    relaxed = with_relaxed_json(df, source, "_relaxed_json")
+    return relaxed.withColumn(target, F.from_json(F.col("_relaxed_json"), schema, RELAXED_JSON_OPTIONS)).drop(
+        "_relaxed_json")
 
 
 def with_json_text(df: DataFrame, source: str, target: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from piste import schemas
-from piste.functions.text import RELAXED_JSON_OPTIONS, relaxed_json_text, with_json_text
+from piste.functions.text import RELAXED_JSON_OPTIONS, with_json_text, with_relaxed_json
 from piste.plans import silver
 
 
@@ -83,8 +83,7 @@ def _wrong_shape(raw_entry, typed):
 def event_parse_failures(bronze: DataFrame) -> DataFrame:
     """Per landed batch: documents, missing texts, failed parses, map entries
     and entries with a detail field of the wrong shape."""
-    docs = bronze.select("batch_file", "events").withColumn(
-        "_json", relaxed_json_text(F.col("events")))
+    docs = with_relaxed_json(bronze.select("batch_file", "events"), "events", "_json")
     typed = docs.withColumn("details", F.from_json("_json", schemas.events_map(), RELAXED_JSON_OPTIONS)).withColumn(
         "raw", F.from_json("_json", _RAW_ENTRY, RELAXED_JSON_OPTIONS))
     parsed = F.col("details").isNotNull() & ~F.exists(F.map_values("details"), lambda v: v.isNull())

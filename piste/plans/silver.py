@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from piste import schemas
 from piste.functions.dates import calendar_date
-from piste.functions.text import composite_key, int_text, parse_relaxed
+from piste.functions.text import composite_key, int_text, with_parsed_events
 from piste.operators.dedupe import first_per_key
 from piste.sources.tables import comp_docs
 
@@ -114,7 +114,7 @@ def parse_documents_events(docs: DataFrame, fields=schemas.DETAIL_ORDER) -> Data
     object mapping keys to objects.  Only ``fields`` are typed, so reports
     that read one detail field skip the others while parsing.
     """
-    typed = docs.withColumn("details", parse_relaxed(F.col("events"), schemas.events_map(fields)))
+    typed = with_parsed_events(docs, "events", "details", schemas.events_map(fields))
     ok = F.col("details").isNotNull() & ~F.exists(F.map_values("details"), lambda v: v.isNull())
     return typed.withColumn("parsed", F.coalesce(ok, F.lit(False)))
 

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from piste import schemas
-from piste.functions.text import parse_relaxed, with_json_text
+from piste.functions.text import with_json_text, with_parsed_events
 from piste.sources.tables import comp_docs
 from tests.brute import parse_events
 
@@ -51,7 +51,7 @@ def test_rewrite_agrees_with_python_on_landed_documents(spark, odd_dir):
 def test_relaxed_parse_keeps_quoted_words(spark):
     df = spark.createDataFrame([(c,) for c in CASES], "events string")
     schema = schemas.events_map(("detailedResults", "drawTournResults"))
-    rows = {r["events"]: r["m"] for r in df.select("events", parse_relaxed(F.col("events"), schema).alias("m")).collect()}
+    rows = {r["events"]: r["m"] for r in with_parsed_events(df, "events", "m", schema).collect()}
     first = rows[CASES[0]]["1"]
     assert first["detailedResults"] is True
     assert first["drawTournResults"][0]["name"] == "B O'Neil"
