@@ -22,3 +22,17 @@ def first_per_key(df: DataFrame, keys, order_by) -> DataFrame:
 def dedupe_by_expr(df: DataFrame, expr: Column, order_by) -> DataFrame:
     """One row per value of a computed key."""
     return first_per_key(df.withColumn("_dedupe_key", expr), ["_dedupe_key"], order_by).drop("_dedupe_key")
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots when the input has fewer partitions.
+
+    Parsing documents costs far more CPU per byte than scanning them, but a
+    small Parquet file yields only as many splits as it has row groups.  On
+    large inputs the scan already has more partitions than slots and this is
+    a no-op; on small ones one round-robin shuffle puts every core to work.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)

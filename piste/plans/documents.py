@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from piste import schemas
 from piste.functions.text import RELAXED_JSON_OPTIONS, with_json_text, with_relaxed_json
+from piste.operators.dedupe import spread_for_cpu
 from piste.plans import silver
 
 
@@ -66,44 +67,55 @@ def _tableau_ints(col, field: str):
     return pos, sizes
 
 
-def _wrong_shape(raw_entry, typed):
-    """True when a detail field is present in the text but not of its type."""
-    wrong = F.lit(False)
+def _wrong_shape_entries(entries: DataFrame) -> DataFrame:
+    """Flag entries with a detail field present in the text but not of its type.
+
+    ``entries`` holds one row per map entry with the typed entry ``d`` and
+    its raw view ``raw`` (field -> text).  A top-level field is wrong when
+    the text has a value but the typed field is null; the tableau is also
+    checked for integer leaves given as text (a quoted ``pos``).
+    """
+    top = F.lit(False)
     for name in schemas.DETAIL_ORDER:
-        present = raw_entry.getItem(name).isNotNull()
-        wrong = wrong | (present & typed.getField(name).isNull())
-    raw_tab = F.from_json(raw_entry.getItem("drawTableaux"), _RAW_TABLEAUX, RELAXED_JSON_OPTIONS)
-    typed_tab = typed.getField("drawTableaux")
-    raw_pos, raw_sizes = _tableau_ints(raw_tab, "pos")
-    got_pos, got_sizes = _tableau_ints(typed_tab, "pos")
-    deep = typed_tab.isNotNull() & ((raw_pos != got_pos) | (raw_sizes != got_sizes))
-    return wrong | F.coalesce(deep, F.lit(False))
+        top = top | (F.col("raw").getItem(name).isNotNull() & F.col("d").getField(name).isNull())
+    with_tab = entries.withColumn("_top", top).withColumn(
+        "_raw_tab", F.from_json(F.col("raw").getItem("drawTableaux"), _RAW_TABLEAUX, RELAXED_JSON_OPTIONS))
+    raw_pos, raw_sizes = _tableau_ints(F.col("_raw_tab"), "pos")
+    got_pos, got_sizes = _tableau_ints(F.col("d.drawTableaux"), "pos")
+    deep = F.col("d.drawTableaux").isNotNull() & ((raw_pos != got_pos) | (raw_sizes != got_sizes))
+    return with_tab.withColumn("wrong", F.col("_top") | F.coalesce(deep, F.lit(False))).drop(
+        "_top", "_raw_tab", "raw", "d")
 
 
 def event_parse_failures(bronze: DataFrame) -> DataFrame:
     """Per landed batch: documents, missing texts, failed parses, map entries
-    and entries with a detail field of the wrong shape."""
-    docs = with_relaxed_json(bronze.select("batch_file", "events"), "events", "_json")
+    and entries with a detail field of the wrong shape.
+
+    Every landing is parsed (not only the latest), since the question is
+    what each batch holds.  Entries are checked one row each, so the checks
+    are plain column expressions.
+    """
+    docs = with_relaxed_json(spread_for_cpu(bronze.select("batch_file", "events")), "events", "_json")
     typed = docs.withColumn("details", F.from_json("_json", schemas.events_map(), RELAXED_JSON_OPTIONS)).withColumn(
-        "raw", F.from_json("_json", _RAW_ENTRY, RELAXED_JSON_OPTIONS))
+        "raw", F.from_json("_json", _RAW_ENTRY, RELAXED_JSON_OPTIONS)).drop("_json")
     parsed = F.col("details").isNotNull() & ~F.exists(F.map_values("details"), lambda v: v.isNull())
     typed = typed.withColumn("parsed", F.coalesce(parsed, F.lit(False)))
-    bad_fields = F.size(F.filter(
-        F.map_keys("details"),
-        lambda k: _wrong_shape(F.col("raw").getItem(k), F.col("details").getItem(k))))
-    per_doc = typed.select(
-        "batch_file",
+    # One pass: a row per entry, or one row for a document without entries;
+    # a document's first row carries its own counts.
+    rows = typed.select(
+        "batch_file", "raw",
         F.col("events").isNull().alias("no_text"),
         (F.col("events").isNotNull() & ~F.col("parsed")).alias("failed"),
-        F.when(F.col("parsed"), F.size("details")).alias("entries"),
-        F.when(F.col("parsed"), bad_fields).alias("field_nulls"),
-    )
-    return per_doc.groupBy("batch_file").agg(
-        F.count(F.lit(1)).alias("docs"),
-        F.count_if("no_text").alias("no_text"),
-        F.count_if("failed").alias("failed"),
-        F.coalesce(F.sum("entries"), F.lit(0)).cast("long").alias("entries"),
-        F.coalesce(F.sum("field_nulls"), F.lit(0)).cast("long").alias("field_nulls"),
+        F.posexplode_outer(F.when(F.col("parsed"), F.col("details"))).alias("pos", "k", "d"),
+    ).select("batch_file", "no_text", "failed", "pos", "k", "d", F.col("raw").getItem(F.col("k")).alias("raw"))
+    flagged = _wrong_shape_entries(rows)
+    first = F.coalesce(F.col("pos") == 0, F.lit(True))
+    return flagged.groupBy("batch_file").agg(
+        F.count_if(first).alias("docs"),
+        F.count_if(first & F.col("no_text")).alias("no_text"),
+        F.count_if(first & F.col("failed")).alias("failed"),
+        F.count_if(F.col("k").isNotNull()).alias("entries"),
+        F.count_if(F.col("k").isNotNull() & F.col("wrong")).alias("field_nulls"),
     )
 
 
