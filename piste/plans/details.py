@@ -20,10 +20,13 @@ def results_with(bronze: DataFrame, *fields: str, events: DataFrame | None = Non
     return silver.build_results(bronze, events, fields=fields)
 
 
-def placings(results: DataFrame) -> DataFrame:
-    """One row per final placing: element ``idx`` (1-based) of drawTournResults."""
-    return results.select(
-        "event_key", "comp_id",
+def placings(results: DataFrame, carry=()) -> DataFrame:
+    """One row per final placing: element ``idx`` (1-based) of drawTournResults.
+
+    ``carry`` names further result columns to keep on every placing.
+    """
+    out = results.select(
+        "event_key", "comp_id", *carry,
         F.posexplode("drawTournResults").alias("pos0", "p"),
     ).select(
         "event_key",
@@ -31,9 +34,11 @@ def placings(results: DataFrame) -> DataFrame:
         "comp_id",
         *[F.col(f"p.{c}").alias(c) for c in ("place", "uid", "name", "region", "club", "country")],
         (F.col("p.place") == "1").alias("won"),
-    ).select(  # a null place is not a win
+        *carry,
+    )
+    return out.select(  # a null place is not a win
         "event_key", "idx", "comp_id", "place", "uid", "name", "region", "club", "country",
-        F.coalesce(F.col("won"), F.lit(False)).alias("won"))
+        F.coalesce(F.col("won"), F.lit(False)).alias("won"), *carry)
 
 
 def pool_standings(results: DataFrame) -> DataFrame:

@@ -38,13 +38,31 @@ def _win_board(rows: DataFrame, keys) -> DataFrame:
     ).where(F.col("tourns_won") > 0)
 
 
+def with_context(results: DataFrame, competitions: DataFrame | None, events: DataFrame | None,
+                 comp_cols=(), event_cols=()) -> DataFrame:
+    """Results with the named competition and event columns attached.
+
+    Columns the results already carry (see ``build_results(..., comp_cols,
+    event_cols)``) are used as they are; the rest come from inner joins on
+    ``comp_id`` and ``event_key``, exactly as the joins would give them.
+    """
+    need_c = [c for c in comp_cols if c not in results.columns]
+    if need_c:
+        results = results.join(competitions.select("comp_id", *need_c), "comp_id")
+    need_e = [c for c in event_cols if c not in results.columns]
+    if need_e:
+        results = results.join(events.select("event_key", *need_e), "event_key")
+    return results
+
+
 def _placings_in(results, competitions, events, since_year, category=None):
-    comps = competitions.where(F.col("comp_year") >= since_year)
+    rows = with_context(results, competitions, events, ("comp_year", "category", "start_date"), ("short_desc",))
+    rows = rows.where(F.col("comp_year") >= since_year)
     if category is not None:
-        comps = comps.where(F.col("category") == category)
-    comps = comps.select("comp_id", "start_date", F.col("category").alias("comp_category"))
-    ev = events.select("event_key", F.col("short_desc").alias("event"))
-    return placings(results).join(comps, "comp_id").join(ev, "event_key")
+        rows = rows.where(F.col("category") == category)
+    rows = rows.select("event_key", "comp_id", "drawTournResults", "start_date",
+                       F.col("category").alias("comp_category"), F.col("short_desc").alias("event"))
+    return placings(rows, carry=("start_date", "comp_category", "event"))
 
 
 def most_wins(results: DataFrame, competitions: DataFrame, events: DataFrame,
@@ -85,11 +103,10 @@ def most_wins_by_uid(results, competitions, events, since_year: int = 2015,
 
 def unrecorded_results(results, competitions, events) -> DataFrame:
     """Events whose results were published with an empty placings list."""
-    empty = results.where(F.size("drawTournResults") == 0).select("event_key", "comp_id")
-    comps = competitions.select("comp_id", "comp_name", "comp_year", "start_date")
-    ev = events.select("event_key", "short_desc", "long_desc")
-    return empty.join(comps, "comp_id").join(ev, "event_key").select(
-        "event_key", "comp_name", "comp_year", "start_date", "short_desc", "long_desc")
+    empty = results.where(F.size("drawTournResults") == 0)
+    rows = with_context(empty, competitions, events, ("comp_name", "comp_year", "start_date"),
+                        ("short_desc", "long_desc"))
+    return rows.select("event_key", "comp_name", "comp_year", "start_date", "short_desc", "long_desc")
 
 
 def uid_name_variants(results) -> DataFrame:
@@ -103,7 +120,7 @@ def uid_name_variants(results) -> DataFrame:
 
 def club_changes(results, competitions) -> DataFrame:
     """Fencers (by uid) recorded with two or more clubs, first and latest club."""
-    rows = placings(results).join(competitions.select("comp_id", "start_date"), "comp_id").where(
+    rows = placings(with_context(results, competitions, None, ("start_date",)), carry=("start_date",)).where(
         F.col("uid").isNotNull() & F.col("club").isNotNull() & F.col("start_date").isNotNull())
     order = F.struct("start_date", "event_key", "idx")
     return rows.groupBy("uid").agg(
@@ -124,8 +141,8 @@ def namesake_report(results) -> DataFrame:
 
 def fencer_career(results, competitions) -> DataFrame:
     """Career summary per fencer name over all results."""
-    rows = placings(results).where(F.col("name").isNotNull()).join(
-        competitions.select("comp_id", "start_date"), "comp_id")
+    rows = placings(with_context(results, competitions, None, ("start_date",)), carry=("start_date",)).where(
+        F.col("name").isNotNull())
     return rows.groupBy("name").agg(
         F.count_distinct("comp_id").alias("competitions"),
         F.count_distinct("event_key").alias("events"),
@@ -138,16 +155,16 @@ def fencer_career(results, competitions) -> DataFrame:
 
 def podium_counts(results, events) -> DataFrame:
     """Gold, silver and bronze per fencer name and event code."""
-    rows = placings(results).where(F.col("name").isNotNull()).join(
-        events.select("event_key", "short_desc"), "event_key")
+    rows = placings(with_context(results, None, events, (), ("short_desc",)), carry=("short_desc",)).where(
+        F.col("name").isNotNull())
     return rows.groupBy("name", "short_desc").agg(*_medal_counts()).withColumn(
         "total", F.col("gold") + F.col("silver") + F.col("bronze")).where(F.col("total") > 0)
 
 
 def club_medal_table(results, competitions) -> DataFrame:
     """Medals of clubs by competition year, with their medalling fencers."""
-    rows = placings(results).where(F.col("club").isNotNull() & (F.col("club") != "")).join(
-        competitions.select("comp_id", "comp_year").where(F.col("comp_year").isNotNull()), "comp_id")
+    rows = placings(with_context(results, competitions, None, ("comp_year",)), carry=("comp_year",)).where(
+        F.col("club").isNotNull() & (F.col("club") != "") & F.col("comp_year").isNotNull())
     medal = F.col("place").isin(*MEDALS.values())
     return rows.groupBy("club", "comp_year").agg(
         *_medal_counts(), F.count_distinct(F.when(medal, F.col("name"))).alias("fencers"),
@@ -156,8 +173,8 @@ def club_medal_table(results, competitions) -> DataFrame:
 
 def region_medal_table(results, events) -> DataFrame:
     """Medal and participation counts per region and event code."""
-    rows = placings(results).where(F.col("region").isNotNull()).join(
-        events.select("event_key", "short_desc").where(F.col("short_desc").isNotNull()), "event_key")
+    rows = placings(with_context(results, None, events, (), ("short_desc",)), carry=("short_desc",)).where(
+        F.col("region").isNotNull() & F.col("short_desc").isNotNull())
     return rows.groupBy("region", "short_desc").agg(
         F.count(F.lit(1)).alias("entries"), *_medal_counts()).withColumn(
         "win_rate", F.col("gold").cast("double") / F.col("entries"))
@@ -165,8 +182,8 @@ def region_medal_table(results, events) -> DataFrame:
 
 def fencer_activity_by_year(results, competitions) -> DataFrame:
     """Per fencer name and year: competitions, events, wins and first year."""
-    rows = placings(results).where(F.col("name").isNotNull()).join(
-        competitions.select("comp_id", "comp_year").where(F.col("comp_year").isNotNull()), "comp_id")
+    rows = placings(with_context(results, competitions, None, ("comp_year",)), carry=("comp_year",)).where(
+        F.col("name").isNotNull() & F.col("comp_year").isNotNull())
     per_year = rows.groupBy("name", "comp_year").agg(
         F.count_distinct("comp_id").alias("competitions"),
         F.count_distinct("event_key").alias("events"),
@@ -213,15 +230,14 @@ def host_stats(competitions, events, results) -> DataFrame:
         F.when(F.col("events") > 0, F.col("_recorded").cast("double") / F.col("events"))).drop("_recorded")
 
 
-def _field_sizes(results) -> DataFrame:
-    return results.select("event_key", "comp_id", F.size("drawTournResults").alias("size")).where(
-        F.col("size") > 0)
+def _field_sizes(results, competitions=None, events=None, comp_cols=(), event_cols=()) -> DataFrame:
+    rows = with_context(results.where(F.size("drawTournResults") > 0), competitions, events, comp_cols, event_cols)
+    return rows.select("event_key", "comp_id", *comp_cols, *event_cols, F.size("drawTournResults").alias("size"))
 
 
 def field_size_stats(results, events, competitions) -> DataFrame:
     """Field sizes per event code and competition category."""
-    rows = _field_sizes(results).join(events.select("event_key", "short_desc"), "event_key").join(
-        competitions.select("comp_id", "category"), "comp_id")
+    rows = _field_sizes(results, competitions, events, ("category",), ("short_desc",))
     return rows.groupBy("short_desc", "category").agg(
         F.count(F.lit(1)).alias("events"),
         F.min("size").alias("min_size"),
@@ -233,7 +249,7 @@ def field_size_stats(results, events, competitions) -> DataFrame:
 
 def approx_field_quantiles(results, events) -> DataFrame:
     """Approximate median and 90th percentile of field size per event code."""
-    rows = _field_sizes(results).join(events.select("event_key", "short_desc"), "event_key")
+    rows = _field_sizes(results, None, events, (), ("short_desc",))
     return rows.groupBy("short_desc").agg(
         F.count(F.lit(1)).alias("events"),
         F.percentile_approx("size", 0.5, 10000).cast("int").alias("p50"),
@@ -243,8 +259,8 @@ def approx_field_quantiles(results, events) -> DataFrame:
 
 def approx_distinct_fencers(results, competitions) -> DataFrame:
     """Approximate distinct fencer names per competition year (HyperLogLog++)."""
-    rows = placings(results).join(
-        competitions.select("comp_id", "comp_year").where(F.col("comp_year").isNotNull()), "comp_id")
+    rows = placings(with_context(results, competitions, None, ("comp_year",)), carry=("comp_year",)).where(
+        F.col("comp_year").isNotNull())
     return rows.groupBy("comp_year").agg(
         F.approx_count_distinct("name", 0.01).alias("fencers"),
         F.count(F.lit(1)).alias("placings"),
@@ -278,16 +294,24 @@ def date_consistency(competitions) -> DataFrame:
 
 # Jobs over a data folder ----------------------------------------------------
 
+# Competition and event columns the reports read, carried on results built
+# from a folder so that reports need no joins back to those tables.
+REPORT_COMP_COLS = ("comp_name", "start_date", "category", "comp_year", "host")
+REPORT_EVENT_COLS = ("short_desc", "long_desc")
+
+
 def silver_frames(spark, root: str, *fields: str):
     """(competitions, events, results) built from a folder's bronze.
 
-    Results carry only ``fields`` of the event details.
+    Results carry only ``fields`` of the event details, plus the competition
+    and event columns the reports read.
     """
     from piste.plans import silver
     from piste.sources.tables import comp_docs
     bronze = comp_docs(spark, root)
     events = silver.build_events(bronze)
-    results = silver.build_results(bronze, events, fields=fields or ("drawTournResults",))
+    results = silver.build_results(bronze, events, fields=fields or ("drawTournResults",),
+                                   event_cols=REPORT_EVENT_COLS, comp_cols=REPORT_COMP_COLS)
     return silver.build_competitions(bronze), events, results
 
 

@@ -42,21 +42,27 @@ def latest_landings(bronze: DataFrame) -> DataFrame:
     return first_per_key(keyed, ["comp_id"], _latest_landing())
 
 
+def competition_columns() -> dict:
+    """The typed competition columns, as expressions over a bronze row."""
+    start = calendar_date(F.col("cmp.comp_start"))
+    return {
+        "comp_name": F.col("cmp.name"),
+        "start_date": start,
+        "end_date": calendar_date(F.col("cmp.comp_end")),
+        "host": F.col("cmp.host"),
+        "category": F.col("cmp.category"),
+        "first_event": int_text(F.col("firstevent"), "smallint"),
+        "comp_display_date": F.col("cmp.date"),
+        "comp_year": F.year(start),
+    }
+
+
 def build_competitions(bronze: DataFrame) -> DataFrame:
     """One typed row per competition, from its latest landing."""
     slim = bronze.select("batch_file", "batch_seq", "cmp", "firstevent")
-    start = calendar_date(F.col("cmp.comp_start"))
+    cols = competition_columns()
     return latest_landings(slim).select(
-        F.col("comp_id"),
-        F.col("cmp.name").alias("comp_name"),
-        start.alias("start_date"),
-        calendar_date(F.col("cmp.comp_end")).alias("end_date"),
-        F.col("cmp.host").alias("host"),
-        F.col("cmp.category").alias("category"),
-        int_text(F.col("firstevent"), "smallint").alias("first_event"),
-        F.col("cmp.date").alias("comp_display_date"),
-        F.year(start).alias("comp_year"),
-    )
+        F.col("comp_id"), *[cols[f.name].alias(f.name) for f in schemas.COMPETITIONS.fields[1:]])
 
 
 def event_candidates(bronze: DataFrame) -> DataFrame:
@@ -119,34 +125,45 @@ def parse_documents_events(docs: DataFrame, fields=schemas.DETAIL_ORDER) -> Data
     return typed.withColumn("parsed", F.coalesce(ok, F.lit(False)))
 
 
-def document_entries(bronze: DataFrame, fields=schemas.DETAIL_ORDER) -> DataFrame:
-    """One row per events-map entry of each competition's latest document."""
-    docs = latest_landings(bronze.select("batch_file", "batch_seq", "cmp", "events")).select("comp_id", "events")
+def document_entries(bronze: DataFrame, fields=schemas.DETAIL_ORDER, comp_cols=()) -> DataFrame:
+    """One row per events-map entry of each competition's latest document.
+
+    ``comp_cols`` names competition columns (as in :func:`build_competitions`)
+    to carry on each entry, taken from the same latest landing.
+    """
+    keep = ["batch_file", "batch_seq", "cmp", "events"] + (["firstevent"] if "first_event" in comp_cols else [])
+    latest = latest_landings(bronze.select(*keep))
+    cols = competition_columns()
+    docs = latest.select("comp_id", "events", *[cols[c].alias(c) for c in comp_cols])
     parsed = parse_documents_events(docs, fields)
     # Exploding a null map gives no rows; filtering on ``parsed`` instead
     # would be pushed below the projection and parse every document twice.
     kept = F.when(F.col("parsed"), F.col("details"))
-    return parsed.select("comp_id", F.explode(kept).alias("map_key", "d")).withColumn(
+    return parsed.select("comp_id", *comp_cols, F.explode(kept).alias("map_key", "d")).withColumn(
         "event_num", int_text(F.col("map_key")))
 
 
 def build_results(bronze: DataFrame, events: DataFrame | None = None,
-                  fields=schemas.DETAIL_ORDER) -> DataFrame:
+                  fields=schemas.DETAIL_ORDER, event_cols=(), comp_cols=()) -> DataFrame:
     """One row per event both listed (in ``events``) and detailed.
 
     Each entry of a competition's latest events map joins the event with the
     same ``comp_id`` whose number equals the entry key read as an integer
     (``'01'`` matches 1; ``'x'`` matches nothing).  Documents whose text does
     not parse contribute no rows.
+
+    ``event_cols`` and ``comp_cols`` carry extra columns of the matched event
+    and of the competition (from the same latest landing) after the declared
+    ones, so reports can skip joining back to those tables.
     """
     if events is None:
         events = build_events(bronze)
-    entries = document_entries(bronze, fields)
-    keys = events.select("comp_id", "event_num", "event_key", "event_id")
+    entries = document_entries(bronze, fields, comp_cols)
+    keys = events.select("comp_id", "event_num", "event_key", "event_id", *event_cols)
     joined = entries.join(keys, ["comp_id", "event_num"], "inner")
     detail_cols = [F.col(f"d.{name}").alias(name) for name in schemas.event_details(fields).fieldNames()]
     return joined.select("event_key", "event_id", "comp_id",
-                         F.col("event_num").alias("event_number"), *detail_cols)
+                         F.col("event_num").alias("event_number"), *detail_cols, *event_cols, *comp_cols)
 
 
 def parse_failure_count(bronze: DataFrame) -> DataFrame:
