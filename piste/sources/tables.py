@@ -90,10 +90,48 @@ def read_bronze(spark: SparkSession, *paths: str) -> DataFrame:
     except Exception as exc:  # a schema conflict surfaces as a Spark error
         if "merge" not in str(exc).lower() and "incompatible" not in str(exc).lower():
             raise
-    frames = [conform_frame(spark.read.parquet(p), schemas.BRONZE) for p in paths]
+    return union_batches([spark.read.parquet(p) for p in paths], schemas.BRONZE)
+
+
+def union_batches(frames, schema: T.StructType = schemas.BRONZE) -> DataFrame:
+    """Bag union of batches whose schemas differ, under one declared schema.
+
+    Each frame is conformed first (so an int ``cmp_id`` in one batch and a
+    string in another both become text), then frames are unioned by name.
+    Rows are never deduplicated.
+    """
+    frames = [conform_frame(f, schema) for f in frames]
+    if not frames:
+        raise ValueError("union_batches needs at least one frame")
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _field_paths(dtype: T.DataType, prefix: str):
+    """(path, type) of every leaf and container under ``dtype``."""
+    if isinstance(dtype, T.StructType):
+        for f in dtype.fields:
+            name = f"{prefix}.{f.name}" if prefix else f.name
+            yield name, f.dataType.simpleString()
+            yield from _field_paths(f.dataType, name)
+    elif isinstance(dtype, T.ArrayType):
+        yield from _field_paths(dtype.elementType, prefix + "[]")
+    elif isinstance(dtype, T.MapType):
+        yield from _field_paths(dtype.valueType, prefix + "{}")
+
+
+def batch_schema_report(spark: SparkSession, paths) -> DataFrame:
+    """One row per batch path, field path and type, so drift can be queried.
+
+    Only file footers are read: each batch's schema comes from its Parquet
+    metadata, so the report costs one schema lookup per batch.
+    """
+    rows = []
+    for path in paths:
+        for field, type_name in _field_paths(spark.read.parquet(path).schema, ""):
+            rows.append((path, field, type_name))
+    return spark.createDataFrame(rows, "batch string, field string, type string")
+
+
 def comp_docs(spark: SparkSession, root: str) -> DataFrame:
     """The landed bronze rows of a data folder (table ``comp_docs``)."""
     return read_bronze(spark, table_path(root, "comp_docs"))
