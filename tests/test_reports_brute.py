@@ -233,3 +233,100 @@ def test_date_consistency(silver_frames, raw):
             continue
         exp[cid] = (d, issue)
     assert got == exp
+
+
+def _context_rows(raw):
+    bc = brute.competitions(raw)
+    evs = brute.events(raw)
+    out = []
+    for key, cid, idx, p in brute.placing_rows(raw):
+        if cid in bc:
+            out.append((key, bc[cid], evs[key], idx, p))
+    return out
+
+
+def test_most_wins_by_uid(silver_frames, raw):
+    comps, events, results = silver_frames
+    acc = defaultdict(lambda: [set(), set(), [], Counter()])
+    for key, c, e, idx, p in _context_rows(raw):
+        if c["comp_year"] is None or c["comp_year"] < 2015 or c["category"] != "open" or p.get("uid") is None:
+            continue
+        a = acc[(p["uid"], e["short_desc"])]
+        a[0].add(c["comp_id"])
+        if p.get("place") == "1":
+            a[1].add(c["comp_id"])
+            a[2].append(c["start_date"])
+        if p.get("name") is not None:
+            a[3][p["name"]] += 1
+    exp = {}
+    for k, (att, won, dates, names) in acc.items():
+        if won:
+            usual = min(names.items(), key=lambda kv: (-kv[1], kv[0]))[0] if names else None
+            exp[k] = (usual, len(att), len(won), min(dates), max(dates))
+    got = {(r["uid"], r["event"]): (r["name"], r["tourns_attended"], r["tourns_won"], r["first_win_date"],
+                                    r["last_win_date"]) for r in reports.most_wins_by_uid(results, comps, events).collect()}
+    assert got == exp
+
+
+def test_activity_and_medal_tables(silver_frames, raw):
+    comps, events, results = silver_frames
+    rows = _context_rows(raw)
+    act = defaultdict(lambda: [set(), set(), 0])
+    clubs = defaultdict(lambda: [0, 0, 0, set()])
+    regions = defaultdict(lambda: [0, 0, 0, 0])
+    for key, c, e, idx, p in rows:
+        place = p.get("place")
+        if p.get("name") is not None and c["comp_year"] is not None:
+            a = act[(p["name"], c["comp_year"])]
+            a[0].add(c["comp_id"])
+            a[1].add(key)
+            a[2] += place == "1"
+        if p.get("club") not in (None, "") and c["comp_year"] is not None and place in ("1", "2", "3"):
+            m = clubs[(p["club"], c["comp_year"])]
+            m["123".index(place)] += 1
+            if p.get("name") is not None:
+                m[3].add(p["name"])
+        if p.get("region") is not None and e["short_desc"] is not None:
+            g = regions[(p["region"], e["short_desc"])]
+            g[0] += 1
+            if place in ("1", "2", "3"):
+                g[1 + "123".index(place)] += 1
+    first = {}
+    for (name, year) in act:
+        first[name] = min(first.get(name, year), year)
+    got = {(r["name"], r["comp_year"]): tuple(r)[2:] for r in reports.fencer_activity_by_year(results, comps).collect()}
+    assert got == {k: (len(v[0]), len(v[1]), v[2], first[k[0]]) for k, v in act.items()}
+    got = {(r["club"], r["comp_year"]): tuple(r)[2:] for r in reports.club_medal_table(results, comps).collect()}
+    assert got == {k: (v[0], v[1], v[2], len(v[3])) for k, v in clubs.items()}
+    got = {(r["region"], r["short_desc"]): tuple(r)[2:6] for r in reports.region_medal_table(results, events).collect()}
+    assert got == {k: tuple(v) for k, v in regions.items()}
+
+
+def test_top_fencers_and_distinct_names(silver_frames, raw):
+    comps, events, results = silver_frames
+    counts = Counter(p["name"] for _, _, _, p in brute.placing_rows(raw) if p.get("name") is not None)
+    top = {r["name"]: r["count"] for r in reports.top_fencers(results).collect()}
+    assert len(top) == min(50, len(counts))
+    c50 = sorted(counts.values(), reverse=True)[len(top) - 1]
+    assert all(counts[n] == c and c >= c50 for n, c in top.items())
+    assert all(n in top for n, c in counts.items() if c > c50)
+    per_year = defaultdict(set)
+    for _, c, _, _, p in _context_rows(raw):
+        if c["comp_year"] is not None and p.get("name") is not None:
+            per_year[c["comp_year"]].add(p["name"])
+    for r in reports.approx_distinct_fencers(results, comps).collect():
+        exact = len(per_year[r["comp_year"]])
+        assert abs(r["fencers"] - exact) <= 0.05 * exact
+
+
+def test_pool_standings(spark, bronze, raw):
+    res = silver.build_results(bronze, fields=("drawPouleResults",))
+    got = sorted(((r["event_key"], r["entrant"], r["name"], r["poule_no"]) for r in
+                  details.pool_standings(res).collect()), key=repr)
+    exp = []
+    for key, r in brute.results(raw).items():
+        standings = r["details"].get("drawPouleResults")
+        if isinstance(standings, dict):
+            for k, v in standings.items():
+                exp.append((key, k, v.get("name"), brute.as_int(v.get("poule"))))
+    assert got == sorted(exp, key=repr)
