@@ -3,8 +3,10 @@
 from piste.functions.text import (
     composite_key,
     int_text,
-    python_literal_to_json,
+    python_literal_to_relaxed_json,
     with_json_text,
+    with_parsed_events,
+    with_relaxed_json,
 )
 from piste.functions.dates import calendar_date, display_date
 
@@ -13,6 +15,8 @@ __all__ = [
     "composite_key",
     "display_date",
     "int_text",
-    "python_literal_to_json",
+    "python_literal_to_relaxed_json",
     "with_json_text",
+    "with_parsed_events",
+    "with_relaxed_json",
 ]

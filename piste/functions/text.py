@@ -2,19 +2,20 @@
 
 Older loads stored each document's ``events`` subtree with Python's
 ``str()``, so it reads like ``{'1': {'detailedResults': True, ...}}``.  JSON
-readers reject that text.  :func:`python_literal_to_json` rewrites it into
-strict JSON with built-in expressions only, so the rewrite stays in the JVM
-and is planned by Catalyst like any other projection.
-
-The rewrite splits the text into tokens -- quoted strings, bare words and
-everything else -- and rewrites each kind on its own:
-
-* a single-quoted string becomes a double-quoted one (its ``"`` escaped, its
-  ``\\'`` unescaped);
-* Python escapes that JSON lacks (``\\xNN``) become ``\\u00NN``;
-* the bare words ``True``, ``False`` and ``None`` become ``true``, ``false``
-  and ``null``.  Words inside quoted strings are never touched, so a club
-  called ``None Such`` survives.
+readers reject that text.  The rewrite here stays in the JVM, built only
+from built-in expressions, so Catalyst plans it like any other projection:
+
+* Spark's JSON reader already accepts single-quoted strings and ``\\'``
+  escapes, so quoted text is left as it is;
+* one ``regexp_replace`` wraps every token (a run of quoted strings and
+  punctuation, a bare word, a stray quote) in a marker character; the bare
+  constants ``True``, ``False`` and ``None`` are then whole marked tokens and
+  plain replacement turns them into ``true``, ``false`` and ``null`` without
+  touching quoted text, so a club called ``None Such`` survives;
+* Python's ``\\xNN`` escapes become ``\\u00NN``.
+
+Strict JSON, for storage or exchange, comes from reading that relaxed text
+into a VARIANT and writing it back out.
 """
 
 from __future__ import annotations
@@ -22,17 +23,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A quoted string (either quote), a bare word, a run of anything else, or a
-# stray quote that opens a string which never ends.  Possessive quantifiers
-# keep matching linear on long documents.
-TOKEN_PATTERN = (
-    r"(?s)'(?:[^'\\]++|\\.)*+'"
-    r'|"(?:[^"\\]++|\\.)*+"'
-    r"|[A-Za-z_]++"
-    r"|[^'\"A-Za-z_]++"
-    r"|['\"]"
-)
-
 # The Python constants and the JSON words they become.
 PYTHON_WORDS = {"True": "true", "False": "false", "None": "null"}
 JSON_WORDS = ("true", "false", "null")
@@ -46,48 +36,6 @@ INVALID = "\u0001"
 _EVEN_BACKSLASHES = r"(?<!\\)((?:\\\\)*+)"
 
 
-def _unescape_python(inner: Column) -> Column:
-    """Turn the Python-only escapes of a string body into JSON escapes."""
-    inner = F.regexp_replace(inner, _EVEN_BACKSLASHES + r"\\x([0-9A-Fa-f]{2})", r"$1\\u00$2")
-    return F.regexp_replace(inner, _EVEN_BACKSLASHES + r"\\'", "$1'")
-
-
-def _rewrite_token(token: Column) -> Column:
-    body = F.substring(token, 2, F.length(token) - 2)
-    single = F.concat(
-        F.lit('"'),
-        F.regexp_replace(_unescape_python(body), _EVEN_BACKSLASHES + '"', r'$1\\"'),
-        F.lit('"'),
-    )
-    double = F.concat(F.lit('"'), _unescape_python(body), F.lit('"'))
-    word = F.when(token.isin(*JSON_WORDS, *NUMBER_LETTERS), token).otherwise(F.lit(INVALID))
-    for py, js in PYTHON_WORDS.items():
-        word = F.when(token == py, F.lit(js)).otherwise(word)
-    return (
-        F.when((F.length(token) == 1) & token.isin("'", '"'), F.lit(INVALID))
-        .when(token.startswith("'"), single)
-        .when(token.startswith('"'), double)
-        .when(token.rlike("^[A-Za-z_]"), word)
-        .otherwise(token)
-    )
-
-
-def python_literal_to_json(text: Column) -> Column:
-    """Rewrite Python-literal text token by token into JSON.
-
-    Strict JSON text comes out unchanged, since it holds no single-quoted
-    strings, Python constants or Python escapes.  Text mixing Python
-    constants with JSON words, or holding bare words that are neither, is
-    made invalid on purpose so that readers reject it rather than guess.
-    The result is not validated here; see :func:`with_json_text`.
-    """
-    tokens = F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
-    pythonic = F.exists(tokens, lambda t: t.startswith("'") | t.isin(*PYTHON_WORDS))
-    json_words = F.exists(tokens, lambda t: t.isin(*JSON_WORDS))
-    rewritten = F.array_join(F.transform(tokens, _rewrite_token), "")
-    return F.when(pythonic & json_words, F.lit(INVALID)).otherwise(rewritten)
-
-
 # Reader options for relaxed JSON: single-quoted strings (the reader's
 # default) and backslash-escaped quotes inside them, but no NaN or Infinity,
 # which neither JSON nor a Python literal allows.
@@ -104,6 +52,9 @@ RUN_PATTERN = (
     r"|[A-Za-z_]++"
     r"|['\"]"
 )
+# Text with a single quote outside double-quoted strings: Python-style
+# quoting.  Only asked of text that has JSON words and no Python constants.
+_SINGLE_QUOTED = r"(?s)^(?:\"(?:[^\"\\]++|\\.)*+\"|[^'\"]++)*+'"
 # Marks token edges while rewriting; a control character that valid JSON
 # or Python-literal text never holds outside an escape.
 SEP = "\u0002"
@@ -128,8 +79,9 @@ def _finish_relaxed(marked: Column, text: Column) -> Column:
             found = found | (F.instr(marked, SEP + word + SEP) > 0)
         return found
 
-    rejected = (any_token(_REJECTED_TOKENS) | (any_token(PYTHON_WORDS) & any_token(JSON_WORDS))
-                | (F.instr(text, SEP) > 0))
+    json_words = any_token(JSON_WORDS)
+    pythonic = any_token(PYTHON_WORDS) | ((F.instr(text, "'") > 0) & text.rlike(_SINGLE_QUOTED))
+    rejected = (any_token(_REJECTED_TOKENS) | (json_words & pythonic) | (F.instr(text, SEP) > 0))
     return F.when(rejected, F.lit(INVALID)).otherwise(out)
 
 
@@ -168,7 +120,10 @@ def with_relaxed_json(df: DataFrame, source: str, target: str) -> DataFrame:
     it runs once per row however often the rewrite refers to it.
     """
     src = F.col(source)
-    plain = ~src.rlike(_MAYBE_PYTHON) & src.rlike(r"\}\s*$")
+    # Read as it is only text with no Python constants or escapes, that ends
+    # where an object ends, and that cannot mix single quotes with JSON words.
+    plain = (~src.rlike(_MAYBE_PYTHON) & src.rlike(r"\}\s*$")
+             & ((F.instr(src, "'") == 0) | ~src.rlike(r"\b(?:true|false|null)\b")))
     return (
         df.withColumn("_plain", F.coalesce(plain, F.lit(False)))
         .withColumn("_marked", F.when(~F.col("_plain"), _mark_tokens(src)))
@@ -185,23 +140,16 @@ def with_parsed_events(df: DataFrame, source: str, target: str, schema) -> DataF
 
 
 def with_json_text(df: DataFrame, source: str, target: str) -> DataFrame:
-    """Add ``target``: the JSON form of text column ``source``, or null.
+    """Add ``target``: strict JSON for the text of ``source``, or null.
 
-    Text that already parses as JSON is kept as it is (the cheap path for
-    newer loads, which store JSON).  Other text is rewritten with
-    :func:`python_literal_to_json` and kept only if the result parses.
-    The steps are separate projections so that each expensive expression is
-    evaluated once per row.
+    Python-literal or JSON text is read (see :func:`with_relaxed_json`) into
+    a VARIANT and written back as JSON, so the result has the same value as
+    the text read as a Python literal (or as JSON, when it is JSON); key
+    order and spacing may differ.  Text that is neither gives null.
     """
-    src = F.col(source)
-    return (
-        df.withColumn("_is_json", F.try_parse_json(src).isNotNull())
-        .withColumn("_rewritten", F.when(F.col("_is_json"), src).otherwise(python_literal_to_json(src)))
-        .withColumn(target, F.when(F.col("_is_json") | (
-            (F.instr(F.col("_rewritten"), INVALID) == 0) & F.try_parse_json(F.col("_rewritten")).isNotNull()),
-            F.col("_rewritten")))
-        .drop("_is_json", "_rewritten")
-    )
+    relaxed = with_relaxed_json(df, source, "_relaxed_json")
+    value = F.from_json(F.col("_relaxed_json"), "variant", RELAXED_JSON_OPTIONS)
+    return relaxed.withColumn(target, F.to_json(value)).drop("_relaxed_json")
 
 
 def int_text(col: Column, type_name: str = "int") -> Column:
