@@ -121,9 +121,11 @@ def with_relaxed_json(df: DataFrame, source: str, target: str) -> DataFrame:
     """
     src = F.col(source)
     # Read as it is only text with no Python constants or escapes, that ends
-    # where an object ends, and that cannot mix single quotes with JSON words.
+    # where an object ends, and that cannot mix single quotes with JSON words
+    # (no quote, no JSON word, or strict JSON -- checked in that order).
     plain = (~src.rlike(_MAYBE_PYTHON) & src.rlike(r"\}\s*$")
-             & ((F.instr(src, "'") == 0) | ~src.rlike(r"\b(?:true|false|null)\b")))
+             & ((F.instr(src, "'") == 0) | ~src.rlike(r"\b(?:true|false|null)\b")
+                | F.try_parse_json(src).isNotNull()))
     return (
         df.withColumn("_plain", F.coalesce(plain, F.lit(False)))
         .withColumn("_marked", F.when(~F.col("_plain"), _mark_tokens(src)))
