@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from piste.operators.dedupe import first_per_key
 from piste.sources.tables import read_table
 
 # HTTP statuses the fetcher retries, like a network error.

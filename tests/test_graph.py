@@ -1,5 +1,4 @@
 import numpy as np
-from pyspark.sql import functions as F
 
 from piste.operators.graph import connected_components, pagerank, rank_desc
 from piste.plans.ratings import fencer_components, fencer_strength_rank

@@ -1,10 +1,8 @@
 import ast
 import json
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from piste import schemas
 from piste.functions.text import with_json_text, with_parsed_events
