@@ -330,3 +330,42 @@ def test_pool_standings(spark, bronze, raw):
             for k, v in standings.items():
                 exp.append((key, k, v.get("name"), brute.as_int(v.get("poule"))))
     assert got == sorted(exp, key=repr)
+
+
+# Declared shape of the detail fields: 's' text (any scalar or object is
+# kept as text), 'b' boolean, 'i' integer, dicts are structs,
+# ('map', t) and ('arr', t) containers.
+_SHAPES = {
+    "detailedResults": "b",
+    "drawPouleRound": {"poules": ("map", ("map", {"matches": ("map", "s"), "name": "s"}))},
+    "drawPouleResults": ("map", {k: "s" for k in ("name", "club", "poule", "poule_pos", "initial", "eligable")}),
+    "drawTableaux": ("map", {"tableau_data": ("arr", {"name": "s", "points_for": "s", "points_against": "s",
+                                                      "code": "s", "pos": "i"}), "tab_size": "i"}),
+    "drawTournResults": ("arr", {k: "s" for k in ("place", "uid", "name", "region", "club", "country")}),
+}
+
+
+def _fits(value, shape):
+    if value is None or shape == "s":
+        return True
+    if shape == "b":
+        return isinstance(value, bool)
+    if shape == "i":
+        return isinstance(value, int) and not isinstance(value, bool)
+    if isinstance(shape, dict):
+        return isinstance(value, dict) and all(_fits(value.get(k), t) for k, t in shape.items())
+    kind, inner = shape
+    if kind == "map":
+        return isinstance(value, dict) and all(_fits(v, inner) for v in value.values())
+    return isinstance(value, list) and all(_fits(v, inner) for v in value)
+
+
+def test_field_nulls_match_a_recursive_shape_check(bronze, raw):
+    exp = Counter()
+    for r in raw:
+        value = brute.parse_events(r["events"])
+        if brute.is_event_map(value):
+            exp[r["batch_file"]] += sum(
+                1 for e in value.values() if not all(_fits(e.get(f), t) for f, t in _SHAPES.items()))
+    got = {r["batch_file"]: r["field_nulls"] for r in documents.event_parse_failures(bronze).collect()}
+    assert got == {b: exp.get(b, 0) for b in got}
