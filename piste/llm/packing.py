@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -28,7 +29,7 @@ from piste.llm.text import documents, text_slices
 from piste.session import ensure_checkpoint_dir
 
 GROUP_PIECES = 400_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
 class WordIds(dict):
@@ -48,17 +49,23 @@ class WordIds(dict):
             self.clear()
         split = [t.split() for t in texts]
         new = list(set(chain.from_iterable(split)).difference(self))
-        found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
         self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
+@cache
+def word_ids(path: str) -> WordIds:
+    """The words known so far to this Python worker, which runs many tasks."""
+    return WordIds(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` for each piece of at most ``capacity`` tokens."""
     size, end = 4 * capacity, np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer)
+        words = word_ids(tokenizer)
         for part, texts in text_slices(batches):
             rows = [(i, k // size, k // 4, len(p := ids[k:k + size]) // 4, zlib.crc32(p))
                     for i, ids in enumerate(b + end for b in words.encode(texts)) for k in range(0, len(ids), size)]
