@@ -107,7 +107,10 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     rest = keys.where("maybe")
     groups = rest.groupBy("sha").agg(
         F.min(F.struct(_rank("points", "doc_id").alias("rank"), "row")).alias("best"), F.count("*").alias("group_size"))
-    judged = rest.join(groups, "sha").select(
+    # As binary the key is no longer the one grouped by, so the join gets exchanges of its own, and adaptive
+    # execution can split the partition of a text with very many copies.
+    groups = groups.select(F.unhex("sha").alias("same"), "best", "group_size")
+    judged = rest.join(groups, F.unhex("sha") == groups.same).select(
         "doc_id", F.col("best.rank.d").alias("keep_id"), "group_size",
         (F.col("row") == F.col("best.row")).alias("kept"), F.col("sha").alias("text_sha256"))
     return alone.unionByName(judged)
