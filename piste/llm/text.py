@@ -6,10 +6,11 @@ A word is a run of characters outside ``[\\x20\\x09-\\x0D]``, which is exactly h
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,40 +24,51 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Short slices of the batches with their ``text`` as bytes; a null text is empty."""
+def text_slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Slices of the batches with their ``text`` as bytes, about ``size`` bytes each; a null text is empty."""
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            part = batch.slice(start, rows)
-            yield part, [t or b"" for t in part.column("text").cast(pa.binary()).to_pylist()]
+        texts, start = batch.column("text").cast(pa.binary()), 0
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield batch.slice(start, stop - start), [t or b"" for t in texts.slice(start, stop - start).to_pylist()]
+            start = stop
+
+
+def hash_words(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 class WordCodes(dict):
-    """Small integers for words, with a 64-bit hash of each; forgets all beyond ``limit`` words."""
+    """Small integers for words, and what ``derive`` makes of each distinct word (a hash of it).
+
+    It forgets all words beyond ``limit``, so codes hold until the next call only.
+    """
 
-    def __init__(self, limit: int = 400_000):
+    def __init__(self, derive: Callable[[list[bytes]], np.ndarray] = hash_words, limit: int = 400_000):
         super().__init__()
-        self.limit = limit
-        self.words: list[bytes] = []
-        self.hashes = np.zeros(0, np.uint64)
+        self.derive, self.limit = derive, limit
+        self.new: list[bytes] = []
+        self.known = derive([])
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = code = len(self.words)
-        self.words.append(word)
+        self[word] = code = len(self)
+        self.new.append(word)
         return code
 
-    def codes(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The code of every word of the texts, and where each text's words start (one entry more than texts)."""
-        if len(self.words) > self.limit:
+    def look_up(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """What was derived for every word of the texts, and where each text's words start (and the last ends)."""
+        if len(self) > self.limit:
             self.clear()
-            self.words, self.hashes = [], self.hashes[:0]
+            self.known = self.derive([])
         parts = [np.fromiter(map(self.__getitem__, w), np.int64, len(w)) for w in map(bytes.split, texts)]
-        starts = np.zeros(len(texts) + 1, np.int64)
-        np.cumsum([len(p) for p in parts], out=starts[1:])
-        if new := self.words[len(self.hashes):]:
-            fresh = np.fromiter(map(xxhash.xxh3_64_intdigest, new), np.uint64, len(new))
-            self.hashes = np.concatenate([self.hashes, fresh])
-        return np.concatenate(parts) if parts else np.zeros(0, np.int64), starts
+        starts = np.concatenate([[0], np.cumsum([len(p) for p in parts], dtype=np.int64)])
+        if self.new:
+            self.known = np.concatenate([self.known, self.derive(self.new)])
+            self.new = []
+        return self.known[np.concatenate(parts)] if parts else self.known[:0], starts
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -71,8 +83,8 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     n = len(hashes) - size + 1
     if n <= 0:
         return hashes[:0]
-    total, done, power, doubled, width = np.zeros(n, np.uint64), 0, np.uint64(1), hashes, 1
-    factor = STEP
+    total, done, doubled, width = np.zeros(n, np.uint64), 0, hashes, 1
+    power, factor = np.ones(1, np.uint64), np.full(1, STEP)
     while done < size:
         if size & width:
             total += power * doubled[done:done + n]
@@ -97,6 +109,6 @@ def covered(first: np.ndarray, size: int, n: int) -> np.ndarray:
     """Which of ``n`` entries lie in a window of ``size`` that starts where ``first`` is true."""
     edges = np.zeros(n + 1, np.int64)
     at = np.flatnonzero(first)
-    np.add.at(edges, at, 1)
-    np.add.at(edges, at + size, -1)
+    edges[at] += 1
+    edges[at + size] -= 1
     return np.cumsum(edges[:-1]) > 0
