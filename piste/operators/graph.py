@@ -15,27 +15,29 @@ from pyspark.sql import functions as F
 from piste.session import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node of its connected component.
 
-    ``nodes(node)``, ``edges(src, dst)`` (treated as undirected).  Min-label
-    propagation: each round every node takes the smallest label among
-    itself and its neighbours, until no label changes.
+    ``nodes(node)``, ``edges(src, dst)`` (treated as undirected).  Each round
+    links every node's larger neighbours, then its smaller ones, to the
+    smallest node it knows, until only stars around the smallest nodes are
+    left.  The number of rounds grows with the logarithm of the size of a
+    component, not with the length of its longest path.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_iter):
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
-        new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") < F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+    edges = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+    edges = edges.where("u > v").distinct().checkpoint()
+    before = None
+    while (state := edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()) != before:
+        before = state
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("of"), F.least("u", "m").alias("m"))
+        large = both.where("v > u").join(least, F.col("u") == F.col("of")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m")).withColumnRenamed("u", "of")
+        small = large.join(least, F.col("u") == F.col("of")).where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = small.unionByName(least.select(F.col("of").alias("u"), F.col("m").alias("v"))).distinct().checkpoint()
+    return nodes.select("node").distinct().join(edges, F.col("node") == F.col("u"), "left").select(
+        "node", F.coalesce("v", "node").alias("label"))
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
