@@ -6,10 +6,6 @@ that remembers which bits were set twice.  The second pass tests each text: wher
 bit was set only once the text is alone and passes straight through.  Only the rest,
 the possible copies, are shuffled and compared by SHA-256.
 
-The filter is cut into blocks, each built by its own task from 8-byte hashes, and a
-hash falls wholly into one block.  Its size follows the number of rows up to
-``MAX_BLOCKS``; beyond that more rows count as possible copies, with the same result.
-
 Null text counts as empty, and empty texts are copies of each other.  Of repeated rows
 exactly one stays.  A null ``doc_id`` ranks after all others.
 """
@@ -26,14 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from piste.llm.text import SPACES, documents, mix
+from piste.llm.bloom import repeated_keys
+from piste.llm.text import SPACES, documents
 from piste.session import ensure_checkpoint_dir
 
-BLOCK_BITS = 1 << 20
-ROWS_PER_BLOCK = BLOCK_BITS // 16
-MAX_BLOCKS = 1 << 10
-PROBES = 4
-
 
 @F.pandas_udf(StructType([StructField("sha", StringType()), StructField("points", LongType())]))
 def text_key(texts: pd.Series) -> pd.DataFrame:
@@ -42,49 +34,21 @@ def text_key(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["sha", "points"])
 
 
-def _hash(shas: Iterable[str]) -> np.ndarray:
+def short(shas: Iterable[str]) -> np.ndarray:
+    """The first 64 bits of each SHA-256."""
     return np.array([int(s[:16], 16) for s in shas], np.uint64)
 
 
-def _bits(hashes: np.ndarray) -> np.ndarray:
-    """The bits of each hash within its block, one row for each probe."""
-    return np.stack([mix(hashes + np.uint64(i)) % np.uint64(BLOCK_BITS) for i in range(PROBES)]).astype(np.int64)
-
-
-def repeat_filter(keys: DataFrame) -> tuple[int, dict[int, np.ndarray]]:
-    """First pass over a ``sha`` column: the number of blocks and, for each, the bits set at least twice."""
-    blocks = min(MAX_BLOCKS, keys.count() // ROWS_PER_BLOCK + 1)
-
-    def hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:  # a hash goes out twice at most from each batch, however common it is
-            found, counts = np.unique(_hash(batch.column("sha").to_pylist()), return_counts=True)
-            found = np.concatenate([found, found[counts > 1]])
-            yield pa.record_batch({"block": (found % np.uint64(blocks)).astype(np.int64), "hash": found.view(np.int64)})
-
-    def build(block: pa.Table) -> pa.Table:
-        seen = np.bincount(_bits(block.column("hash").to_numpy().view(np.uint64)).ravel(), minlength=BLOCK_BITS)
-        return pa.table({"block": block.column("block")[:1], "twice": [np.packbits(seen > 1).tobytes()]})
-
-    built = (keys.select("sha").mapInArrow(hashes, "block long, hash long")
-             .groupBy("block").applyInArrow(build, "block long, twice binary"))
-    return blocks, {r.block: np.frombuffer(r.twice, np.uint8) for r in built.collect()}
-
+def possibly_repeated(keys: DataFrame, sha: Column) -> Column:
+    """Whether a SHA-256 may occur more than once in the ``sha`` column of ``keys``; false is certain."""
+    def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (short(b.column("sha").to_pylist()) for b in batches)
 
-def possibly_repeated(spark: SparkSession, keys: DataFrame, sha: Column) -> Column:
-    """Second pass: whether a SHA-256 may occur more than once among ``keys``; false is certain."""
-    shared = spark.sparkContext.broadcast(repeat_filter(keys))
+    shared = keys.sparkSession.sparkContext.broadcast(repeated_keys(keys.select("sha"), draw, keys.count()))
 
     @F.pandas_udf("boolean")
     def test(shas: pd.Series) -> pd.Series:
-        blocks, twice = shared.value
-        hashes = _hash(shas)
-        bits, block = _bits(hashes), (hashes % np.uint64(blocks)).astype(np.int64)
-        out = np.zeros(len(hashes), bool)
-        for b in np.unique(block):
-            at = np.flatnonzero(block == b)
-            probe = bits[:, at]
-            out[at] = ((twice[int(b)][probe >> 3] >> (7 - (probe & 7))) & 1).all(axis=0)
-        return pd.Series(out)
+        return pd.Series(shared.value(short(shas)))
 
     return test(sha)
 
@@ -96,11 +60,10 @@ def _rank(points: str, doc_id: str) -> Column:
 
 def mark_copies(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``."""
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(docs.sparkSession)
     keys = (docs.select("doc_id", text_key("text").alias("k"))
             .select("doc_id", "k.sha", "k.points", F.monotonically_increasing_id().alias("row")).checkpoint())
-    keys = keys.withColumn("maybe", possibly_repeated(spark, keys, F.col("sha")))
+    keys = keys.withColumn("maybe", possibly_repeated(keys, F.col("sha")))
     alone = keys.where(~F.col("maybe")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), F.col("sha").alias("text_sha256"))
@@ -120,7 +83,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents without copies, all columns unchanged; single texts don't shuffle."""
     keyed = docs.select(F.struct("*").alias("row"), text_key("text").alias("k")).select("row", "k.*")
     keys = docs.select(text_key("text").alias("k")).select("k.sha")
-    keyed = keyed.withColumn("maybe", possibly_repeated(docs.sparkSession, keys, F.col("sha")))
+    keyed = keyed.withColumn("maybe", possibly_repeated(keys, F.col("sha")))
     best = (keyed.where("maybe").withColumn("doc_id", F.col("row.doc_id"))
             .groupBy("sha").agg(F.min_by("row", _rank("points", "doc_id")).alias("row")))
     return keyed.where(~F.col("maybe")).select("row.*").unionByName(best.select("row.*"))
