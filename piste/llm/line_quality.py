@@ -152,6 +152,19 @@ def score_documents(docs: DataFrame, labels: DataFrame, learn_from: Column | Non
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double, predicted int")
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
+                   sample_rows: int = SAMPLE_ROWS, good_from: float = GOOD_FROM) -> DataFrame:
+    """The documents that score as good, all columns unchanged."""
+    shared = docs.sparkSession.sparkContext.broadcast(LineField(*labelled_sample(docs, labels, sample_rows, learn_from)))
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = WordCodes()
+        for part, texts in text_slices(batches):
+            yield part.filter(pa.array(sigmoid(shared.value.log_odds(*line_measures(table, texts))) >= good_from))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out() -> Column:
     """A fifth of the documents, chosen by id, whose labels are never learned from."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0

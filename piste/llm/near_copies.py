@@ -193,6 +193,12 @@ def near_copies(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """The documents without near copies: of each group the one with the smallest id stays, unchanged."""
+    dropped = near_copies(docs).where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+
 def near_copies_at(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near copies among the documents of a data folder."""
     return near_copies(documents(spark, root))

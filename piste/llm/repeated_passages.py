@@ -217,6 +217,12 @@ def remove_repeats(docs: DataFrame, group_limit: int = GROUP_SUFFIXES) -> DataFr
     return keyed.join(found, F.col("key") == F.col("of"), "left").select("row", without_runs("row.text", "runs").alias("cut"))
 
 
+def drop_repeats(docs: DataFrame) -> DataFrame:
+    """The documents with their remaining texts; a column ``n_chars`` follows the text."""
+    rest = remove_repeats(docs).select(F.col("row").withField("text", F.col("cut.text")).alias("row")).select("row.*")
+    return rest.withColumn("n_chars", F.length("text").cast(rest.schema["n_chars"].dataType)) if "n_chars" in docs.columns else rest
+
+
 def repeated_passages_at(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document of a data folder is repeated passages, and what is left."""
     return remove_repeats(documents(spark, root)).select("row.doc_id", "cut.n_words", "cut.n_removed", "cut.kept_sha256")
