@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -21,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from piste.llm.pieces import MARKED_WORD, SPACE, Pieces
+from piste.llm.pieces import SPACE, Pieces, marked_words
 from piste.llm.text import documents, text_slices
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 800_000
 
 
 class WordEncoder(dict):
@@ -34,18 +35,18 @@ class WordEncoder(dict):
         super().__init__()
         self.pieces = pieces
 
-    def learn(self, marked: set[str]) -> None:
+    def learn(self, words: set[str]) -> None:
         """Encode new words in one walk through their trie."""
         before, scores, starts = "", [0.0], [0]
-        for key, word in sorted((m.replace(" ", SPACE), m) for m in marked.difference(self)):
-            shared = len(os.path.commonprefix((before, key)))
+        for word in sorted(words.difference(self)):
+            shared = len(os.path.commonprefix((before, word)))
             del scores[shared + 1:], starts[shared + 1:]
-            for end in range(shared + 1, len(key) + 1):
-                score, start = self.pieces.best_last(key, end, scores)
+            for end in range(shared + 1, len(word) + 1):
+                score, start = self.pieces.best_last(word, end, scores)
                 scores.append(score)
                 starts.append(start)
-            self[word] = self.trace(key, starts)
-            before = key
+            self[word] = self.trace(word, starts)
+            before = word
 
     def trace(self, word: str, starts: list[int]) -> bytes:
         """Ids of the best segmentation, read backwards from the end of the word."""
@@ -58,15 +59,21 @@ class WordEncoder(dict):
         return np.array(ids[::-1], np.int32).tobytes()
 
 
+@cache
+def word_encoder(model: str) -> WordEncoder:
+    """The words known so far to this Python worker, which runs many tasks."""
+    return WordEncoder(Pieces(model))
+
+
 def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     """``doc_id, text, ids`` of each document; ``model`` is a SentencePiece file."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(Pieces(model))
+        encoder = word_encoder(model)
         for part, texts in text_slices(batches):
             if len(encoder) > CACHED_WORDS:
                 encoder.clear()
-            words = [MARKED_WORD.findall(" " + t.decode()) if t else [] for t in texts]
+            words = [marked_words(t.decode()) for t in texts]
             encoder.learn(set(chain.from_iterable(words)))
             ids = [b"".join(map(encoder.__getitem__, w)) for w in words]
             ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)

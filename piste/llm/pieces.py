@@ -13,12 +13,16 @@ import re
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-#: Blanks go with the word that follows them; no piece of the table reaches across such a boundary.
-MARKED_WORD = re.compile(r" +[^ ]*")
+MARKED_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 #: What an unknown character costs beyond the least likely piece.
 UNKNOWN = 10.0
 
 
+def marked_words(text: str) -> list[str]:
+    """The words of a text, each with the blanks before it; no piece reaches across such a boundary."""
+    return MARKED_WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+
+
 class Pieces:
     """Pieces by their text, each with its id and score; unknown characters become their bytes."""
 
@@ -32,6 +36,8 @@ class Pieces:
         self.ids = {model.id_to_piece(i): i for i in plain}
         self.scores = {p: round(given[i] * 1024) / 1024 for p, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
+        #: All texts that a piece ends with; those that aren't pieces can't be chosen.
+        self.endings = dict.fromkeys((p[i:] for p in self.ids for i in range(len(p))), -math.inf) | self.scores
         self.unknown = min(self.scores.values()) - UNKNOWN
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if crossing := [p for p in self.ids if SPACE in p.lstrip(SPACE)]:
@@ -40,10 +46,10 @@ class Pieces:
     def best_last(self, text: str, end: int, scores: list[float]) -> tuple[float, int]:
         """The best score of ``text[:end]``, given those of shorter prefixes, and where its last piece starts."""
         best, start = -math.inf, end - 1
-        for at in range(max(0, end - self.longest), end):
-            score = self.scores.get(text[at:end])
-            if score is not None and scores[at] + score > best:
+        for at in range(end - 1, -1, -1):
+            score = self.endings.get(text[at:end])
+            if score is None:
+                break
+            if scores[at] + score >= best:
                 best, start = scores[at] + score, at
-        if text[end - 1] not in self.scores and scores[end - 1] + self.unknown > best:
-            best, start = scores[end - 1] + self.unknown, end - 1
-        return best, start
+        return (best, start) if best > -math.inf else (scores[end - 1] + self.unknown, end - 1)

@@ -5,7 +5,7 @@ best score of any segmentation of it and that segmentation's number of tokens, w
 once from the nodes above it, however many words share the prefix.  A word's count is read
 off its last node, and a document's count is the sum over its words.
 
-Nothing is shuffled.  The trie is emptied when it reaches ``MAX_NODES``, and words of over
+Nothing is shuffled.  A full trie makes way for a new one, and words of over
 ``LONG_WORD`` characters are scored outside it, so memory stays bounded.
 
 Null and empty texts have no tokens.  A character without a piece counts as its bytes.
@@ -15,14 +15,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from piste.llm.pieces import MARKED_WORD, SPACE, Pieces
+from piste.llm.pieces import Pieces, marked_words
 from piste.llm.text import documents, text_slices
 
-MAX_NODES = 400_000
+MAX_NODES = 500_000
+MAX_WORDS = 800_000
 LONG_WORD = 200
 
 
@@ -32,30 +34,32 @@ class CountTrie(dict):
     def __init__(self, pieces: Pieces):
         super().__init__()
         self.pieces = pieces
-        self.empty()
-
-    def empty(self) -> None:
-        """Forget all words."""
-        self.clear()
-        self.children: dict[tuple[int, str], int] = {}
+        self.children: dict[int, int] = {}
         self.scores, self.counts = [0.0], [0]
 
-    def __missing__(self, marked: str) -> int:
-        word = marked.replace(" ", SPACE)
+    def trim(self) -> None:
+        """Start a new trie when it is full; words keep their counts until they are too many themselves."""
+        if len(self.scores) > MAX_NODES:
+            self.children, self.scores, self.counts = {}, [0.0], [0]
+        if len(self) > MAX_WORDS:
+            self.clear()
+
+    def __missing__(self, word: str) -> int:
         if len(word) > LONG_WORD:
             return self.count_long(word)
         node, scores, counts = 0, [0.0], [0]
         for end in range(1, len(word) + 1):
-            child = self.children.get((node, word[end - 1]))
+            edge = node << 21 | ord(word[end - 1])
+            child = self.children.get(edge)
             if child is None:
-                child = self.children[node, word[end - 1]] = len(self.scores)
+                child = self.children[edge] = len(self.scores)
                 score, start = self.pieces.best_last(word, end, scores)
                 self.scores.append(score)
                 self.counts.append(counts[start] + self.tokens(word[start:end]))
             node = child
             scores.append(self.scores[node])
             counts.append(self.counts[node])
-        self[marked] = counts[-1]
+        self[word] = counts[-1]
         return counts[-1]
 
     def tokens(self, piece: str) -> int:
@@ -75,18 +79,23 @@ class CountTrie(dict):
         return counts[-1]
 
 
+@cache
+def count_trie(model: str) -> CountTrie:
+    """The words known so far to this Python worker, which runs many tasks."""
+    return CountTrie(Pieces(model))
+
+
 def count_tokens(docs: DataFrame, model: str) -> DataFrame:
     """``doc_id, n_tokens, n_words`` of each document; ``model`` is a SentencePiece file."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = CountTrie(Pieces(model))
+        trie = count_trie(model)
         for part, texts in text_slices(batches):
-            words = [MARKED_WORD.findall(" " + t.decode()) if t else [] for t in texts]
+            words = [marked_words(t.decode()) for t in texts]
             yield pa.record_batch({"doc_id": part.column("doc_id"),
                                    "n_tokens": pa.array([sum(map(trie.__getitem__, w)) for w in words], pa.int64()),
                                    "n_words": pa.array([len(w) for w in words], pa.int64())})
-            if len(trie.scores) > MAX_NODES:
-                trie.empty()
+            trie.trim()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {kind}, n_tokens long, n_words long")
