@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from piste.llm.text import documents, text_slices
+from piste.llm.text import LOWER, documents, text_slices
 from piste.session import ensure_checkpoint_dir
 
 GROUP_PIECES = 400_000
@@ -47,7 +47,8 @@ class WordIds(dict):
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if len(self) > CACHED_WORDS:
             self.clear()
-        split = [t.split() for t in texts]
+        # The tokenizer ignores case, but not in the names of its special tokens.
+        split = [(t if b"<|" in t else t.translate(LOWER)).split() for t in texts]
         new = list(set(chain.from_iterable(split)).difference(self))
         found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
         self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
