@@ -20,8 +20,8 @@ def calendar_date(col: Column) -> Column:
 
 def display_date(col: Column) -> Column:
     """A display date written ``dd/MM/yyyy`` or ``d MMM yyyy``; else null."""
-    slashed = F.when(col.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
-                     F.try_to_date(col, "d/M/yyyy"))
+    slashed = F.when(col.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
+                     F.try_to_date(col, "dd/MM/yyyy"))
     spelled = F.when(col.rlike(r"^[0-9]{1,2} [A-Za-z]{3} [0-9]{4}$"),
                      F.try_to_date(col, "d MMM yyyy"))
     return F.coalesce(slashed, spelled)

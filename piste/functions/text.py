@@ -64,6 +64,17 @@ SEP = "\u0002"
 _REJECTED_TOKENS = ("NaN", "Infinity", "'", '"')
 
 
+def is_json(text: Column, options: dict | None = None) -> Column:
+    """Whether text is exactly one JSON value, with nothing after it; keys may repeat.
+
+    The text is read as a member of an object that goes on after it, so
+    anything that ends the value early or follows it spoils the whole.
+    """
+    whole = F.concat(F.lit('{"value":'), text, F.lit(',"end":7}'))
+    read = F.from_json(whole, "end int", options or {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce(read.getField("end") == 7, F.lit(False))
+
+
 def _finish_relaxed(marked: Column, text: Column) -> Column:
     """Relaxed JSON from text whose tokens are wrapped in :data:`SEP`."""
     out = marked
@@ -72,6 +83,10 @@ def _finish_relaxed(marked: Column, text: Column) -> Column:
     out = F.replace(out, F.lit(SEP), F.lit(""))
     out = F.when(F.instr(out, "\\") > 0, F.regexp_replace(
         out, _EVEN_BACKSLASHES + r"\\x([0-9A-Fa-f]{2})", r"$1\\u00$2")).otherwise(out)
+    # \\U escapes lie beyond what JSON can write as one escape, so the character itself goes in.
+    codes = F.array_distinct(F.regexp_extract_all(out, F.lit(_EVEN_BACKSLASHES + r"\\U([0-9A-Fa-f]{8})"), F.lit(2)))
+    out = F.when(F.instr(out, "\\U") > 0, F.aggregate(codes, out, lambda done, code: F.replace(
+        done, F.concat(F.lit("\\U"), code), F.decode(F.unhex(code), "UTF-32")))).otherwise(out)
 
     def any_token(words):
         found = F.lit(False)
@@ -111,7 +126,7 @@ _MAYBE_PYTHON = r"True|False|None|\\[^\"\\\\/bfnrtu]"
 
 
 def with_relaxed_json(df: DataFrame, source: str, target: str) -> DataFrame:
-    """Add ``target``: text of column ``source`` that a relaxed JSON reader takes.
+    """Add ``target``: text of column ``source`` that a relaxed JSON reader takes, or null.
 
     Text holding no Python constants or Python-only escapes, and ending
     where an object ends, is kept as it is (JSON readers stop after the
@@ -129,8 +144,9 @@ def with_relaxed_json(df: DataFrame, source: str, target: str) -> DataFrame:
     return (
         df.withColumn("_plain", F.coalesce(plain, F.lit(False)))
         .withColumn("_marked", F.when(~F.col("_plain"), _mark_tokens(src)))
-        .withColumn(target, F.when(F.col("_plain"), src).otherwise(_finish_relaxed(F.col("_marked"), src)))
-        .drop("_plain", "_marked")
+        .withColumn("_relaxed", F.when(F.col("_plain"), src).otherwise(_finish_relaxed(F.col("_marked"), src)))
+        .withColumn(target, F.when(is_json(F.col("_relaxed"), RELAXED_JSON_OPTIONS), F.col("_relaxed")))
+        .drop("_plain", "_marked", "_relaxed")
     )
 
 

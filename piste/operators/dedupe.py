@@ -1,14 +1,14 @@
 """Keep one row per key.
 
-Both helpers use ``row_number() == 1`` over a window.  Catalyst plans that
-as a ``WindowGroupLimit`` before the shuffle, so each map task forwards at
-most one row per key: a competition landed hundreds of times (a live event
-polled all day) costs one shuffled row per task, not hundreds.
+``row_number() == 1`` over a window does it.  Catalyst plans that as a
+``WindowGroupLimit`` before the shuffle, so each map task forwards at most
+one row per key: a competition landed hundreds of times (a live event polled
+all day) costs one shuffled row per task, not hundreds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,22 +17,3 @@ def first_per_key(df: DataFrame, keys, order_by) -> DataFrame:
     keys = [F.col(k) if isinstance(k, str) else k for k in keys]
     window = Window.partitionBy(*keys).orderBy(*order_by)
     return df.withColumn("_rn", F.row_number().over(window)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def dedupe_by_expr(df: DataFrame, expr: Column, order_by) -> DataFrame:
-    """One row per value of a computed key."""
-    return first_per_key(df.withColumn("_dedupe_key", expr), ["_dedupe_key"], order_by).drop("_dedupe_key")
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all task slots when the input has fewer partitions.
-
-    Parsing documents costs far more CPU per byte than scanning them, but a
-    small Parquet file yields only as many splits as it has row groups.  On
-    large inputs the scan already has more partitions than slots and this is
-    a no-op; on small ones one round-robin shuffle puts every core to work.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)

@@ -85,20 +85,20 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             cached.pop(0).unpersist()
         ranks, dangling = new, stats["dangling"]
         if stats["delta"] < tol:
-            break
-    return ranks.select("node", "score")
+            return ranks.select("node", "score")
+    raise RuntimeError(f"scores still change by {stats['delta']} after {max_iter} steps")
 
 
-def rank_desc(df: DataFrame, col: str, digits: int = 15) -> DataFrame:
+def rank_desc(df: DataFrame, col: str, digits: int = 12) -> DataFrame:
     """Add ``rank``: 1 for the highest ``col``, ties sharing the smaller rank.
 
-    Values are compared after rounding to ``digits`` decimals, so scores
-    equal up to floating-point noise tie.  The sort is range-partitioned
+    Values are compared by their first ``digits`` significant digits, so
+    scores equal up to floating-point noise tie, however small they are.  The sort is range-partitioned
     and positions come from ``zipWithIndex`` (per-partition counts only
     reach the driver), so no single task holds the whole table.
     """
     spark = df.sparkSession
-    keyed = df.withColumn("_key", F.round(F.col(col), digits))
+    keyed = df.withColumn("_key", F.format_string(f"%.{digits - 1}e", F.col(col)).cast("double"))
     ordered = keyed.select("_key").orderBy(F.desc("_key"))
     indexed = ordered.rdd.zipWithIndex().map(lambda r: (r[0][0], r[1])).toDF("_key double, _pos long")
     first = indexed.groupBy("_key").agg((F.min("_pos") + 1).cast("int").alias("rank"))

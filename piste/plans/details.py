@@ -71,7 +71,7 @@ def _victory(cell: Column) -> Column:
 
 
 def _touches(cell: Column) -> Column:
-    return int_text(F.substring(cell, 2, 1 << 20))
+    return int_text(F.substring(cell, F.lit(2), F.length(cell)))
 
 
 def _bout_cells(results: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 The log (``api_responses``) is what the fetcher writes: id, run, attempt
 number, status, body, error and timings.  Rows may be logged twice; such
 copies are equal in every column, so every job first keeps one row per
-``(run_id, req_id, attempt)``.
+``(run_id, req_id, attempt)``.  Rows are labelled before that, so response
+bodies stay where they were read and never enter a shuffle.
 
 Labels of one attempt:
 
@@ -20,6 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from piste.functions.text import is_json
+from piste.session import work_dir
+from piste.sources import landing
 from piste.sources.tables import read_table
 
 # HTTP statuses the fetcher retries, like a network error.
@@ -37,7 +41,7 @@ def distinct_attempts(log: DataFrame) -> DataFrame:
 
 def body_is_object(body: Column) -> Column:
     """The body parses as JSON and is an object."""
-    return F.coalesce(body.rlike(r"^\s*\{") & F.try_parse_json(body).isNotNull(), F.lit(False))
+    return F.coalesce(body.rlike(r"^\s*\{"), F.lit(False)) & is_json(body)
 
 
 def attempt_label(status: Column, body: Column) -> Column:
@@ -50,17 +54,17 @@ def attempt_label(status: Column, body: Column) -> Column:
 
 def classify_responses(log: DataFrame) -> DataFrame:
     """Label every distinct attempt; ``json_ok`` says the body is any JSON value."""
-    return distinct_attempts(log).select(
+    return distinct_attempts(log.select(
         "run_id", "req_id", "attempt", "status",
         attempt_label(F.col("status"), F.col("body")).alias("label"),
-        F.coalesce(F.try_parse_json("body").isNotNull(), F.lit(False)).alias("json_ok"),
-    )
+        is_json(F.col("body")).alias("json_ok"),
+    ))
 
 
 def _labelled(log: DataFrame) -> DataFrame:
-    return distinct_attempts(log).select(
+    return distinct_attempts(log.select(
         "run_id", "req_id", "attempt", "status", "fetched_at", "elapsed_ms",
-        attempt_label(F.col("status"), F.col("body")).alias("label"))
+        attempt_label(F.col("status"), F.col("body")).alias("label")))
 
 
 def outcome_of(label: Column, attempt: Column) -> Column:
@@ -135,7 +139,7 @@ def fetch_daily_stats(log: DataFrame) -> DataFrame:
 
 def late_log_rows(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Attempts logged over an hour late, or fetched before their run started."""
-    rows = distinct_attempts(log).select("run_id", "req_id", "attempt", "fetched_at", "logged_at")
+    rows = distinct_attempts(log.select("run_id", "req_id", "attempt", "fetched_at", "logged_at"))
     rows = rows.join(runs.select("run_id", "started_at"), "run_id", "left")
     delay_us = F.unix_micros("logged_at") - F.unix_micros("fetched_at")
     early = F.coalesce(F.col("fetched_at") < F.col("started_at"), F.lit(False))
@@ -309,8 +313,13 @@ def failure_history_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def skip_list_update_at(spark: SparkSession, root: str) -> DataFrame:
+    """Append new failures to a copy of the skip-list file; the result is read back from it."""
+    path = work_dir(spark, "skip-list")
+    read_table(spark, root, "skip_lines").select("line").write.text(path)
     skip = _skip(spark, root)
-    return skip_list_update(skip, new_failures(_log(spark, root), skip))
+    landing.append_skip_ids(skip_list_update(skip, new_failures(_log(spark, root), skip)).where("added"), path)
+    return skip_ids(landing.read_skip_file(spark, path)).join(
+        skip.select("id", F.lit(False).alias("added")), "id", "left").select("id", F.coalesce("added", F.lit(True)).alias("added"))
 
 
 def load_summary_report_at(spark: SparkSession, root: str) -> DataFrame:

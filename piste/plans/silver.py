@@ -24,6 +24,7 @@ from piste import schemas
 from piste.functions.dates import calendar_date
 from piste.functions.text import composite_key, int_text, with_parsed_events
 from piste.operators.dedupe import first_per_key
+from piste.session import work_dir
 from piste.sources.tables import comp_docs
 
 def _latest_landing():
@@ -57,12 +58,16 @@ def competition_columns() -> dict:
     }
 
 
-def build_competitions(bronze: DataFrame) -> DataFrame:
-    """One typed row per competition, from its latest landing."""
+def build_competitions(bronze: DataFrame, lineage: bool = False) -> DataFrame:
+    """One typed row per competition, from its latest landing.
+
+    ``lineage`` adds that landing's ``batch_seq`` and ``batch_file``.
+    """
     slim = bronze.select("batch_file", "batch_seq", "cmp", "firstevent")
     cols = competition_columns()
     return latest_landings(slim).select(
-        F.col("comp_id"), *[cols[f.name].alias(f.name) for f in schemas.COMPETITIONS.fields[1:]])
+        F.col("comp_id"), *[cols[f.name].alias(f.name) for f in schemas.COMPETITIONS.fields[1:]],
+        *(["batch_seq", "batch_file"] if lineage else []))
 
 
 def event_candidates(bronze: DataFrame) -> DataFrame:
@@ -230,7 +235,10 @@ def results_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_at(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine_bad_rows(comp_docs(spark, root))
+    """Write the rows that cannot be keyed to a quarantine table of their own, and read it."""
+    path = work_dir(spark, "quarantine")
+    quarantine_bad_rows(comp_docs(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # Reference SQL (DuckDB) over the raw ``comp_docs`` table, used to test the

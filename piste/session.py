@@ -8,30 +8,28 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "piste", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app: str = "piste", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
     """Return a session configured the way the jobs expect.
 
     Adaptive execution stays on so that joins are re-planned from runtime
     sizes (a side is broadcast only when its measured size is below
     ``spark.sql.autoBroadcastJoinThreshold``) and skewed partitions are split.
+    The number of shuffle partitions is the cluster's unless given, as tests do.
     """
     builder = (
         SparkSession.builder.master(master).appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        # Documents cost far more CPU per byte than typical rows, so aim for
-        # small post-shuffle partitions rather than the 64 MB default.
-        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4m")
-        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.speculation", "false")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from piste import schemas
 
@@ -75,9 +74,9 @@ def read_bronze(spark: SparkSession, *paths: str) -> DataFrame:
     """Every landed batch as one bronze DataFrame under the declared schema.
 
     Batches are read together with ``mergeSchema`` when their types agree.
-    When they conflict (say, ``cmp_id`` stored as a number in one batch and
-    as text in another) each path is conformed on its own and the results
-    are unioned by name.  Extra fields are dropped and rows are never
+    When they conflict (say, ``cmp_id`` stored as a number in one file and
+    as text in another) files are grouped by the schema in their footers,
+    each group is conformed on its own and the results are unioned by name.  Extra fields are dropped and rows are never
     deduplicated here.
     """
     if not paths:
@@ -85,12 +84,13 @@ def read_bronze(spark: SparkSession, *paths: str) -> DataFrame:
     try:
         merged = spark.read.option("mergeSchema", "true").parquet(*paths)
         return conform_frame(merged, schemas.BRONZE)
-    except AnalysisException:
-        pass
-    except Exception as exc:  # a schema conflict surfaces as a Spark error
-        if "merge" not in str(exc).lower() and "incompatible" not in str(exc).lower():
+    except Exception as exc:
+        if "CANNOT_MERGE" not in str(exc):
             raise
-    return union_batches([spark.read.parquet(p) for p in paths], schemas.BRONZE)
+    alike: dict[str, list[str]] = {}
+    for file in spark.read.parquet(*paths).inputFiles():
+        alike.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
+    return union_batches([spark.read.parquet(*files) for files in alike.values()], schemas.BRONZE)
 
 
 def union_batches(frames, schema: T.StructType = schemas.BRONZE) -> DataFrame:

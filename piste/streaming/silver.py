@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from piste import schemas
-from piste.plans.lake import store_competitions, upsert_competitions
+from piste.plans.lake import append_competitions
 
 
 def read_bronze_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -14,29 +14,15 @@ def read_bronze_stream(spark: SparkSession, folder: str, files_per_batch: int =
 
 
 def refresh_competitions(bronze: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Upsert each micro-batch of bronze rows into the competitions table.
+    """Add each micro-batch of bronze rows to the competitions table.
 
-    A landing replaces a stored competition only when it is later (higher
+    A landing replaces an earlier one only when it is later (higher
     ``batch_seq``, then greater ``batch_file``), so an older landing that
-    arrives late never wins.  Upserts are idempotent, so a replayed batch
-    changes nothing.
+    arrives late never wins, and a replayed micro-batch changes nothing.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        try:
-            spark.read.parquet(table)
-            exists = True
-        except Exception:
-            exists = False
-        if exists:
-            upsert_competitions(spark, table, batch)
-        else:
-            store_competitions(batch, table)
+        append_competitions(batch, table)
 
     writer = bronze.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def competitions_result(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*schemas.COMPETITIONS.fieldNames())
