@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "piste", shuffle_partitions: int | None = None,
@@ -54,6 +54,13 @@ def work_dir(spark: SparkSession, name: str | None = None) -> str:
     return f"{root}/{name or 'work'}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written once as Parquet below the shared folder and read back."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``checkpoint()`` has a directory; returns it."""
     current = spark.sparkContext.getCheckpointDir()
