@@ -97,13 +97,14 @@ def repeated_keys(rows: DataFrame, keys_of: Callable[[Iterable[pa.RecordBatch]],
         return pa.record_batch({"block": found, "keys": [x.tobytes() for x in np.split(low[order], starts[1:])]})
 
     def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buffer: list[np.ndarray] = []
+        buffer, size = [], 0
         for keys in keys_of(batches):
             buffer.append(keys)
-            if sum(map(len, buffer)) > BUFFERED_KEYS:
+            size += len(keys)
+            if size > BUFFERED_KEYS:
                 yield deal(buffer)
-                buffer = []
-        if sum(map(len, buffer)):
+                buffer, size = [], 0
+        if size:
             yield deal(buffer)
 
     def build(block: pa.Table) -> pa.Table:

@@ -9,11 +9,11 @@ last, which keeps texts that only have a popular passage in common apart.
 Documents with the same shingles form a class, and only classes are compared.  No group of
 them is paired out in full:
 
-1. in each group with a prefix shingle in common, every class is paired with the smallest;
+1. in each group that shares one of the first ``FIRST_SHINGLES``, every class is paired with the least;
 2. candidates under both orders are verified against the whole shingle sets, and links
    are followed into components;
-3. groups that still span several components are paired across these, under both orders
-   again, so that no link is missed.
+3. groups that share any prefix shingle and still span several components are paired across
+   these, under both orders again, so that no link is missed.
 
 Prefix shingles that occur once are kept out of the shuffle by a Bloom filter.
 
@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from piste.llm.bloom import among, common_keys, repeated_keys
 from piste.llm.text import LOWER, WordCodes, documents, mix, text_slices, window_hashes
 from piste.operators.graph import connected_components
-from piste.session import ensure_checkpoint_dir
+from piste.session import ensure_checkpoint_dir, stored
 
 WORDS = 5
 SIMILARITY = 80
@@ -44,6 +44,7 @@ ORDERS = (np.uint64(0), np.uint64(0x5851F42D4C957F2D))
 #: A shingle is common when it makes up one in so many; there can't be more of them than that.  Any
 #: choice of common shingles gives the same links, a good one with fewer comparisons.
 COMMON_SHARE = 1 << 20
+FIRST_SHINGLES = 4
 
 
 def shingle_sets(table: WordCodes, texts: list[bytes]) -> list[np.ndarray]:
@@ -70,66 +71,92 @@ def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, li
 
 def prefix(shingles: np.ndarray, common: np.ndarray, order: np.uint64) -> np.ndarray:
     """The shingles of a set of which a similar set must have one, rare ones first."""
-    size = len(shingles) - -(-SIMILARITY * len(shingles) // 100) + 1
-    rank = mix(shingles ^ order)
-    rank = rank >> np.uint64(1) | among(shingles, common).astype(np.uint64) << np.uint64(63)
-    return shingles[np.argpartition(rank, size - 1)[:size]] if len(shingles) else shingles
+    size = len(shingles) - -(-SIMILARITY * len(shingles) // 100) + 1 if len(shingles) else 0
+    rank = mix(shingles ^ order) >> np.uint64(1) | among(shingles, common).astype(np.uint64) << np.uint64(63)
+    return shingles[np.argsort(rank)[:size]]
 
 
-def prefix_rows(docs: DataFrame, common: Broadcast, expected: int) -> DataFrame:
-    """``order, shingle, class, n`` for the prefix shingles that several documents may share."""
+def prefixes(docs: DataFrame, common: Broadcast, expected: int) -> DataFrame:
+    """``class, n, order, shingles``: the prefixes of each class, less what no other document has."""
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for _, found in sets(batches):
-            yield from (mix(prefix(s, common.value, o) ^ o) for s in found if len(s) for o in ORDERS)
+            for order in ORDERS:
+                parts = [prefix(s, common.value, order) for s in found]
+                if parts:
+                    yield mix(np.concatenate(parts) ^ order)
 
     shared = docs.sparkSession.sparkContext.broadcast(repeated_keys(docs, keys, expected))
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, found in sets(batches):
             found = {class_of(s): s for s in found if len(s)}
+            if not found:
+                continue
             for i, order in enumerate(ORDERS):
                 parts = [prefix(s, common.value, order) for s in found.values()]
-                size = [len(p) for p in parts]
-                if not size:
-                    continue
                 flat = np.concatenate(parts)
                 keep = shared.value(mix(flat ^ order))
+                ends = np.cumsum([0, *map(len, parts)])
+                ends = np.concatenate([[0], np.cumsum(keep)])[ends].astype(np.int32)
                 yield pa.record_batch({
-                    "order": np.full(keep.sum(), i, np.int32), "shingle": flat[keep].view(np.int64),
-                    "class": np.repeat(np.array(list(found), np.int64), size)[keep],
-                    "n": np.repeat(np.array([len(s) for s in found.values()], np.int64), size)[keep]})
+                    "class": np.array(list(found), np.int64), "n": np.array([len(s) for s in found.values()]),
+                    "order": np.full(len(found), i, np.int32),
+                    "shingles": pa.ListArray.from_arrays(ends, flat[keep].view(np.int64))}).filter(pa.array(np.diff(ends) > 0))
 
-    return docs.mapInArrow(rows, "order int, shingle long, class long, n long").distinct()
+    found = docs.mapInArrow(rows, "class long, n long, order int, shingles array<long>")
+    return found.groupBy("class", "order").agg(F.any_value("n").alias("n"), F.any_value("shingles").alias("shingles"))
 
 
-def sets_of(docs: DataFrame, classes: DataFrame, expected: int) -> DataFrame:
-    """``class, shingles`` for (at least) the given classes."""
+def filter_of(classes: DataFrame) -> Broadcast:
+    """A broadcast filter that lets the rows of a ``class`` column pass."""
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         return (b.column("class").to_numpy().view(np.uint64) for b in batches)
 
-    wanted = docs.sparkSession.sparkContext.broadcast(repeated_keys(classes, keys, expected, times=1))
+    return classes.sparkSession.sparkContext.broadcast(repeated_keys(classes.select("class"), keys, classes.count(), times=1))
+
+
+def packed(shingles: np.ndarray) -> bytes:
+    """The upper 40 bits of each hash, enough to tell the shingles of two texts apart."""
+    return shingles.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def unpacked(data: pa.Scalar) -> np.ndarray:
+    out = np.zeros((len(data.as_buffer()) // 5, 8), np.uint8)
+    out[:, 3:] = np.frombuffer(data.as_buffer(), np.uint8).reshape(-1, 5)
+    return out.view(">u8").ravel().astype(np.int64)
+
+
+def sets_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """``class, shingles`` for (at least) the given classes."""
+    wanted = filter_of(classes)
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, found in sets(batches):
             found = {class_of(s): s for s in found if len(s)}
             names = np.array(list(found), np.int64)
             keep = names[wanted.value(names.view(np.uint64))] if len(names) else names
-            yield pa.record_batch({"class": keep, "shingles": pa.array([found[c].tobytes() for c in keep.tolist()], pa.binary())})
+            yield pa.record_batch({"class": keep, "shingles": pa.array([packed(found[c]) for c in keep.tolist()], pa.binary())})
 
     return docs.mapInArrow(rows, "class long, shingles binary").groupBy("class").agg(F.any_value("shingles").alias("shingles"))
 
 
 def verified(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The ``a, b`` pairs that are similar enough."""
+    """The ``a, b`` pairs that are similar enough; only the sets they need are shuffled."""
+    wanted = filter_of(pairs.select(F.explode(F.array("a", "b")).alias("class")))
+
+    def needed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (b.filter(pa.array(wanted.value(b.column("class").to_numpy().view(np.uint64)))) for b in batches)
+
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("left_set"), batch.column("right_set")):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
+                x, y = unpacked(x), unpacked(y)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= SIMILARITY * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    shingles = shingles.mapInArrow(needed, "class long, shingles binary")
     left = shingles.select(F.col("class").alias("a"), F.col("shingles").alias("left_set"))
     right = shingles.select(F.col("class").alias("b"), F.col("shingles").alias("right_set"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left_set", "right_set").mapInArrow(check, "a long, b long")
@@ -159,32 +186,30 @@ def near_copies(docs: DataFrame) -> DataFrame:
         return (s for _, found in sets(batches) for s in found)
 
     common = spark.sparkContext.broadcast(common_keys(docs, drawn, total / COMMON_SHARE))
-    rows = prefix_rows(docs, common, len(ORDERS) * total // 5).checkpoint()
-
+    heads = stored(prefixes(docs, common, len(ORDERS) * total // 5), "prefixes")
+    shingles = stored(sets_of(docs, heads), "shingle-sets")
     alike = 100 * F.least("n", "other_n") >= SIMILARITY * F.greatest("n", "other_n")
-    groups = rows.groupBy("order", "shingle").agg(F.min("class").alias("other"), F.max("class").alias("last")).where("other < last")
-    sizes = rows.select(F.col("class").alias("other"), F.col("n").alias("other_n")).distinct()
-    rows = rows.join(groups.select("order", "shingle", "other"), ["order", "shingle"]).checkpoint()
-    first = (rows.where("other < class").select("order", "class", "n", "other").distinct().join(sizes, "other").where(alike)
-             .select(F.col("other").alias("a"), F.col("class").alias("b"), "order"))
-    first = under_both_orders(first).checkpoint()
-    compared = rows.select("class").distinct()
-    shingles = sets_of(docs, compared, compared.count()).checkpoint()
+
+    rows = heads.select("class", "n", "order", F.explode(F.slice("shingles", 1, FIRST_SHINGLES)).alias("shingle"))
+    least = rows.groupBy("order", "shingle").agg(F.min(F.struct(F.col("class").alias("other"), F.col("n").alias("other_n"))).alias("least"))
+    first = rows.join(least.select("order", "shingle", "least.*"), ["order", "shingle"]).where("other < class").where(alike)
+    first = under_both_orders(first.select(F.col("other").alias("a"), F.col("class").alias("b"), "order")).checkpoint()
     links = verified(first, shingles).checkpoint()
 
-    parts = connected_components(compared.select(F.col("class").alias("node")),
-                                 links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    placed = rows.join(parts.withColumnRenamed("node", "class"), "class").select("order", "shingle", "class", "n", "label")
+    compared = heads.select(F.col("class").alias("node")).distinct()
+    parts = connected_components(compared, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    placed = heads.join(parts.withColumnRenamed("node", "class"), "class").select(
+        "class", "n", "label", "order", F.explode("shingles").alias("shingle"))
     split = placed.groupBy("order", "shingle").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
-    placed = placed.join(split.select("order", "shingle"), ["order", "shingle"], "left_semi")
+    placed = stored(placed.join(split.select("order", "shingle"), ["order", "shingle"], "left_semi"), "split-groups")
     others = placed.select("order", "shingle", F.col("class").alias("b"), F.col("n").alias("other_n"), F.col("label").alias("other_label"))
     across = (placed.withColumnRenamed("class", "a").join(others, ["order", "shingle"])
               .where(F.col("a") < F.col("b")).where(F.col("label") != F.col("other_label")).where(alike).select("a", "b", "order"))
-    links = links.unionByName(verified(under_both_orders(across).join(first, ["a", "b"], "left_anti"), shingles))
+    across = under_both_orders(across).join(first, ["a", "b"], "left_anti").checkpoint()
+    links = links.unionByName(verified(across, shingles))
+    parts = connected_components(compared, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
     # Equal texts meet in their class; the smallest document of each class and component names the group.
-    parts = connected_components(compared.select(F.col("class").alias("node")),
-                                 links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     smallest = members.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     grouped = smallest.join(parts.withColumnRenamed("node", "class"), "class", "left").withColumn("label", F.coalesce("label", "class"))
     named = grouped.groupBy("label").agg(F.min("doc_id").alias("component_id"))
