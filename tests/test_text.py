@@ -3,6 +3,7 @@ import json
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from piste import schemas
 from piste.functions.text import with_json_text, with_parsed_events
@@ -79,3 +80,15 @@ def test_python_repr_round_trips(spark, value):
     out = with_json_text(df, "events", "j").first()["j"]
     assert out is not None
     assert json.loads(out) == ast.literal_eval(repr(value))
+
+
+def test_text_after_a_value_repeated_keys_and_long_escapes(spark):
+    from piste.functions.text import is_json
+    bodies = {'{"a": 1} xyz': False, '{"a": 1, "a": 2}': True, '{"a": 1': False, "[1, 2] ": True, "{'a': 1}": False, "7": True,
+              "{} {}": False, "": False}
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert {r["body"]: r["ok"] for r in df.select("body", is_json(F.col("body")).alias("ok")).collect()} == bodies
+    texts = ["{'1': {'name': 'a\\U000e0001b'}}", '{"1": {}} oops}']
+    df = spark.createDataFrame([(t,) for t in texts], "events string")
+    got = {r["events"]: r["j"] for r in with_json_text(df, "events", "j").collect()}
+    assert json.loads(got[texts[0]]) == {"1": {"name": "a\U000e0001b"}} and got[texts[1]] is None
