@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from piste.llm.learning import calibration, climb, labelled_sample, sigmoid
-from piste.llm.text import WordCodes, documents, text_slices
+from piste.llm.text import documents, text_slices, word_hashes
 
 SAMPLE_ROWS = 3000
 GOOD_FROM = 0.3
@@ -43,7 +43,7 @@ def repeated_lines(texts: list[bytes]) -> np.ndarray:
     return np.array(out, np.float64)
 
 
-def line_measures(table: WordCodes, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def line_measures(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Measures of every line, its length in bytes, and where each text's lines start (and the last ends)."""
     lines = [x for t in texts for x in t.split(b"\n")]
     starts = np.concatenate([[0], np.cumsum([t.count(b"\n") + 1 for t in texts], dtype=np.int64)])
@@ -55,7 +55,7 @@ def line_measures(table: WordCodes, texts: list[bytes]) -> tuple[np.ndarray, np.
         member = np.zeros(256, np.int64)
         member[list(kind)] = 1
         out.append(np.add.reduceat(member[data], at) / (lengths + 1))
-    hashes, words = table.look_up(lines)
+    hashes, words = word_hashes(lines)
     n = np.diff(words)
     same = np.zeros(len(hashes) + 1, np.int64)
     same[1:-1] = hashes[1:] == hashes[:-1]
@@ -99,7 +99,7 @@ class LineField:
     """The trained random field and the calibration of documents."""
 
     def __init__(self, texts: list[bytes], good: np.ndarray):
-        measures, lengths, starts = line_measures(WordCodes(), texts)
+        measures, lengths, starts = line_measures(texts)
         fit = np.repeat(np.arange(len(texts)) % 4 != 3, np.diff(starts))
         self.mean = measures.mean(axis=0) if len(measures) else np.zeros(measures.shape[1])
         self.scale = measures.std(axis=0) + 1e-3 if len(measures) else np.ones(measures.shape[1])
@@ -142,9 +142,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, learn_from: Column | Non
     shared = docs.sparkSession.sparkContext.broadcast(LineField(*labelled_sample(docs, labels, sample_rows, learn_from)))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordCodes()
         for part, texts in text_slices(batches):
-            found = sigmoid(shared.value.log_odds(*line_measures(table, texts)))
+            found = sigmoid(shared.value.log_odds(*line_measures(texts)))
             yield pa.record_batch({"doc_id": part.column("doc_id"), "score": found,
                                    "predicted": (found >= good_from).astype(np.int32)})
 
@@ -158,9 +157,8 @@ def good_documents(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     shared = docs.sparkSession.sparkContext.broadcast(LineField(*labelled_sample(docs, labels, sample_rows, learn_from)))
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordCodes()
         for part, texts in text_slices(batches):
-            yield part.filter(pa.array(sigmoid(shared.value.log_odds(*line_measures(table, texts))) >= good_from))
+            yield part.filter(pa.array(sigmoid(shared.value.log_odds(*line_measures(texts))) >= good_from))
 
     return docs.mapInArrow(keep, docs.schema)
 

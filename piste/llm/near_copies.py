@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from piste.llm.bloom import among, common_keys, repeated_keys
-from piste.llm.text import LOWER, WordCodes, documents, mix, text_slices, window_hashes
+from piste.llm.text import LOWER, distinct, documents, mix, text_slices, window_hashes, word_hashes
 from piste.operators.graph import connected_components
 from piste.session import ensure_checkpoint_dir, stored
 
@@ -47,14 +47,14 @@ COMMON_SHARE = 1 << 20
 FIRST_SHINGLES = 4
 
 
-def shingle_sets(table: WordCodes, texts: list[bytes]) -> list[np.ndarray]:
+def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
-    hashes, starts = table.look_up([t.translate(LOWER) for t in texts])
+    hashes, starts = word_hashes([t.translate(LOWER) for t in texts])
     windows = window_hashes(hashes, WORDS)
     out = []
     for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
         whole = windows[a:b - WORDS + 1] if b - a >= WORDS else window_hashes(hashes[a:b], b - a) if b > a else hashes[:0]
-        out.append(np.unique(whole))
+        out.append(distinct(whole))
     return out
 
 
@@ -64,16 +64,20 @@ def class_of(shingles: np.ndarray) -> int:
 
 
 def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    table = WordCodes()
     for part, texts in text_slices(batches):
-        yield part, shingle_sets(table, texts)
+        yield part, shingle_sets(texts)
 
 
-def prefix(shingles: np.ndarray, common: np.ndarray, order: np.uint64) -> np.ndarray:
-    """The shingles of a set of which a similar set must have one, rare ones first."""
-    size = len(shingles) - -(-SIMILARITY * len(shingles) // 100) + 1 if len(shingles) else 0
+def prefix(found: list[np.ndarray], common: np.ndarray, order: np.uint64) -> list[np.ndarray]:
+    """The shingles of each set of which a similar set must have one, rare ones first."""
+    shingles = np.concatenate([np.zeros(0, np.uint64), *found])
     rank = mix(shingles ^ order) >> np.uint64(1) | among(shingles, common).astype(np.uint64) << np.uint64(63)
-    return shingles[np.argsort(rank)[:size]]
+    out, start = [], 0
+    for own in found:
+        size = len(own) + (SIMILARITY * -len(own) // 100) + 1 if len(own) else 0
+        out.append(own[rank[start:start + len(own)].argsort()[:size]])
+        start += len(own)
+    return out
 
 
 def prefixes(docs: DataFrame, common: Broadcast, expected: int) -> DataFrame:
@@ -81,9 +85,7 @@ def prefixes(docs: DataFrame, common: Broadcast, expected: int) -> DataFrame:
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for _, found in sets(batches):
             for order in ORDERS:
-                parts = [prefix(s, common.value, order) for s in found]
-                if parts:
-                    yield mix(np.concatenate(parts) ^ order)
+                yield mix(np.concatenate(prefix(found, common.value, order)) ^ order)
 
     shared = docs.sparkSession.sparkContext.broadcast(repeated_keys(docs, keys, expected))
 
@@ -93,7 +95,7 @@ def prefixes(docs: DataFrame, common: Broadcast, expected: int) -> DataFrame:
             if not found:
                 continue
             for i, order in enumerate(ORDERS):
-                parts = [prefix(s, common.value, order) for s in found.values()]
+                parts = prefix(list(found.values()), common.value, order)
                 flat = np.concatenate(parts)
                 keep = shared.value(mix(flat ^ order))
                 ends = np.cumsum([0, *map(len, parts)])

@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from piste.llm.bloom import among, common_keys, repeated_keys
-from piste.llm.text import WordCodes, covered, documents, inside, mix, text_slices, window_hashes
+from piste.llm.text import covered, distinct, documents, inside, mix, text_slices, window_hashes, word_hashes
 
 WINDOW = 35
 PREFIX = 8
@@ -61,10 +61,9 @@ def anchors(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def anchor_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """Prefix hashes of the anchors of each slice of texts."""
-    table = WordCodes()
     for _, texts in text_slices(batches):
-        _, at, prefixes = anchors(*table.look_up(texts))
-        yield prefixes[np.unique(at)]
+        _, at, prefixes = anchors(*word_hashes(texts))
+        yield prefixes[distinct(at)]
 
 
 def suffixes(docs: DataFrame, group_limit: int) -> DataFrame:
@@ -78,9 +77,8 @@ def suffixes(docs: DataFrame, group_limit: int) -> DataFrame:
     repeated = context.broadcast(repeated_keys(docs, anchor_keys, size // 60))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordCodes()
         for _, texts in text_slices(batches):
-            hashes, starts = table.look_up(texts)
+            hashes, starts = word_hashes(texts)
             windows, at, prefixes = anchors(hashes, starts)
             keep = repeated.value(prefixes[at])
             windows, at = windows[keep], at[keep]

@@ -36,6 +36,46 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Itera
             start = stop
 
 
+IS_SPACE = np.isin(np.arange(256), list(SPACES))
+POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def powers(n: int) -> list[np.ndarray]:
+    """At least ``n`` powers of ``STEP`` and of its inverse among 64-bit numbers."""
+    if len(POWERS[0]) < n:
+        for i, factor in enumerate((STEP, np.uint64(pow(int(STEP), -1, 1 << 64)))):
+            steps = np.full(2 * n, factor)
+            steps[0] = 1
+            POWERS[i] = np.cumprod(steps)
+    return POWERS
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of the texts, and where each text's words start (and the last ends).
+
+    A word's hash is a polynomial of its bytes, taken from running sums over many words at once.
+    """
+    data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
+    edges = np.flatnonzero(np.diff(IS_SPACE[data])) + 1
+    begins, ends = edges[::2], edges[1::2]
+    out = [np.zeros(0, np.uint64)]
+    for k in range(0, len(begins), 100_000):
+        first, last = begins[k:k + 100_000], ends[k:k + 100_000]
+        low = first[0]
+        forward, back = powers(last[-1] - low + 1)
+        terms = (data[low:last[-1]].astype(np.uint64) + np.uint64(1)) * forward[:last[-1] - low]
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
+        out.append(mix((total[last - low] - total[first - low]) * back[first - low]))
+    sizes = np.cumsum([1, *(len(t) + 1 for t in texts)])
+    return np.concatenate(out), np.searchsorted(begins, sizes).astype(np.int64)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
 def hash_words(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
