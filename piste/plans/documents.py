@@ -46,68 +46,31 @@ def reload_history(bronze: DataFrame) -> DataFrame:
         "comp_id", "landings", "batches", "versions", "latest_seq", "seq_ties")
 
 
-# Raw view of the five detail fields: present values come back as text.
-_RAW_ENTRY = T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType()))
-# The tableau with its integer leaves read as text, to see quoted numbers.
-_RAW_TABLEAUX = T.MapType(T.StringType(), T.StructType([
-    T.StructField("tableau_data", T.ArrayType(T.StructType([T.StructField("pos", T.StringType())]))),
-    T.StructField("tab_size", T.StringType()),
-]))
-
-
-def _tableau_ints(col, field: str):
-    """Non-null ``pos`` leaves and ``tab_size`` values of a tableau map."""
-    rounds = F.map_values(col)
-    pos = F.aggregate(
-        rounds, F.lit(0),
-        lambda acc, r: acc + F.coalesce(
-            F.size(F.filter(r.getField("tableau_data"), lambda s: s.getField(field).isNotNull())), F.lit(0)))
-    sizes = F.size(F.filter(rounds, lambda r: r.getField("tab_size").isNotNull()))
-    return pos, sizes
-
-
-def _wrong_shape_entries(entries: DataFrame) -> DataFrame:
-    """Flag entries with a detail field present in the text but not of its type.
-
-    ``entries`` holds one row per map entry with the typed entry ``d`` and
-    its raw view ``raw`` (field -> text).  A top-level field is wrong when
-    the text has a value but the typed field is null; the tableau is also
-    checked for integer leaves given as text (a quoted ``pos``).
-    """
-    top = F.lit(False)
-    for name in schemas.DETAIL_ORDER:
-        top = top | (F.col("raw").getItem(name).isNotNull() & F.col("d").getField(name).isNull())
-    with_tab = entries.withColumn("_top", top).withColumn(
-        "_raw_tab", F.from_json(F.col("raw").getItem("drawTableaux"), _RAW_TABLEAUX, RELAXED_JSON_OPTIONS))
-    raw_pos, raw_sizes = _tableau_ints(F.col("_raw_tab"), "pos")
-    got_pos, got_sizes = _tableau_ints(F.col("d.drawTableaux"), "pos")
-    deep = F.col("d.drawTableaux").isNotNull() & ((raw_pos != got_pos) | (raw_sizes != got_sizes))
-    return with_tab.withColumn("wrong", F.col("_top") | F.coalesce(deep, F.lit(False))).drop(
-        "_top", "_raw_tab", "raw", "d")
+# The declared details, and the text of an entry that doesn't fit them at some depth.
+_CHECKED_ENTRY = T.StructType([*schemas.event_details(schemas.DETAIL_ORDER).fields, T.StructField("_misfit", T.StringType())])
 
 
 def event_parse_failures(bronze: DataFrame) -> DataFrame:
     """Per landed batch: documents, missing texts, failed parses, map entries
-    and entries with a detail field of the wrong shape.
+    and entries with a value of the wrong shape at any depth.
 
     Every landing is parsed (not only the latest), since the question is
-    what each batch holds.  Entries are checked one row each, so the checks
-    are plain column expressions.
+    what each batch holds.  A document is first split into its entries, and
+    the JSON reader itself says which of them don't fit the declared types.
     """
     docs = with_relaxed_json(bronze.select("batch_file", "events"), "events", "_json")
-    typed = docs.withColumn("details", F.from_json("_json", schemas.events_map(), RELAXED_JSON_OPTIONS)).withColumn(
-        "raw", F.from_json("_json", _RAW_ENTRY, RELAXED_JSON_OPTIONS)).drop("_json")
-    parsed = F.col("details").isNotNull() & ~F.exists(F.map_values("details"), lambda v: v.isNull())
-    typed = typed.withColumn("parsed", F.coalesce(parsed, F.lit(False)))
+    typed = docs.withColumn("entries", F.from_json("_json", "map<string, string>", RELAXED_JSON_OPTIONS))
+    objects = F.forall(F.map_values("entries"), lambda text: F.coalesce(text.startswith("{"), F.lit(False)))
+    typed = typed.withColumn("parsed", F.coalesce(objects, F.lit(False)))
     # One pass: a row per entry, or one row for a document without entries;
     # a document's first row carries its own counts.
     rows = typed.select(
-        "batch_file", "raw",
+        "batch_file",
         F.col("events").isNull().alias("no_text"),
         (F.col("events").isNotNull() & ~F.col("parsed")).alias("failed"),
-        F.posexplode_outer(F.when(F.col("parsed"), F.col("details"))).alias("pos", "k", "d"),
-    ).select("batch_file", "no_text", "failed", "pos", "k", "d", F.col("raw").getItem(F.col("k")).alias("raw"))
-    flagged = _wrong_shape_entries(rows)
+        F.posexplode_outer(F.when(F.col("parsed"), F.col("entries"))).alias("pos", "k", "text"))
+    read = F.from_json("text", _CHECKED_ENTRY, {"columnNameOfCorruptRecord": "_misfit"})
+    flagged = rows.withColumn("wrong", read.getField("_misfit").isNotNull())
     first = F.coalesce(F.col("pos") == 0, F.lit(True))
     return flagged.groupBy("batch_file").agg(
         F.count_if(first).alias("docs"),

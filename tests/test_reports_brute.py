@@ -78,14 +78,15 @@ def test_event_parse_failures_counts(bronze, raw):
 
 
 def test_field_nulls_flag_wrong_shapes(spark):
-    # Made-up texts: a list where the standings map belongs, a quoted pos.
+    # Made-up texts: a list where the standings map belongs, a quoted pos, a list for a fencer's matches.
     texts = ["{'1': {'drawPouleResults': [], 'drawTournResults': []}}",
              "{'1': {'drawTableaux': {'T8': {'tableau_data': [{'name': 'A', 'pos': '3'}], 'tab_size': 8}}}}",
              "{'1': {'drawTableaux': {'T8': {'tableau_data': [{'name': 'A', 'pos': 3}], 'tab_size': 8}}}}",
-             "{'1': {'drawTournResults': None}}"]
+             "{'1': {'drawTournResults': None}}",
+             "{'1': {'drawPouleRound': {'poules': {'1': {'a': {'matches': [], 'name': 'A'}}}}}}"]
     bronze = spark.createDataFrame([("f", t) for t in texts], "batch_file string, events string")
     row = documents.event_parse_failures(bronze).first()
-    assert (row["docs"], row["failed"], row["entries"], row["field_nulls"]) == (4, 0, 4, 2)
+    assert (row["docs"], row["failed"], row["entries"], row["field_nulls"]) == (5, 0, 5, 3)
 
 
 def test_normalize_event_text_parses_flag(bronze, raw):
