@@ -27,7 +27,6 @@ any text to learn from, all bits are equally likely.
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -38,7 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from piste.llm.learning import sigmoid
-from piste.llm.text import LOWER, STEP, documents, mix, text_slices
+from piste.llm.text import LOWER, documents, mix, powers, text_slices
 from piste.session import ensure_checkpoint_dir
 
 #: Bytes of context of each predictor (0: the whole word so far) and the bits of its table.
@@ -51,8 +50,6 @@ FREQUENT_SHARE = 1 << 21
 BATCH_WORDS = 2_000
 BLOCK = 1 << 18
 WORDS_PER_TASK = 50_000
-#: Inverse of ``STEP`` among 64-bit numbers.
-STEP_BACK = np.uint64(pow(int(STEP), -1, 1 << 64))
 
 
 def bits_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,11 +57,8 @@ def bits_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data = np.frombuffer(b"".join(b"\x01" + w + b" " for w in words), np.uint8)
     lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
     begins = np.cumsum(lengths) - lengths
-    power = np.full(len(data) + 1, STEP, np.uint64)
-    back = np.full(len(data) + 1, STEP_BACK, np.uint64)
-    power[0] = back[0] = 1
-    power, back = np.cumprod(power), np.cumprod(back)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(7)) * power[:-1])])
+    power, back = powers(len(data) + 1)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(7)) * power[:len(data)])])
     of = np.repeat(np.arange(len(words)), lengths)
     at = np.flatnonzero(np.arange(len(data)) != begins[of])
     of, value = of[at], data[at].astype(np.int64)
