@@ -21,14 +21,13 @@ from piste.llm.text import mix
 BLOCK_BITS = 1 << 20
 KEYS_PER_BLOCK = BLOCK_BITS // 16
 MAX_BLOCKS = 1 << 10
-PROBES = 4
 BUFFERED_KEYS = 1 << 20
 
 
 def probes(keys: np.ndarray) -> np.ndarray:
     """The bits of each 32-bit key within its block, a row for each probe."""
-    return np.stack([mix(keys.astype(np.uint64) + np.uint64(i << 32)) % np.uint64(BLOCK_BITS)
-                     for i in range(PROBES)]).astype(np.int64)
+    spread = mix(keys.astype(np.uint64) + np.uint64(1))
+    return np.stack([spread >> np.uint64(20 * i) & np.uint64(BLOCK_BITS - 1) for i in range(3)]).astype(np.int64)
 
 
 class RepeatFilter:
@@ -108,9 +107,8 @@ def repeated_keys(rows: DataFrame, keys_of: Callable[[Iterable[pa.RecordBatch]],
             yield deal(buffer)
 
     def build(block: pa.Table) -> pa.Table:
-        seen = np.zeros(BLOCK_BITS, np.int64)
-        for keys in block.column("keys"):
-            seen += np.bincount(probes(np.frombuffer(keys.as_buffer(), np.uint32)).ravel(), minlength=BLOCK_BITS)
+        keys = np.frombuffer(b"".join(block.column("keys").to_pylist()), np.uint32)
+        seen = np.bincount(probes(keys).ravel(), minlength=BLOCK_BITS)
         return pa.table({"block": block.column("block")[:1], "bits": [np.packbits(seen >= times).tobytes()]})
 
     built = rows.mapInArrow(draw, "block long, keys binary").groupBy("block").applyInArrow(build, "block long, bits binary")

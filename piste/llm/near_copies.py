@@ -199,7 +199,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     links = verified(first, shingles).checkpoint()
 
     compared = heads.select(F.col("class").alias("node")).distinct()
-    parts = connected_components(compared, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    parts = connected_components(compared, links.select(F.col("a").alias("src"), F.col("b").alias("dst"))).checkpoint()
     placed = heads.join(parts.withColumnRenamed("node", "class"), "class").select(
         "class", "n", "label", "order", F.explode("shingles").alias("shingle"))
     split = placed.groupBy("order", "shingle").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
@@ -208,7 +208,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     across = (placed.withColumnRenamed("class", "a").join(others, ["order", "shingle"])
               .where(F.col("a") < F.col("b")).where(F.col("label") != F.col("other_label")).where(alike).select("a", "b", "order"))
     across = under_both_orders(across).join(first, ["a", "b"], "left_anti").checkpoint()
-    links = links.unionByName(verified(across, shingles))
+    # The components found so far are already stars, so only what links them takes more rounds.
+    links = parts.toDF("a", "b").unionByName(verified(across, shingles))
     parts = connected_components(compared, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
     # Equal texts meet in their class; the smallest document of each class and component names the group.
