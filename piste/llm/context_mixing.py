@@ -2,22 +2,22 @@
 
 A text is its words, letters A-Z in lower case, and one end token.  A word is spelled
 byte by byte and bit by bit, up to the blank that closes it; the end token is an empty
-word.  Predictors look at the last one, two, three and four bytes and at the whole word so
-far.  Each reads from a hashed table how many words went on with a zero or a one.  Their
-log-odds are added with weights chosen by how many words began alike, and the result is
+word.  Predictors look at the last one to four bytes, at the word so far, and at the word
+so far with the one or two words before it.  Only the start of the text bounds what they
+see.  Each reads from a hashed table how often a zero or a one followed.  Their log-odds
+are added with weights chosen by how often the word contexts were seen, and the result is
 refined by what such predictions were worth.
 
-A word seen in training has the probability of its count, less a discount.  What the
-discounts free is spread over all words as they are spelled, so new words are never
-impossible.  A word's probability does not depend on its neighbours.  The words of the
-corpus are therefore counted first, and the model runs over distinct words:
+The model runs over whole texts, three times:
 
-1. every task adds the bits of its words to tables, which are then summed;
-2. every task learns the weights and the refinement online, each word judged without
-   itself in the tables; the results are averaged;
-3. every distinct word gets its final score.
+1. every task counts what follows the contexts of its texts, and Spark sums the tables;
+2. every task learns the weights and the refinement online; the results are averaged;
+3. every document gets its score.
 
-Scores reach the documents in two ways.  Words with a share of at least one in
+Texts that the model learned from are judged with each bit's own occurrence left out of
+the tables, in the second step and in the third.
+
+The base is a model of single words.  Counts of words with a share of at least one in
 ``FREQUENT_SHARE`` tokens, which can't be more than that many, are broadcast.  The others
 are joined by word.
 
@@ -28,102 +28,135 @@ any text to learn from, all bits are equally likely.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import RDD, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from piste.llm.learning import sigmoid
-from piste.llm.text import LOWER, documents, mix, powers, text_slices
+from piste.llm.text import LOWER, STEP, documents, mix, powers, text_slices
 from piste.session import ensure_checkpoint_dir
 
-#: Bytes of context of each predictor (0: the whole word so far) and the bits of its table.
-ORDERS = {1: 16, 2: 18, 3: 20, 4: 20, 0: 21}
+#: Context of each predictor (bytes, or from 0 down the word so far with so many words before it) and the bits of its table.
+ORDERS = {1: 18, 2: 20, 3: 21, 4: 22, 0: 22, -1: 23, -2: 23}
 SIZES = [1 << bits for bits in ORDERS.values()]
 TABLE_STARTS = np.concatenate([[0], np.cumsum(SIZES)])
-GATES = 12
+SLOTS = int(TABLE_STARTS[-1])
+BLOCK = 1 << 18
+#: Half a byte is four bits, each with a node that stands for the bits before it.
+HALVES = np.arange(16)
+NODES = np.stack([(16 | HALVES) >> (4 - k) for k in range(4)], axis=1).astype(np.int32)
+BITS = np.stack([(HALVES >> (3 - k)) & 1 for k in range(4)], axis=1).astype(np.int32)
+#: Log-odds are kept in steps of an eighth.
+ODDS_STEP = np.float32(0.125)
+#: Never seen, seldom, at times, often.
+RARITY = np.digitize(np.arange(128), [1, 4, 32])
+GATES = 64
 LEVELS = 33
 FREQUENT_SHARE = 1 << 21
-BATCH_WORDS = 2_000
-BLOCK = 1 << 18
-WORDS_PER_TASK = 50_000
+SLICE_BYTES = 1 << 18
+CHUNK_BYTES = 1 << 13
+
 
+def spelled(texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The bytes to predict, some at a time: where each half's nodes start under each context, the halves, and the text's number.
 
-def bits_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte to predict: the table slots of its 8 bits under each context, the bits, and its word's number."""
-    data = np.frombuffer(b"".join(b"\x01" + w + b" " for w in words), np.uint8)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    ``texts`` are lists of words that end with the end token.
+    """
+    texts = [b"\x01" + b" ".join([*words, b""]) for words in texts]
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     begins = np.cumsum(lengths) - lengths
     power, back = powers(len(data) + 1)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(7)) * power[:len(data)])])
-    of = np.repeat(np.arange(len(words)), lengths)
-    at = np.flatnonzero(np.arange(len(data)) != begins[of])
-    of, value = of[at], data[at].astype(np.int64)
-    steps = np.arange(8)
-    nodes = (256 | value)[:, None] >> (8 - steps)
-    slots = np.empty((len(at), 8, len(ORDERS)), np.int32)
-    for k, (order, size) in enumerate(zip(ORDERS, SIZES)):
-        start = np.maximum(begins[of], at - order) if order else begins[of]
-        context = mix((total[at] - total[start]) * back[start] + np.uint64(k))
-        slots[:, :, k] = TABLE_STARTS[k] + ((context.astype(np.int64) & (size - 1))[:, None] + nodes) % size
-    return slots.reshape(-1, len(ORDERS)), ((value[:, None] >> (7 - steps)) & 1).ravel(), np.repeat(of, 8)
-
-
-def word_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Slices of a table with a ``word`` column."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, BATCH_WORDS):
-            part = batch.slice(start, BATCH_WORDS)
-            yield part, part.column("word").cast(pa.binary()).to_pylist()
+    owner = np.repeat(np.arange(len(texts)), lengths)
+    closes = data == 32
+    closes[begins] = True
+    word = np.cumsum(closes) + 1  # of the byte that follows
+    word_starts = np.concatenate([[0, 0], np.flatnonzero(closes) + 1])
+    predicted = np.flatnonzero(np.arange(len(data)) != begins[owner])
+    for first in range(0, len(predicted), CHUNK_BYTES):
+        at = predicted[first:first + CHUNK_BYTES]
+        of, value = owner[at], data[at]
+        halves = np.stack([value >> 4, value & 15], axis=1)
+        starts = np.empty((len(ORDERS), len(at), 2), np.int32)
+        for k, (order, size) in enumerate(zip(ORDERS, SIZES)):
+            start = np.maximum(at - order if order > 0 else word_starts[word[at - 1] + order], begins[of])
+            context = mix((total[at] - total[start]) * back[start] + np.uint64(k))
+            second = (context + (halves[:, 0] + np.uint64(1)) * STEP) >> np.uint64(32)
+            for half, hashed in enumerate((context, second)):
+                starts[k, :, half] = TABLE_STARTS[k] + ((hashed & np.uint64(size // 16 - 1)) << np.uint64(4)).astype(np.int64)
+        yield starts, halves, of
+
+
+def predictions(counts: np.ndarray) -> np.ndarray:
+    """Four rows for the nodes of some contexts, from how often each half followed.
+
+    Log-odds of a one; the same with a zero left out, and with a one left out; and how often the node was seen.
+    """
+    sides = np.zeros((2, len(counts) // 16, 16), np.float32)
+    for n in (1, 2, 4, 8):
+        sides[:, :, n:2 * n] = counts.reshape(-1, n, 2, 8 // n).sum(3).transpose(2, 0, 1)
+    zeros, ones = sides.reshape(2, -1)
+    pairs = (zeros, ones), (np.maximum(zeros - 1, 0), ones), (zeros, np.maximum(ones - 1, 0))
+    odds = [np.clip(np.rint(np.log((b + np.float32(0.1)) / (a + np.float32(0.1))) / ODDS_STEP), -127, 127) for a, b in pairs]
+    return np.stack([*odds, np.minimum(zeros + ones, 127)]).astype(np.int8)
 
 
 class Mixer:
-    """Log-odds by table slot, the weights of each gate, and the refinement.
+    """Predictions by table slot, the weights of each gate, and the refinement.
 
-    The gate of a bit is the magnitude of the number of words seen with the same beginning.
-    With ``without_own`` a word's own bit doesn't count, as if it weren't in the tables.
+    The gate of a bit tells how often each of the three word contexts was seen.  ``packed``
+    are the compressed tables, which every executor gets a copy of.
     """
 
-    def __init__(self, tables: np.ndarray, without_own: bool = False):
-        zeros, ones = tables
-        if without_own:  # the second half is for words that go on with a one
-            zeros, ones = np.concatenate([np.maximum(zeros - 1, 0), zeros]), np.concatenate([ones, np.maximum(ones - 1, 0)])
-        self.odds = np.log((ones + np.float32(0.1)) / (zeros + np.float32(0.1)))
-        self.gates = np.minimum(np.ceil(np.log2(zeros + ones + 1)), GATES - 1).astype(np.uint8)
-        self.weights = np.tile([0.1, 0.2, 0.3, 0.3, 0.1], (GATES, 1))
+    def __init__(self, packed: bytes):
+        self.tables = np.frombuffer(pa.decompress(packed, 4 * SLOTS, "zstd"), np.int8).reshape(4, SLOTS)
+        self.weights = np.full((len(ORDERS), GATES), 0.2)
         self.curvature = np.tile(np.eye(len(ORDERS)), (GATES, 1, 1))
         self.refined = np.zeros((3, GATES, LEVELS))
 
-    def mixed(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Log-odds by context, gate and mixed log-odds of each bit."""
-        inputs, gate = self.odds[slots], self.gates[slots[:, -1]].astype(np.int64)
-        return inputs, gate, np.einsum("ij,ij->i", inputs, self.weights.astype(np.float32)[gate])
-
-    def learn(self, words: list[bytes]) -> None:
-        """One online Newton step on a batch of distinct words."""
-        slots, bits, _ = bits_of(words)
-        ones = bits.astype(np.float32)
-        inputs, gate, odds = self.mixed(slots + (bits * TABLE_STARTS[-1]).astype(np.int32)[:, None])
-        chance = sigmoid(odds)
-        cell = gate * LEVELS + level(odds)
-        for total, value in zip(self.refined, (None, ones, chance)):
-            total += np.bincount(cell, value, GATES * LEVELS).reshape(total.shape)
-        slope, error = (chance * (1 - chance))[:, None] * inputs, ones - chance
-        for g in np.unique(gate):
-            at = np.flatnonzero(gate == g)
-            self.curvature[g] += slope[at].T @ inputs[at]
-            self.weights[g] += np.linalg.solve(self.curvature[g], error[at] @ inputs[at])
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """Log-probability of each word."""
-        slots, bits, of = bits_of(words)
-        _, gate, odds = self.mixed(slots)
-        one = sigmoid(odds + self.corrections()[gate, level(odds)])
-        one = np.clip(one, 1e-7, 1 - 1e-7)
-        return np.bincount(of, np.log10(np.where(bits, one, 1 - one)), len(words))
+    def mixed(self, starts: np.ndarray, halves: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The bits, their log-odds by context, gates and mixed log-odds; ``own``: which bytes are in the tables themselves."""
+        bits, own = BITS[halves].ravel(), np.repeat(own.astype(np.int32), 8)
+        slots = (starts[..., None] + NODES[halves]).reshape(len(ORDERS), -1)
+        gate = np.zeros(len(bits), np.int64)
+        for seen in self.tables[3].take(slots[-3:]):
+            gate = 4 * gate + RARITY[np.maximum(seen - own, 0)]
+        inputs = self.tables.reshape(-1).take(slots + own * (1 + bits) * np.int32(SLOTS)) * ODDS_STEP
+        odds = np.zeros(len(bits), np.float32)
+        for x, weights in zip(inputs, self.weights.astype(np.float32)):
+            odds += x * weights.take(gate)
+        return bits, inputs, gate, odds
+
+    def learn(self, texts: list[list[bytes]]) -> None:
+        """Online Newton steps over texts that are in the tables."""
+        for starts, halves, of in spelled(texts):
+            bits, inputs, gate, odds = self.mixed(starts, halves, np.ones(len(of), bool))
+            chance = sigmoid(odds)
+            cell = gate * LEVELS + level(odds)
+            for total, value in zip(self.refined, (None, bits, chance)):
+                total += np.bincount(cell, value, GATES * LEVELS).reshape(total.shape)
+            order = np.argsort(gate.astype(np.uint8), kind="stable")
+            inputs, slope, error = inputs[:, order], (chance * (1 - chance))[order], (bits - chance)[order]
+            ends = np.cumsum(np.bincount(gate, minlength=GATES))
+            for g in np.unique(gate):
+                at = slice(ends[g - 1] if g else 0, ends[g])
+                self.curvature[g] += (inputs[:, at] * slope[at]) @ inputs[:, at].T
+                self.weights[:, g] += np.linalg.solve(self.curvature[g], inputs[:, at] @ error[at])
+
+    def log10(self, texts: list[list[bytes]], learned: np.ndarray) -> np.ndarray:
+        """Log-probability of each text; ``learned``: which texts are in the tables."""
+        found, corrections = np.zeros(len(texts)), self.corrections().astype(np.float32).ravel()
+        for starts, halves, of in spelled(texts):
+            bits, _, gate, odds = self.mixed(starts, halves, learned[of])
+            odds += corrections.take(gate * LEVELS + level(odds))
+            right = np.clip(sigmoid(np.where(bits, odds, -odds)), 1e-7, 1 - 1e-7)
+            found[of[0]:of[-1] + 1] += np.bincount(of - of[0], np.log10(right).reshape(-1, 8).sum(1, dtype=float))
+        return found
 
     def corrections(self) -> np.ndarray:
         """What to add to mixed log-odds of each gate and level: how far the outcomes were from the predictions."""
@@ -136,78 +169,78 @@ def level(odds: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(odds * 2) + LEVELS // 2, 0, LEVELS - 1).astype(np.int64)
 
 
+def tokens(text: bytes) -> list[bytes]:
+    """The words of a text and the end token."""
+    return [*text.translate(LOWER).split(), b""]
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
-    """``word, count`` of every distinct word; ``count`` is over the rows that aren't ``held_out``."""
+    """``word, count`` of every distinct word of the texts."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[bytes] = Counter()
-        others: set[bytes] = set()
 
         def take() -> pa.RecordBatch:
-            words = [*found, *others.difference(found)]
-            counts = np.zeros(len(words), np.int64)
-            counts[:len(found)] = list(found.values())
+            out = pa.record_batch({"word": pa.array([*found], pa.binary()).cast(pa.string()), "count": pa.array(found.values(), pa.int64())})
             found.clear()
-            others.clear()
-            return pa.record_batch({"word": pa.array(words, pa.binary()).cast(pa.string()), "count": counts})
+            return out
 
-        for part, texts in text_slices(batches):
-            for text, held in zip(texts, part.column("held_out").to_pylist()):
-                (others if held else found).update([*text.translate(LOWER).split(), b""])
-            if len(found) + len(others) > 500_000:
+        for _, texts in text_slices(batches):
+            for text in texts:
+                found.update(tokens(text))
+            if len(found) > 500_000:
                 yield take()
         yield take()
 
-    return docs.mapInArrow(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
-
-
-def in_blocks(values: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """An array as numbered rows of ``BLOCK`` values."""
-    for start in range(0, len(values), BLOCK):
-        yield pa.record_batch({"block": pa.array([start // BLOCK], pa.int32()), "values": [values[start:start + BLOCK].astype(np.float32).tobytes()]})
-
+    return docs.select("text").mapInArrow(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
-def summed(blocks: DataFrame) -> np.ndarray:
-    """Element-wise sum of the arrays of all tasks; blocks are added up where they meet."""
-    found = (blocks.rdd.map(lambda r: (r.block, np.frombuffer(r["values"], np.float32)))
-             .reduceByKey(np.add).collect())
-    return np.concatenate([v for _, v in sorted(found, key=lambda kv: kv[0])]) if found else np.zeros(0, np.float32)
 
+def summed(blocks: DataFrame) -> RDD:
+    """Element-wise sums of numbered arrays, added up where they meet."""
+    return (blocks.rdd.map(lambda r: (r.block, np.frombuffer(r["values"], r.kind)))
+            .reduceByKey(lambda a, b: np.add(a, b, dtype=np.float64)))
 
-def spread(words: DataFrame, distinct: int) -> DataFrame:
-    """Words dealt out anew, as they take far more time for their size than other rows."""
-    return words.repartition(distinct // WORDS_PER_TASK + 1)
 
+def train(docs: DataFrame) -> Callable[[], Mixer]:
+    """Learn the model from all texts; returns what opens it inside a task."""
+    docs, schema = docs.select("text"), "block int, kind string, values binary"
 
-def train(words: DataFrame, distinct: int) -> Mixer:
-    """Learn the model of spellings from ``distinct`` words in a ``word`` column."""
-    words = words.select("word")
+    def row(block: int, values: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"block": pa.array([block], pa.int32()), "kind": [values.dtype.str], "values": [values.tobytes()]})
 
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros(2 * TABLE_STARTS[-1], np.float32)
-        for _, found in word_batches(batches):
-            slots, bits, _ = bits_of(found)
-            np.add.at(tables, (slots + bits[:, None] * TABLE_STARTS[-1]).ravel(), np.float32(1))
-        yield from in_blocks(tables)
-
-    tables = summed(words.mapInArrow(fill, "block int, values binary"))
-    tables = tables.reshape(2, -1) if len(tables) else np.zeros((2, TABLE_STARTS[-1]), np.float32)
-    shared = words.sparkSession.sparkContext.broadcast(tables)
+        counts = np.zeros(SLOTS, np.uint32)
+        for _, texts in text_slices(batches, SLICE_BYTES):
+            for starts, halves, _ in spelled([tokens(t) for t in texts]):
+                np.add.at(counts, (starts + halves).ravel(), np.uint32(1))
+        for k, values in enumerate(counts.reshape(-1, BLOCK)):
+            if most := values.max():
+                yield row(k, values.astype(np.min_scalar_type(most)))
+
+    tables = np.zeros((4, SLOTS), np.int8)
+    for k, values in summed(docs.mapInArrow(fill, schema)).mapValues(predictions).collect():
+        tables[:, k * BLOCK:(k + 1) * BLOCK] = values
+    shared = docs.sparkSession.sparkContext.broadcast(pa.compress(tables, "zstd", asbytes=True))
+    del tables
 
     def tune(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, seen = Mixer(shared.value, without_own=True), 0
-        for _, found in word_batches(batches):
-            mixer.learn(found)
-            seen += len(found)
-        yield from in_blocks(np.concatenate([[seen], mixer.weights.ravel() * seen, mixer.refined.ravel()]))
+        mixer = Mixer(shared.value)
+        for _, texts in text_slices(batches, SLICE_BYTES):
+            mixer.learn([tokens(t) for t in texts])
+        yield row(0, np.concatenate([(mixer.weights * mixer.refined[0].sum(1)).ravel(), mixer.refined.ravel()]))
+
+    learned = [values for _, values in summed(docs.mapInArrow(tune, schema)).collect()]
+
+    def opened() -> Mixer:
+        mixer = Mixer(shared.value)
+        for values in learned:
+            weights, refined = np.split(values, [mixer.weights.size])
+            mixer.refined = refined.reshape(mixer.refined.shape)
+            seen = mixer.refined[0].sum(1)
+            mixer.weights = np.where(seen, weights.reshape(mixer.weights.shape) / np.maximum(seen, 1), mixer.weights)
+        return mixer
 
-    mixer = Mixer(tables)
-    learned = summed(spread(words, distinct).mapInArrow(tune, "block int, values binary")).astype(float)
-    if len(learned) and learned[0]:
-        mixer.weights = learned[1:1 + mixer.weights.size].reshape(mixer.weights.shape) / learned[0]
-        mixer.refined = learned[1 + mixer.weights.size:].reshape(mixer.refined.shape)
-    shared.unpersist()
-    return mixer
+    return opened
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -219,54 +252,42 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    words = word_counts(docs).checkpoint()
-    learned = words.where("count > 0")
-    total, distinct, once, twice = learned.agg(
-        F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first()
-    discount = (once + 1) / (once + 2 * twice + 2)
-    shared = spark.sparkContext.broadcast(train(learned, distinct))
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, found in word_batches(batches):
-            counts = part.column("count").to_numpy()
-            spelled = 10 ** shared.value.log10(found)
-            chance = (np.maximum(counts - discount, 0) + discount * distinct * spelled) / total if total else spelled
-            yield pa.record_batch({"word": part.column("word"), "known": (counts > 0).astype(np.int64),
-                                   "base": np.log10((counts + 1) / (total + distinct + 1)),
-                                   "score": np.log10(np.maximum(chance, 1e-300))})
-
-    scored = spread(words, distinct).mapInArrow(score, "word string, known long, base double, score double").checkpoint()
-    least = np.log10((total / FREQUENT_SHARE + 1) / (total + distinct + 1))
-    frequent = {r.word.encode(): (r.base, r.score) for r in scored.where((F.col("base") >= float(least)) & (F.col("known") > 0)).toLocalIterator()}
+    learned = docs.where("not held_out")
+    words = word_counts(learned).checkpoint()
+    total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    opened = train(learned)
+    unseen = -float(np.log10(total + distinct + 1))
+    words = words.withColumn("base", F.log10(F.col("count") + 1) + unseen)
+    frequent = {r.word.encode(): r.base for r in words.where(F.col("count") >= total / FREQUENT_SHARE).toLocalIterator()}
     common = spark.sparkContext.broadcast(frequent)
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with the sums over frequent words for each document, and one for each of its other words."""
-        table, row = common.value, TaskContext.get().partitionId() << 40
-        for part, texts in text_slices(batches):
-            out = []
-            for doc, text in zip(part.column("doc_id").to_pylist(), texts):
+        """A row with the score and the sums over frequent words for each document, and one for each of its other words."""
+        mixer, table, row = opened(), common.value, TaskContext.get().partitionId() << 40
+        for part, texts in text_slices(batches, SLICE_BYTES):
+            out, split = [], [tokens(t) for t in texts]
+            scores = mixer.log10(split, ~np.array(part.column("held_out").to_pylist(), bool))
+            for doc, found, score in zip(part.column("doc_id").to_pylist(), split, scores.tolist()):
                 row += 1
-                found = [*text.translate(LOWER).split(), b""]
-                known = [s for s in map(table.get, found) if s]
+                known = [b for b in map(table.get, found) if b is not None]
                 rest = Counter(w for w in found if w not in table) if len(known) < len(found) else {}
                 # A blank and the row's number is no word, so it finds no partner and keeps tasks even.
-                out.append((row, doc, f" {row}".encode(), len(known), len(known), sum(s[0] for s in known), sum(s[1] for s in known)))
+                out.append((row, doc, f" {row}".encode(), 0, len(known), sum(known), score))
                 out += [(row, None, w, n, 0, 0.0, 0.0) for w, n in rest.items()]
-            rows, ids, found, n, known, base, score = zip(*out)
+            rows, ids, found, n, known, base, scores = zip(*out)
             yield pa.record_batch({
                 "row": rows, "doc_id": pa.array(ids, part.column("doc_id").type), "word": pa.array(found, pa.binary()).cast(pa.string()),
-                "n": n, "known_n": known, "base_sum": base, "score_sum": score})
+                "n": n, "known_n": known, "base_sum": pa.array(base, pa.float64()), "score": scores})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    parts = docs.mapInArrow(add_up, f"row long, doc_id {kind}, word string, n long, known_n long, base_sum double, score_sum double")
-    return (parts.join(scored, "word", "left").select(
-                "row", "doc_id", "n", (F.col("known_n") + F.col("n") * F.coalesce("known", F.lit(0))).alias("known_n"),
-                (F.col("base_sum") + F.col("n") * F.coalesce("base", F.lit(0.0))).alias("base_sum"),
-                (F.col("score_sum") + F.col("n") * F.coalesce("score", F.lit(0.0))).alias("score_sum"))
+    parts = docs.mapInArrow(add_up, f"row long, doc_id {kind}, word string, n long, known_n long, base_sum double, score double")
+    return (parts.join(words, "word", "left").select(
+                "row", "doc_id", (F.col("known_n") + F.col("n")).alias("n_tokens"),
+                F.when(F.col("count").isNull(), F.col("known_n")).otherwise(F.col("n")).alias("n_known"),
+                (F.col("base_sum") + F.col("n") * F.coalesce("base", F.lit(unseen))).alias("base_sum"), "score")
             .groupBy("row").agg(
-                F.max("doc_id").alias("doc_id"), F.sum("n").alias("n_tokens"), F.sum("known_n").alias("n_known"),
-                F.lit(total).cast("long").alias("train_tokens"), F.sum("base_sum").alias("base_score"), F.sum("score_sum").alias("score"))
+                F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
+                F.lit(total).cast("long").alias("train_tokens"), F.sum("base_sum").alias("base_score"), F.sum("score").alias("score"))
             .drop("row"))
 
 

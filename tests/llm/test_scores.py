@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from piste.llm import line_quality, quality_rules
 from piste.llm.context_mixing import score_texts
 from piste.llm.text import documents
-from tests.llm.corpus import by_id, frame, odd_texts
+from tests.llm.corpus import by_id, frame, odd_texts, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -79,6 +79,15 @@ def test_text_scores(spark):
     assert found[8].score / found[8].n_tokens > found[17].score / found[17].n_tokens  # known words against unknown ones
 
 
+def test_text_scores_depend_on_the_order_of_words(spark):
+    chain = words(11, 300, 10**6).split()  # each word is followed by the same one
+    texts = {i: " ".join(chain[i:i + 60]) for i in range(200)}
+    texts |= {500: " ".join(chain[100:150]), 501: " ".join(chain[100:150][::-1])}
+    found = by_id(score_texts(frame(spark, texts), F.col("doc_id") >= 500))
+    assert found[500].base_score == pytest.approx(found[501].base_score)
+    assert found[500].score > found[501].score / 3
+
+
 def test_held_out_texts_cost_well_under_8_bits_a_byte(spark, folder):
     docs = documents(spark, folder).limit(1500)
     found = score_texts(docs, F.col("doc_id") % 5 == 0).where("doc_id % 5 = 0").join(docs, "doc_id")
