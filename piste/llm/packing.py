@@ -32,6 +32,19 @@ GROUP_PIECES = 400_000
 CACHED_WORDS = 1_000_000
 
 
+def ascii_lowered(text: bytes) -> list[bytes]:
+    """The words of a text, those of ASCII characters in lower case, as the tokenizer ignores their case.
+
+    Other words stay, as it composes letters and marks before it lowers them.  So do all in
+    texts that may name special tokens, whose case counts.
+    """
+    if b"<|" in text:
+        return text.split()
+    if text.isascii():
+        return text.translate(LOWER).split()
+    return [w.lower() if w.isascii() else w for w in text.split()]
+
+
 class WordIds(dict):
     """Token ids of words as little-endian 32-bit bytes.
 
@@ -47,8 +60,7 @@ class WordIds(dict):
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if len(self) > CACHED_WORDS:
             self.clear()
-        # The tokenizer ignores case, but not in the names of its special tokens.
-        split = [(t if b"<|" in t else t.translate(LOWER)).split() for t in texts]
+        split = [ascii_lowered(t) for t in texts]
         new = list(set(chain.from_iterable(split)).difference(self))
         found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
         self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))

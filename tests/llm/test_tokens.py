@@ -7,7 +7,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
-from piste.llm.packing import best_fit, pack_documents
+from piste.llm.packing import WordIds, best_fit, pack_documents
 from piste.llm.piece_codec import decode_ids, encode_documents
 from piste.llm.pieces import Pieces
 from piste.llm.token_counts import count_tokens
@@ -64,6 +64,13 @@ def test_packing_holds_every_token_once(spark):
         assert at <= 2048
 
 
+def test_letters_with_combining_marks_keep_their_ids():
+    tokenizer, ids = Tokenizer.from_file(WORDS), WordIds(WORDS)
+    for word in ("H\u0331", "J\u030c", "T\u0308", "T\u0344", "W\u030a", "Y\u030a", "NAÏVE"):
+        text = f"Plain WORDS\n{word} x{word}Y\tAND More"
+        assert ids.encode([text.encode()]) == [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+
+
 def test_best_fit_decreasing_matches_a_plain_search():
     lengths = np.random.default_rng(3).integers(1, 101, 400)
     sequence, offset = best_fit(lengths, 100)
