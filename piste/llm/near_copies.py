@@ -222,9 +222,17 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """The documents without near copies: of each group the one with the smallest id stays, unchanged."""
-    dropped = near_copies(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The documents without near copies: of each group the row with the smallest id stays, unchanged.
+
+    Rows are told apart by a number of their own, so ids may be missing or repeated.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("doc")), "numbered")
+    groups = near_copies(rows.select(F.col("number").alias("doc_id"), F.col("doc.text").alias("text")))
+    ids = rows.select("number", F.col("doc.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "number"))
+    kept = (groups.select(F.col("doc_id").alias("number"), "component_id").join(ids, "number")
+            .groupBy("component_id").agg(first.alias("first")).select("first.number"))
+    return rows.join(kept, "number", "left_semi").select("doc.*")
 
 
 def near_copies_at(spark: SparkSession, root: str) -> DataFrame:

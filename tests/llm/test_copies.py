@@ -95,3 +95,11 @@ def test_near_copies_match_brute_force(spark):
 @pytest.mark.parametrize("operator", [mark_copies, drop_copies, near_copies, drop_near_copies])
 def test_empty_table(spark, operator):
     assert operator(frame(spark, [])).count() == 0
+
+
+def test_dropping_near_copies_goes_by_row(spark):
+    text, other = words(31, 60), words(32, 60)
+    rows = [(1, text), (2, text + " more"), (2, other), (None, text), (None, words(33, 60)), (None, words(33, 60) + " more"), (None, None)]
+    left = drop_near_copies(frame(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, (r.text or "")[:20]) for r in left) == sorted(
+        [(1, text[:20]), (2, other[:20]), (0, words(33, 60)[:20]), (0, "")])
