@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The Python constants and the JSON words they become.
 PYTHON_WORDS = {"True": "true", "False": "false", "None": "null"}
@@ -64,15 +65,33 @@ SEP = "\u0002"
 _REJECTED_TOKENS = ("NaN", "Infinity", "'", '"')
 
 
-def is_json(text: Column, options: dict | None = None) -> Column:
-    """Whether text is exactly one JSON value, with nothing after it; keys may repeat.
+STRICT_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    The text is read as a member of an object that goes on after it, so
-    anything that ends the value early or follows it spoils the whole.
+
+def _marked(text: Column, before: str, after: str) -> Column:
+    """A JSON array of the text and its own digest, which no text can hold itself."""
+    return F.concat(F.lit("["), text, F.lit("," + before), F.sha2(text, 256), F.lit(after + "]"))
+
+
+def _complete(read: Column, mark: Column, text: Column) -> Column:
+    """Whether an array read from marked text holds one value and then the mark.
+
+    JSON readers stop after the first complete value.  Text that ends its value early, goes on
+    after it or leaves it open moves or spoils the mark.
     """
-    whole = F.concat(F.lit('{"value":'), text, F.lit(',"end":7}'))
-    read = F.from_json(whole, "end int", options or {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.coalesce(read.getField("end") == 7, F.lit(False))
+    return F.coalesce((F.size(read) == 2) & (mark == F.sha2(text, 256)), F.lit(False))
+
+
+def is_json(text: Column) -> Column:
+    """Whether text is exactly one JSON value, with nothing after it; keys may repeat."""
+    read = F.from_json(_marked(text, '"', '"'), "array<string>", STRICT_JSON_OPTIONS)
+    return _complete(read, F.get(read, F.lit(1)), text)
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether text is exactly one JSON object; its fields are passed over, not read."""
+    read = F.from_json(_marked(text, '{"mark":"', '"}'), "array<struct<mark:string>>", STRICT_JSON_OPTIONS)
+    return _complete(read, F.get(read, F.lit(1)).getField("mark"), text) & F.get(read, F.lit(0)).isNotNull()
 
 
 def _finish_relaxed(marked: Column, text: Column) -> Column:
@@ -126,34 +145,45 @@ _MAYBE_PYTHON = r"True|False|None|\\[^\"\\\\/bfnrtu]"
 
 
 def with_relaxed_json(df: DataFrame, source: str, target: str) -> DataFrame:
-    """Add ``target``: text of column ``source`` that a relaxed JSON reader takes, or null.
+    """Add ``target``: the text of column ``source`` as a relaxed JSON reader takes it.
 
-    Text holding no Python constants or Python-only escapes, and ending
-    where an object ends, is kept as it is (JSON readers stop after the
-    first complete value, so anything trailing must go through the check).
+    Text holding no Python constants or Python-only escapes is kept as it is.
     Other text is rewritten.  The token marking is its own projection, so
-    it runs once per row however often the rewrite refers to it.
+    it runs once per row however often the rewrite refers to it.  Malformed
+    text stays malformed, and :func:`with_whole_json` finds it while reading.
     """
     src = F.col(source)
-    # Read as it is only text with no Python constants or escapes, that ends
-    # where an object ends, and that cannot mix single quotes with JSON words
-    # (no quote, no JSON word, or strict JSON -- checked in that order).
-    plain = (~src.rlike(_MAYBE_PYTHON) & src.rlike(r"\}\s*$")
+    # Read as it is only text with no Python constants or escapes that cannot
+    # mix single quotes with JSON words (no quote, no JSON word, or strict
+    # JSON -- checked in that order).
+    plain = (~src.rlike(_MAYBE_PYTHON)
              & ((F.instr(src, "'") == 0) | ~src.rlike(r"\b(?:true|false|null)\b")
                 | F.try_parse_json(src).isNotNull()))
     return (
         df.withColumn("_plain", F.coalesce(plain, F.lit(False)))
         .withColumn("_marked", F.when(~F.col("_plain"), _mark_tokens(src)))
-        .withColumn("_relaxed", F.when(F.col("_plain"), src).otherwise(_finish_relaxed(F.col("_marked"), src)))
-        .withColumn(target, F.when(is_json(F.col("_relaxed"), RELAXED_JSON_OPTIONS), F.col("_relaxed")))
-        .drop("_plain", "_marked", "_relaxed")
+        .withColumn(target, F.when(F.col("_plain"), src).otherwise(_finish_relaxed(F.col("_marked"), src)))
+        .drop("_plain", "_marked")
     )
 
 
-def with_parsed_events(df: DataFrame, source: str, target: str, schema) -> DataFrame:
+def with_whole_json(df: DataFrame, source: str, target: str, schema: T.DataType) -> DataFrame:
+    """Add ``target``: the relaxed JSON of ``source`` read as a map or VARIANT, null unless it is one whole value.
+
+    One read gives the value and shows that the text is complete.
+    """
+    text = F.col(source)
+    as_map = isinstance(schema, T.MapType)
+    marked = _marked(text, '{"', '":null}') if as_map else _marked(text, '"', '"')
+    read = df.withColumn("_read", F.from_json(marked, T.ArrayType(schema), RELAXED_JSON_OPTIONS))
+    last = F.get("_read", F.lit(1))
+    mark = F.get(F.map_keys(last), F.lit(0)) if as_map else last.try_cast("string")
+    return read.withColumn(target, F.when(_complete(F.col("_read"), mark, text), F.get("_read", F.lit(0)))).drop("_read")
+
+
+def with_parsed_events(df: DataFrame, source: str, target: str, schema: T.MapType) -> DataFrame:
     """Add ``target``: Python-literal or JSON text of ``source`` read under ``schema``."""
-    relaxed = with_relaxed_json(df, source, "_relaxed_json")
-    return relaxed.withColumn(target, F.from_json(F.col("_relaxed_json"), schema, RELAXED_JSON_OPTIONS)).drop(
+    return with_whole_json(with_relaxed_json(df, source, "_relaxed_json"), "_relaxed_json", target, schema).drop(
         "_relaxed_json")
 
 
@@ -165,9 +195,8 @@ def with_json_text(df: DataFrame, source: str, target: str) -> DataFrame:
     the text read as a Python literal (or as JSON, when it is JSON); key
     order and spacing may differ.  Text that is neither gives null.
     """
-    relaxed = with_relaxed_json(df, source, "_relaxed_json")
-    value = F.from_json(F.col("_relaxed_json"), "variant", RELAXED_JSON_OPTIONS)
-    return relaxed.withColumn(target, F.to_json(value)).drop("_relaxed_json")
+    read = with_whole_json(with_relaxed_json(df, source, "_relaxed_json"), "_relaxed_json", "_value", T.VariantType())
+    return read.withColumn(target, F.to_json("_value")).drop("_relaxed_json", "_value")
 
 
 def int_text(col: Column, type_name: str = "int") -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from piste import schemas
-from piste.functions.text import RELAXED_JSON_OPTIONS, with_json_text, with_relaxed_json
+from piste.functions.text import with_json_text, with_relaxed_json, with_whole_json
 from piste.plans import silver
 
 
@@ -59,8 +59,10 @@ def event_parse_failures(bronze: DataFrame) -> DataFrame:
     the JSON reader itself says which of them don't fit the declared types.
     """
     docs = with_relaxed_json(bronze.select("batch_file", "events"), "events", "_json")
-    typed = docs.withColumn("entries", F.from_json("_json", "map<string, string>", RELAXED_JSON_OPTIONS))
-    objects = F.forall(F.map_values("entries"), lambda text: F.coalesce(text.startswith("{"), F.lit(False)))
+    typed = with_whole_json(docs, "_json", "entries", T.MapType(T.StringType(), T.StringType()))
+    # A quoted text looks like an object when it is read as text, so objects are told apart by a read of their own.
+    typed = with_whole_json(typed, "_json", "shapes", schemas.events_map(("detailedResults",)))
+    objects = F.forall(F.map_values("shapes"), lambda entry: entry.isNotNull())
     typed = typed.withColumn("parsed", F.coalesce(objects, F.lit(False)))
     # One pass: a row per entry, or one row for a document without entries;
     # a document's first row carries its own counts.

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from piste.functions.text import is_json
+from piste.functions.text import is_json, is_json_object
 from piste.session import work_dir
 from piste.sources import landing
 from piste.sources.tables import read_table
@@ -39,14 +39,9 @@ def distinct_attempts(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(ATTEMPT_KEY)
 
 
-def body_is_object(body: Column) -> Column:
-    """The body parses as JSON and is an object."""
-    return F.coalesce(body.rlike(r"^\s*\{"), F.lit(False)) & is_json(body)
-
-
 def attempt_label(status: Column, body: Column) -> Column:
     return (
-        F.when(status == 200, F.when(body_is_object(body), "ok").otherwise("bad_body"))
+        F.when(status == 200, F.when(is_json_object(body), "ok").otherwise("bad_body"))
         .when(status.isNull() | status.isin(*RETRYABLE_STATUSES), "retryable")
         .otherwise("rejected")
     )

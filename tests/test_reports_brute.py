@@ -370,3 +370,9 @@ def test_field_nulls_match_a_recursive_shape_check(bronze, raw):
                 1 for e in value.values() if not all(_fits(e.get(f), t) for f, t in _SHAPES.items()))
     got = {r["batch_file"]: r["field_nulls"] for r in documents.event_parse_failures(bronze).collect()}
     assert got == {b: exp.get(b, 0) for b in got}
+
+
+def test_quoted_text_is_no_object(spark):
+    rows = [("b", "{'1': '{x'}"), ("b", "{'1': '{}'}"), ("b", "{'1': {}}, '2': {}"), ("b", "{'1': {}, '2': {}}"), ("b", None)]
+    row = documents.event_parse_failures(spark.createDataFrame(rows, "batch_file string, events string")).first()
+    assert (row.docs, row.no_text, row.failed, row.entries) == (5, 1, 3, 2)

@@ -92,3 +92,28 @@ def test_text_after_a_value_repeated_keys_and_long_escapes(spark):
     df = spark.createDataFrame([(t,) for t in texts], "events string")
     got = {r["events"]: r["j"] for r in with_json_text(df, "events", "j").collect()}
     assert json.loads(got[texts[0]]) == {"1": {"name": "a\U000e0001b"}} and got[texts[1]] is None
+
+
+# Texts made up so that a value ends early, goes on or is followed by another one.
+BROKEN = ['{"a": {}},"x":2', '{"a": {}},"end":7} junk', '{"a": {}}] junk', '{"a": {}},{"b": {}}', '{"a": {}}]', '{"a": {}', "{'1': {}}, '2': {}",
+          '{"a": {}},"mark"', "1,2", "", "  ", '{"a": {}}//']
+
+
+def test_a_value_must_be_the_whole_text(spark):
+    from piste.functions.text import is_json, is_json_object
+    df = spark.createDataFrame([(b,) for b in BROKEN], "events string")
+    kinds = schemas.events_map(("detailedResults",))
+    for r in with_parsed_events(with_json_text(df, "events", "j"), "events", "m", kinds).select(
+            "*", is_json(F.col("events")).alias("any"), is_json_object(F.col("events")).alias("object")).collect():
+        assert (r.j, r.m, r["any"], r.object) == (None, None, False, False), r.events
+    whole = spark.createDataFrame([(b,) for b in ('{"a": 1, "mark": 2}', "[1]", "null", '"{}"')], "body string")
+    assert [tuple(r) for r in whole.select(is_json(F.col("body")), is_json_object(F.col("body"))).collect()] == [
+        (True, True), (True, False), (True, False), (True, False)]
+
+
+def test_a_field_of_the_wrong_type_leaves_its_siblings(spark):
+    text = '{"1": {"detailedResults": 5, "drawTournResults": [{"name": "A"}]}, "2": {"drawTournResults": 7, "detailedResults": true}}'
+    read = with_parsed_events(spark.createDataFrame([(text,)], "events string"), "events", "m",
+                              schemas.events_map(("detailedResults", "drawTournResults"))).first().m
+    assert (read["1"].detailedResults, read["1"].drawTournResults[0].name) == (None, "A")
+    assert (read["2"].detailedResults, read["2"].drawTournResults) == (True, None)
