@@ -74,8 +74,12 @@ def most_wins(results: DataFrame, competitions: DataFrame, events: DataFrame,
     """
     rows = _placings_in(results, competitions, events, since_year, category)
     board = _win_board(rows, ["name", "event"])
-    return board.select("name", "event", "tourns_attended", "tourns_won", "first_win_date",
-                        "last_win_date").orderBy(F.desc("tourns_won"), F.asc("name"), F.asc("event"))
+    return by_wins(board.select("name", "event", "tourns_attended", "tourns_won", "first_win_date", "last_win_date"))
+
+
+def by_wins(board: DataFrame) -> DataFrame:
+    """A leaderboard in its order: most wins first, then by name and event code."""
+    return board.orderBy(F.desc("tourns_won"), F.asc("name"), F.asc("event"))
 
 
 def most_wins_by_category(results, competitions, events, since_year: int = 2015) -> DataFrame:

@@ -108,16 +108,26 @@ def build_events(bronze: DataFrame, per_competition: bool = False) -> DataFrame:
     Candidates with a null key part are left out (see
     :func:`quarantine_bad_rows`).
     """
-    cands = event_candidates(bronze).where(F.col("event_key").isNotNull())
     if per_competition:
+        cands = event_candidates(bronze).where(F.col("event_key").isNotNull())
         kept = first_per_key(cands, ["event_key"], [*_latest_landing(), *_tie_break()])
     else:
-        cands = cands.withColumn("_id_code", composite_key(F.col("raw_event_id"), F.col("short_desc")))
-        order = [F.desc("batch_seq"), F.asc_nulls_last("comp_id"), F.desc("batch_file"), *_tie_break()]
-        kept = first_per_key(cands, ["_id_code"], order)
+        kept = kept_events(keyed_candidates(bronze))
     return kept.select([f.name for f in schemas.EVENTS.fields])
 
 
+def keyed_candidates(bronze: DataFrame) -> DataFrame:
+    """Listed events that can be keyed, with ``id_code``, their event id and code."""
+    return event_candidates(bronze).where(F.col("event_key").isNotNull()).withColumn(
+        "id_code", composite_key(F.col("raw_event_id"), F.col("short_desc")))
+
+
+def kept_events(candidates: DataFrame) -> DataFrame:
+    """The candidate that each event id and code is kept for."""
+    return first_per_key(candidates, ["id_code"], [
+        F.desc("batch_seq"), F.asc_nulls_last("comp_id"), F.desc("batch_file"), *_tie_break()])
+
+
 def parse_documents_events(docs: DataFrame, fields=schemas.DETAIL_ORDER) -> DataFrame:
     """Parse each row's ``events`` text into ``details``: number -> details.
 
