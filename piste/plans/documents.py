@@ -50,6 +50,10 @@ def reload_history(bronze: DataFrame) -> DataFrame:
 _CHECKED_ENTRY = T.StructType([*schemas.event_details(schemas.DETAIL_ORDER).fields, T.StructField("_misfit", T.StringType())])
 
 
+# A quote and a brace after it, written as such or as an escape.
+_QUOTED_BRACE = r"""['"]\\?(?:\{|u007[bB])"""
+
+
 def event_parse_failures(bronze: DataFrame) -> DataFrame:
     """Per landed batch: documents, missing texts, failed parses, map entries
     and entries with a value of the wrong shape at any depth.
@@ -60,9 +64,12 @@ def event_parse_failures(bronze: DataFrame) -> DataFrame:
     """
     docs = with_relaxed_json(bronze.select("batch_file", "events"), "events", "_json")
     typed = with_whole_json(docs, "_json", "entries", T.MapType(T.StringType(), T.StringType()))
-    # A quoted text looks like an object when it is read as text, so objects are told apart by a read of their own.
-    typed = with_whole_json(typed, "_json", "shapes", schemas.events_map(("detailedResults",)))
-    objects = F.forall(F.map_values("shapes"), lambda entry: entry.isNotNull())
+    # A quoted text that begins with a brace looks like an object by now; such documents are read once more.
+    text = F.col("_json")
+    typed = typed.withColumn("_braces", F.when(text.rlike(_QUOTED_BRACE), text))
+    typed = with_whole_json(typed, "_braces", "shapes", schemas.events_map(("detailedResults",)))
+    objects = F.forall(F.map_values("entries"), lambda entry: F.coalesce(entry.startswith("{"), F.lit(False)))
+    objects &= F.col("_braces").isNull() | F.forall(F.map_values("shapes"), lambda entry: entry.isNotNull())
     typed = typed.withColumn("parsed", F.coalesce(objects, F.lit(False)))
     # One pass: a row per entry, or one row for a document without entries;
     # a document's first row carries its own counts.

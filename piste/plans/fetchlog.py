@@ -40,8 +40,12 @@ def distinct_attempts(log: DataFrame) -> DataFrame:
 
 
 def attempt_label(status: Column, body: Column) -> Column:
+    return _label(status, is_json_object(body))
+
+
+def _label(status: Column, is_object: Column) -> Column:
     return (
-        F.when(status == 200, F.when(is_json_object(body), "ok").otherwise("bad_body"))
+        F.when(status == 200, F.when(is_object, "ok").otherwise("bad_body"))
         .when(status.isNull() | status.isin(*RETRYABLE_STATUSES), "retryable")
         .otherwise("rejected")
     )
@@ -49,10 +53,11 @@ def attempt_label(status: Column, body: Column) -> Column:
 
 def classify_responses(log: DataFrame) -> DataFrame:
     """Label every distinct attempt; ``json_ok`` says the body is any JSON value."""
-    return distinct_attempts(log.select(
+    read = log.select("run_id", "req_id", "attempt", "status", "body", is_json_object(F.col("body")).alias("object"))
+    return distinct_attempts(read.select(
         "run_id", "req_id", "attempt", "status",
-        attempt_label(F.col("status"), F.col("body")).alias("label"),
-        is_json(F.col("body")).alias("json_ok"),
+        _label(F.col("status"), F.col("object")).alias("label"),
+        F.when(F.col("object"), True).otherwise(is_json(F.col("body"))).alias("json_ok"),
     ))
 
 
