@@ -1,4 +1,4 @@
-"""Positions of rows in sorted groups of any size.
+"""Positions of rows in sorted groups of any size, and counts of the values below given points.
 
 A window function would send a whole group to one task.  Here the rows are sorted over
 range partitions, and one small row per group and partition says how many rows of the
@@ -38,3 +38,20 @@ def numbered(df: DataFrame, by: list[str], order: list[str | Column], position:
         F.sum("_rows").over(group).alias(size)), "starts")
     same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in by], F.col("_part") == F.col("_at"))
     return rows.join(starts, same).select(*df.columns, (F.col("_row") - F.col("_start")).alias(position), size)
+
+
+def count_below(values: DataFrame, points: DataFrame) -> DataFrame:
+    """``point, below`` for each distinct value of ``points``: how many rows of ``values`` are smaller.
+
+    Both have one column.  Equal values are counted before they are sorted, so a value that a
+    large share of the rows has is one row here.
+    """
+    rows = values.toDF("point").withColumn("n", F.lit(1)).unionByName(points.toDF("point").withColumn("n", F.lit(0)))
+    rows = rows.where("point is not null").groupBy("point").agg(F.sum("n").alias("n"))
+    rows = stored(rows.repartitionByRange("point").withColumn("_part", F.spark_partition_id()), "sorted")
+    before = (Window.unboundedPreceding, -1)
+    parts = rows.groupBy("_part").agg(F.sum("n").alias("_n")).select(
+        "_part", F.sum("_n").over(Window.orderBy("_part").rowsBetween(*before)).alias("_before"))
+    within = F.sum("n").over(Window.partitionBy("_part").orderBy("point").rowsBetween(*before))
+    return rows.withColumn("_within", within).join(parts, "_part").select(
+        "point", (F.coalesce("_within", F.lit(0)) + F.coalesce("_before", F.lit(0))).alias("below"))

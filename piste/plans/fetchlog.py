@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from piste.functions.text import is_json, is_json_object
+from piste.operators.ranking import count_below
 from piste.session import work_dir
 from piste.sources import landing
 from piste.sources.tables import read_table
@@ -206,30 +207,15 @@ def skip_list_update(skip: DataFrame, failures: DataFrame) -> DataFrame:
 
 # Load runs -------------------------------------------------------------------
 
-# Width of the id buckets used to join id ranges with ids.
-ID_BUCKET = 4096
-
-
-def ids_in_ranges(ranges: DataFrame, ids: DataFrame, id_col: str = "id") -> DataFrame:
-    """Pairs of a range row ``[lo, hi)`` and an id inside it.
-
-    A range join as an equi-join: ranges are cut into fixed-width id buckets
-    and matched on the bucket, so neither side is broadcast or crossed.
-    """
-    cut = ranges.withColumn("_bucket", F.explode(F.sequence(
-        F.floor(F.col("lo") / ID_BUCKET), F.floor((F.greatest(F.col("hi"), F.col("lo") + 1) - 1) / ID_BUCKET))))
-    keyed = ids.withColumn("_bucket", F.floor(F.col(id_col) / ID_BUCKET))
-    return cut.join(keyed, "_bucket").where(
-        (F.col(id_col) >= F.col("lo")) & (F.col(id_col) < F.col("hi"))).drop("_bucket")
-
-
 def load_summary_report(runs: DataFrame, log: DataFrame, skip: DataFrame) -> DataFrame:
     """Per load run: ids covered, skipped, missing, and each outcome's count."""
     r = runs.select("run_id", "lo", "hi")
-    skipped = ids_in_ranges(r, skip.select("id")).groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("skipped"))
+    # Skipped ids below hi less those below lo are those of the range; no run meets its ids one by one.
+    below = count_below(skip.select("id"), r.select("lo").union(r.select("hi")))
+    r = r.join(below.select(F.col("point").alias("lo"), F.col("below").alias("_below_lo")), "lo").join(
+        below.select(F.col("point").alias("hi"), F.col("below").alias("_below_hi")), "hi")
     outcomes = final_outcomes(log).withColumnRenamed("req_id", "id")
-    logged = outcomes.join(r, "run_id").where((F.col("id") >= F.col("lo")) & (F.col("id") < F.col("hi")))
+    logged = outcomes.join(runs.select("run_id", "lo", "hi"), "run_id").where((F.col("id") >= F.col("lo")) & (F.col("id") < F.col("hi")))
     logged = logged.join(skip.select("id", F.lit(True).alias("listed")), "id", "left").where(
         F.col("listed").isNull())
     counts = logged.groupBy("run_id").agg(
@@ -237,8 +223,8 @@ def load_summary_report(runs: DataFrame, log: DataFrame, skip: DataFrame) -> Dat
         *[F.count_if(F.col("outcome") == o).alias(o) for o in ("ok", "rejected", "exhausted", "bad_body")],
         F.count_distinct(F.when(F.col("outcome").isin(*FAILURES), F.col("id"))).alias("new_failures"),
     )
-    out = r.join(skipped, "run_id", "left").join(counts, "run_id", "left").fillna(
-        0, ["skipped", "logged", "ok", "rejected", "exhausted", "bad_body", "new_failures"])
+    out = r.withColumn("skipped", F.col("_below_hi") - F.col("_below_lo")).join(counts, "run_id", "left").fillna(
+        0, ["logged", "ok", "rejected", "exhausted", "bad_body", "new_failures"])
     total = (F.col("hi") - F.col("lo"))
     return out.select(
         "run_id", total.alias("total"), "ok", "skipped",
