@@ -40,6 +40,23 @@ def numbered(df: DataFrame, by: list[str], order: list[str | Column], position:
     return rows.join(starts, same).select(*df.columns, (F.col("_row") - F.col("_start")).alias(position), size)
 
 
+def in_order(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Add ``next``, the next larger ``key``, and for each column ``{column}_before``, its sum over all smaller keys.
+
+    The rows must differ in ``key``, which isn't null.
+    """
+    rows = stored(rows.repartitionByRange(key).withColumn("_part", F.spark_partition_id()), "sorted")
+    parts, within = Window.orderBy("_part"), Window.partitionBy("_part").orderBy(key)
+    before = (Window.unboundedPreceding, -1)
+    carried = rows.groupBy("_part").agg(F.min(key).alias("_first"), *(F.sum(c).alias(c) for c in columns)).select(
+        "_part", F.lead("_first").over(parts).alias("_next"),
+        *(F.coalesce(F.sum(c).over(parts.rowsBetween(*before)), F.lit(0)).alias(f"_{c}") for c in columns))
+    sums = {f"{c}_before": F.coalesce(F.sum(c).over(within.rowsBetween(*before)), F.lit(0)) for c in columns}
+    found = rows.withColumns({"next": F.lead(key).over(within), **sums}).join(carried, "_part")
+    return found.select(*(c for c in rows.columns if c != "_part"), F.coalesce("next", "_next").alias("next"),
+                        *((F.col(f"{c}_before") + F.col(f"_{c}")).alias(f"{c}_before") for c in columns))
+
+
 def count_below(values: DataFrame, points: DataFrame) -> DataFrame:
     """``point, below`` for each distinct value of ``points``: how many rows of ``values`` are smaller.
 
@@ -48,10 +65,4 @@ def count_below(values: DataFrame, points: DataFrame) -> DataFrame:
     """
     rows = values.toDF("point").withColumn("n", F.lit(1)).unionByName(points.toDF("point").withColumn("n", F.lit(0)))
     rows = rows.where("point is not null").groupBy("point").agg(F.sum("n").alias("n"))
-    rows = stored(rows.repartitionByRange("point").withColumn("_part", F.spark_partition_id()), "sorted")
-    before = (Window.unboundedPreceding, -1)
-    parts = rows.groupBy("_part").agg(F.sum("n").alias("_n")).select(
-        "_part", F.sum("_n").over(Window.orderBy("_part").rowsBetween(*before)).alias("_before"))
-    within = F.sum("n").over(Window.partitionBy("_part").orderBy("point").rowsBetween(*before))
-    return rows.withColumn("_within", within).join(parts, "_part").select(
-        "point", (F.coalesce("_within", F.lit(0)) + F.coalesce("_before", F.lit(0))).alias("below"))
+    return in_order(rows, "point", ["n"]).select("point", F.col("n_before").alias("below"))

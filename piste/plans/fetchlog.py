@@ -312,10 +312,6 @@ def load_summary_report_at(spark: SparkSession, root: str) -> DataFrame:
     return load_summary_report(read_table(spark, root, "load_runs"), _log(spark, root), _skip(spark, root))
 
 
-def ingest_restart_at(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_restart(read_table(spark, root, "load_runs"), read_table(spark, root, "landed_files"))
-
-
 # Reference SQL (DuckDB) over the raw tables, used to test the jobs above.
 
 CLASSIFY_RESPONSES_SQL = """

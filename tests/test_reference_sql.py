@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from piste.plans import documents, fetchlog, ingest, silver
+from piste.plans import documents, fetchlog, ingest, resume, silver
 
 TABLES = ("comp_docs", "api_responses", "skip_lines", "load_runs", "landed_files")
 
@@ -39,7 +39,8 @@ def folder(request):
     (silver.quarantine_at, silver.QUARANTINE_BAD_ROWS_SQL),
     (documents.reload_history_at, documents.RELOAD_HISTORY_SQL),
     (ingest.batch_manifest_at, ingest.BATCH_MANIFEST_SQL),
-    (fetchlog.ingest_restart_at, ingest.INGEST_RESTART_SQL),
+    (resume.ingest_restart_at, ingest.INGEST_RESTART_SQL),
+    (resume.resume_loads_at, resume.OPEN_RANGES_SQL),
 ])
 def test_job_matches_reference_sql(spark, folder, job, sql):
     assert norm(job(spark, folder).collect()) == norm(duck(folder, sql))
