@@ -10,8 +10,8 @@ Documents with the same shingles form a class, and only classes are compared.  N
 them is paired out in full:
 
 1. in each group that shares one of the first ``FIRST_SHINGLES``, every class is paired with the least;
-2. candidates under both orders are verified against the whole shingle sets, and links
-   are followed into components;
+2. candidates under both orders are compared by small sketches, which rule out most of
+   them for certain, then by their whole shingle sets; links are followed into components;
 3. groups that share any prefix shingle and still span several components are paired across
    these, under both orders again, so that no link is missed.
 
@@ -117,15 +117,21 @@ def filter_of(classes: DataFrame) -> Broadcast:
     return classes.sparkSession.sparkContext.broadcast(repeated_keys(classes.select("class"), keys, classes.count(), times=1))
 
 
-def packed(shingles: np.ndarray) -> bytes:
-    """The upper 40 bits of each hash, enough to tell the shingles of two texts apart."""
-    return shingles.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+def parity(shingles: np.ndarray) -> bytes:
+    """Whether an odd or even number of shingles falls into each of about as many places as there are shingles.
+
+    Every place where two texts differ takes a shingle that only one of them has.
+    """
+    places = max(64, 1 << max(0, len(shingles) - 1).bit_length())
+    return np.packbits(np.bincount((shingles & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1).tobytes()
 
 
-def unpacked(data: pa.Scalar) -> np.ndarray:
-    out = np.zeros((len(data.as_buffer()) // 5, 8), np.uint8)
-    out[:, 3:] = np.frombuffer(data.as_buffer(), np.uint8).reshape(-1, 5)
-    return out.view(">u8").ravel().astype(np.int64)
+def may_link(x: bytes, y: bytes, size: int) -> bool:
+    """Whether texts with these sketches and ``size`` shingles together can be similar enough; false is certain."""
+    short, long = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    while len(long) > len(short):
+        long = long[:len(long) // 2] ^ long[len(long) // 2:]
+    return int(np.bitwise_count(short ^ long).sum()) * (100 + SIMILARITY) <= (100 - SIMILARITY) * size
 
 
 def sets_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -137,31 +143,35 @@ def sets_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
             found = {class_of(s): s for s in found if len(s)}
             names = np.array(list(found), np.int64)
             keep = names[wanted.value(names.view(np.uint64))] if len(names) else names
-            yield pa.record_batch({"class": keep, "shingles": pa.array([packed(found[c]) for c in keep.tolist()], pa.binary())})
+            yield pa.record_batch({"class": keep, "shingles": pa.array([found[c].tobytes() for c in keep.tolist()], pa.binary())})
 
     return docs.mapInArrow(rows, "class long, shingles binary").groupBy("class").agg(F.any_value("shingles").alias("shingles"))
 
 
-def verified(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The ``a, b`` pairs that are similar enough; only the sets they need are shuffled."""
-    wanted = filter_of(pairs.select(F.explode(F.array("a", "b")).alias("class")))
+def verified(pairs: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The ``a, b`` pairs that are similar enough; only sets of pairs that pass by their sketches are shuffled."""
+    def both(table: DataFrame, pairs: DataFrame) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(table.toDF(side, *(f"{c}_{side}" for c in table.columns[1:])), side)
+        return pairs
 
-    def needed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (b.filter(pa.array(wanted.value(b.column("class").to_numpy().view(np.uint64)))) for b in batches)
+    def sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = (batch.column(c).to_pylist() for c in ("parity_a", "parity_b", "n_a", "n_b"))
+            yield batch.select(["a", "b"]).filter(pa.array([may_link(x, y, n + m) for x, y, n, m in zip(*columns)], pa.bool_()))
 
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column("left_set"), batch.column("right_set")):
-                x, y = unpacked(x), unpacked(y)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= SIMILARITY * (len(x) + len(y) - both))
+            for x, y in zip(batch.column("shingles_a"), batch.column("shingles_b")):
+                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                same = len(np.intersect1d(x, y, assume_unique=True))
+                keep.append(100 * same >= SIMILARITY * (len(x) + len(y) - same))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    shingles = shingles.mapInArrow(needed, "class long, shingles binary")
-    left = shingles.select(F.col("class").alias("a"), F.col("shingles").alias("left_set"))
-    right = shingles.select(F.col("class").alias("b"), F.col("shingles").alias("right_set"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left_set", "right_set").mapInArrow(check, "a long, b long")
+    likely = both(sketches, pairs).mapInArrow(sift, "a long, b long").checkpoint()
+    named = likely.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    return both(stored(sets_of(docs, named), "shingle-sets"), likely).mapInArrow(check, "a long, b long")
 
 
 def under_both_orders(pairs: DataFrame) -> DataFrame:
@@ -179,9 +189,12 @@ def near_copies(docs: DataFrame) -> DataFrame:
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, found in sets(batches):
             yield pa.record_batch({"doc_id": part.column("doc_id"), "n_shingles": pa.array(map(len, found), pa.int64()),
-                                   "class": pa.array([class_of(s) if len(s) else None for s in found], pa.int64())})
+                                   "class": pa.array([class_of(s) if len(s) else None for s in found], pa.int64()),
+                                   "parity": pa.array(map(parity, found), pa.binary())})
 
-    members = docs.mapInArrow(describe, f"doc_id {kind}, n_shingles long, class long").checkpoint()
+    members = docs.mapInArrow(describe, f"doc_id {kind}, n_shingles long, class long, parity binary").checkpoint()
+    sketches = members.where("class is not null").groupBy("class").agg(
+        F.any_value("n_shingles").alias("n"), F.any_value("parity").alias("parity"))
     total = members.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
 
     def drawn(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -189,14 +202,13 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     common = spark.sparkContext.broadcast(common_keys(docs, drawn, total / COMMON_SHARE))
     heads = stored(prefixes(docs, common, len(ORDERS) * total // 5), "prefixes")
-    shingles = stored(sets_of(docs, heads), "shingle-sets")
     alike = 100 * F.least("n", "other_n") >= SIMILARITY * F.greatest("n", "other_n")
 
     rows = heads.select("class", "n", "order", F.explode(F.slice("shingles", 1, FIRST_SHINGLES)).alias("shingle"))
     least = rows.groupBy("order", "shingle").agg(F.min(F.struct(F.col("class").alias("other"), F.col("n").alias("other_n"))).alias("least"))
     first = rows.join(least.select("order", "shingle", "least.*"), ["order", "shingle"]).where("other < class").where(alike)
     first = under_both_orders(first.select(F.col("other").alias("a"), F.col("class").alias("b"), "order")).checkpoint()
-    links = verified(first, shingles).checkpoint()
+    links = verified(first, docs, sketches).checkpoint()
 
     compared = heads.select(F.col("class").alias("node")).distinct()
     parts = connected_components(compared, links.select(F.col("a").alias("src"), F.col("b").alias("dst"))).checkpoint()
@@ -209,7 +221,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
               .where(F.col("a") < F.col("b")).where(F.col("label") != F.col("other_label")).where(alike).select("a", "b", "order"))
     across = under_both_orders(across).join(first, ["a", "b"], "left_anti").checkpoint()
     # The components found so far are already stars, so only what links them takes more rounds.
-    links = parts.toDF("a", "b").unionByName(verified(across, shingles))
+    links = parts.toDF("a", "b").unionByName(verified(across, docs, sketches))
     parts = connected_components(compared, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
     # Equal texts meet in their class; the smallest document of each class and component names the group.

@@ -16,7 +16,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -25,11 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from piste.llm.text import LOWER, documents, text_slices
+from piste.llm.text import LOWER, documents, kept, text_slices
 from piste.session import ensure_checkpoint_dir
 
 GROUP_PIECES = 400_000
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 
 def ascii_lowered(text: bytes) -> list[bytes]:
@@ -67,19 +66,13 @@ class WordIds(dict):
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
-@cache
-def word_ids(path: str) -> WordIds:
-    """The words known so far to this Python worker, which runs many tasks."""
-    return WordIds(path)
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` for each piece of at most ``capacity`` tokens."""
     size, end = 4 * capacity, np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(tokenizer)
-        for part, texts in text_slices(batches):
+        words = kept(f"ids {tokenizer}", lambda: WordIds(tokenizer))
+        for part, texts in text_slices(batches, keeps=True):
             rows = [(i, k // size, k // 4, len(p := ids[k:k + size]) // 4, zlib.crc32(p))
                     for i, ids in enumerate(b + end for b in words.encode(texts)) for k in range(0, len(ids), size)]
             of, piece, start, length, crc = map(np.array, zip(*rows))

@@ -24,8 +24,26 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Slices of the batches with their ``text`` as bytes, about ``size`` bytes each; a null text is empty."""
+#: What a Python worker keeps from one task to the next.
+KEPT: dict[str, object] = {}
+
+
+def kept[T](name: str, make: Callable[[], T]) -> T:
+    """What ``make`` gave when this worker first asked for ``name``; read texts with ``keeps=True`` then."""
+    if name not in KEPT:
+        KEPT.clear()
+        KEPT[name] = make()
+    return KEPT[name]
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 20,
+                keeps: bool = False) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Slices of the batches with their ``text`` as bytes, about ``size`` bytes each; a null text is empty.
+
+    Unless told otherwise, the worker drops what an earlier operator kept.
+    """
+    if not keeps:
+        KEPT.clear()
     for batch in batches:
         texts, start = batch.column("text").cast(pa.binary()), 0
         ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)

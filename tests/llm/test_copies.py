@@ -8,7 +8,8 @@ import pytest
 
 from piste.llm.bloom import repeated_keys
 from piste.llm.exact_copies import drop_copies, mark_copies
-from piste.llm.near_copies import drop_near_copies, near_copies
+from piste.llm.near_copies import drop_near_copies, may_link, near_copies, parity
+from piste.llm.text import distinct
 from tests.llm.corpus import by_id, frame, odd_texts, words
 
 SPACE = re.compile(r"[\x20\x09-\x0D]")
@@ -103,3 +104,17 @@ def test_dropping_near_copies_goes_by_row(spark):
     left = drop_near_copies(frame(spark, rows)).collect()
     assert sorted((r.doc_id or 0, (r.text or "")[:20]) for r in left) == sorted(
         [(1, text[:20]), (2, other[:20]), (0, words(33, 60)[:20]), (0, "")])
+
+
+def test_sketches_never_rule_out_a_link():
+    rng = np.random.default_rng(8)
+    for size in (1, 5, 40, 700, 5000):
+        for share in (0.5, 0.79, 0.8, 0.81, 1.0):
+            pool = distinct(rng.integers(0, 1 << 63, 2 * size + 2, dtype=np.uint64))
+            same = round(size * share)
+            x, y = pool[:size], np.concatenate([pool[:same], pool[size:size + rng.integers(0, size - same + 1)]])
+            both = len(np.intersect1d(x, y))
+            if 100 * both >= 80 * (len(x) + len(y) - both):
+                assert may_link(parity(x), parity(y), len(x) + len(y))
+    x, y = rng.integers(0, 1 << 63, (2, 600), dtype=np.uint64)
+    assert not may_link(parity(x), parity(y), 1200)
