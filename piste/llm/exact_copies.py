@@ -27,11 +27,15 @@ from piste.llm.text import SPACES, documents
 from piste.session import ensure_checkpoint_dir
 
 
+def digest(text: str | None) -> str:
+    """SHA-256 of the text without white space."""
+    return hashlib.sha256((text or "").encode().translate(None, SPACES)).hexdigest()
+
+
 @F.pandas_udf(StructType([StructField("sha", StringType()), StructField("points", LongType())]))
 def text_key(texts: pd.Series) -> pd.DataFrame:
-    """SHA-256 of the text without white space, and the length of the whole text in code points."""
-    found = [(hashlib.sha256((t or "").encode().translate(None, SPACES)).hexdigest(), len(t or "")) for t in texts]
-    return pd.DataFrame(found, columns=["sha", "points"])
+    """The text's digest, and the length of the whole text in code points."""
+    return pd.DataFrame([(digest(t), len(t or "")) for t in texts], columns=["sha", "points"])
 
 
 def short(shas: Iterable[str]) -> np.ndarray:
@@ -80,10 +84,21 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents without copies, all columns unchanged; single texts don't shuffle."""
-    keyed = docs.select(F.struct("*").alias("row"), text_key("text").alias("k")).select("row", "k.*")
-    keys = docs.select(text_key("text").alias("k")).select("k.sha")
-    keyed = keyed.withColumn("maybe", possibly_repeated(keys, F.col("sha")))
+    """The documents without copies, all columns unchanged; single texts don't shuffle.
+
+    Digest and filter share one Python function, so that a task needs a single Python worker.
+    """
+    def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (short(map(digest, b.column("text").to_pylist())) for b in batches)
+
+    shared = docs.sparkSession.sparkContext.broadcast(repeated_keys(docs.select("text"), draw, docs.count()))
+
+    @F.pandas_udf("sha string, points long, maybe boolean")
+    def look(texts: pd.Series) -> pd.DataFrame:
+        shas = [digest(t) for t in texts]
+        return pd.DataFrame({"sha": shas, "points": [len(t or "") for t in texts], "maybe": shared.value(short(shas))})
+
+    keyed = docs.select(F.struct("*").alias("row"), look("text").alias("k")).select("row", "k.*")
     best = (keyed.where("maybe").withColumn("doc_id", F.col("row.doc_id"))
             .groupBy("sha").agg(F.min_by("row", _rank("points", "doc_id")).alias("row")))
     return keyed.where(~F.col("maybe")).select("row.*").unionByName(best.select("row.*"))
