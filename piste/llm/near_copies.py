@@ -13,7 +13,9 @@ them is paired out in full:
 2. candidates under both orders are compared by small sketches, which rule out most of
    them for certain, then by their whole shingle sets; links are followed into components;
 3. groups that share any prefix shingle and still span several components are paired across
-   these, under both orders again, so that no link is missed.
+   these, under both orders again, so that no link is missed.  The group's largest component
+   is never paired with itself, and two texts only where enough shingles are left from the
+   shared one on: they can't have more in common if it is the first that they share.
 
 Prefix shingles that occur once are kept out of the shuffle by a Bloom filter.
 
@@ -29,7 +31,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from piste.llm.bloom import among, common_keys, repeated_keys
@@ -81,7 +83,10 @@ def prefix(found: list[np.ndarray], common: np.ndarray, order: np.uint64) -> lis
 
 
 def prefixes(docs: DataFrame, common: Broadcast, expected: int) -> DataFrame:
-    """``class, n, order, shingles``: the prefixes of each class, less what no other document has."""
+    """``class, n, order, shingles``: the prefixes of each class, less what no other document has.
+
+    Each shingle comes with ``room``, how many of the class follow it in the order, itself included.
+    """
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for _, found in sets(batches):
             for order in ORDERS:
@@ -98,14 +103,16 @@ def prefixes(docs: DataFrame, common: Broadcast, expected: int) -> DataFrame:
                 parts = prefix(list(found.values()), common.value, order)
                 flat = np.concatenate(parts)
                 keep = shared.value(mix(flat ^ order))
+                room = np.concatenate([np.arange(len(s), len(s) - len(p), -1, np.int32) for s, p in zip(found.values(), parts)])
+                kept = pa.StructArray.from_arrays([flat[keep].view(np.int64), room[keep]], ["shingle", "room"])
                 ends = np.cumsum([0, *map(len, parts)])
                 ends = np.concatenate([[0], np.cumsum(keep)])[ends].astype(np.int32)
                 yield pa.record_batch({
                     "class": np.array(list(found), np.int64), "n": np.array([len(s) for s in found.values()]),
                     "order": np.full(len(found), i, np.int32),
-                    "shingles": pa.ListArray.from_arrays(ends, flat[keep].view(np.int64))}).filter(pa.array(np.diff(ends) > 0))
+                    "shingles": pa.ListArray.from_arrays(ends, kept)}).filter(pa.array(np.diff(ends) > 0))
 
-    found = docs.mapInArrow(rows, "class long, n long, order int, shingles array<long>")
+    found = docs.mapInArrow(rows, "class long, n long, order int, shingles array<struct<shingle: long, room: int>>")
     return found.groupBy("class", "order").agg(F.any_value("n").alias("n"), F.any_value("shingles").alias("shingles"))
 
 
@@ -179,6 +186,32 @@ def under_both_orders(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.min("order").alias("x"), F.max("order").alias("y")).where("x < y").select("a", "b")
 
 
+def enough_room(n: str, room: str, other_n: str, other_room: str) -> Column:
+    """Whether texts of ``n`` shingles can be similar enough if the first shared one leaves ``room`` in each."""
+    return (100 + SIMILARITY) * F.least(room, other_room) >= SIMILARITY * (F.col(n) + F.col(other_n))
+
+
+def across_components(placed: DataFrame) -> DataFrame:
+    """``a, b, order``: classes of different components that share a prefix shingle and may be similar enough.
+
+    The shorter text of a pair needs more room than the longer one, so only classes with as much
+    are taken for it.  Classes of a group's largest component are paired only with the others.
+    """
+    group = ["order", "shingle"]
+    sizes = placed.groupBy(*group, "label").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy(*group).agg(F.max(F.struct("size", "label")).alias("most"), F.count("*").alias("labels"))
+    rows = placed.join(largest.where("labels > 1").select(*group, F.col("most.label").alias("main")), group)
+    rows = stored(rows.select(*group, "class", "n", "room", "label", (F.col("label") == F.col("main")).alias("in_main")), "split-groups")
+    shorter = rows.where(enough_room("n", "room", "n", "room")).select(
+        *group, F.col("class").alias("a"), "n", "room", "label",
+        F.explode(F.when(F.col("in_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))).alias("in_main"))
+    longer = rows.select(*group, "in_main", F.col("class").alias("b"), F.col("n").alias("other_n"),
+                         F.col("room").alias("other_room"), F.col("label").alias("other_label"))
+    pairs = shorter.join(longer, [*group, "in_main"]).where("label != other_label").where(
+        "n < other_n or n = other_n and a < b").where(enough_room("n", "room", "other_n", "other_room"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "order")
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the smallest id that links lead to from each document."""
     spark = docs.sparkSession
@@ -202,24 +235,20 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     common = spark.sparkContext.broadcast(common_keys(docs, drawn, total / COMMON_SHARE))
     heads = stored(prefixes(docs, common, len(ORDERS) * total // 5), "prefixes")
-    alike = 100 * F.least("n", "other_n") >= SIMILARITY * F.greatest("n", "other_n")
 
-    rows = heads.select("class", "n", "order", F.explode(F.slice("shingles", 1, FIRST_SHINGLES)).alias("shingle"))
-    least = rows.groupBy("order", "shingle").agg(F.min(F.struct(F.col("class").alias("other"), F.col("n").alias("other_n"))).alias("least"))
-    first = rows.join(least.select("order", "shingle", "least.*"), ["order", "shingle"]).where("other < class").where(alike)
+    rows = heads.select("class", "n", "order", F.inline(F.slice("shingles", 1, FIRST_SHINGLES)))
+    least = rows.groupBy("order", "shingle").agg(F.min(F.struct(
+        F.col("class").alias("other"), F.col("n").alias("other_n"), F.col("room").alias("other_room"))).alias("least"))
+    first = rows.join(least.select("order", "shingle", "least.*"), ["order", "shingle"]).where("other < class").where(
+        enough_room("n", "room", "other_n", "other_room"))
     first = under_both_orders(first.select(F.col("other").alias("a"), F.col("class").alias("b"), "order")).checkpoint()
     links = verified(first, docs, sketches).checkpoint()
 
     compared = heads.select(F.col("class").alias("node")).distinct()
     parts = connected_components(compared, links.select(F.col("a").alias("src"), F.col("b").alias("dst"))).checkpoint()
     placed = heads.join(parts.withColumnRenamed("node", "class"), "class").select(
-        "class", "n", "label", "order", F.explode("shingles").alias("shingle"))
-    split = placed.groupBy("order", "shingle").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
-    placed = stored(placed.join(split.select("order", "shingle"), ["order", "shingle"], "left_semi"), "split-groups")
-    others = placed.select("order", "shingle", F.col("class").alias("b"), F.col("n").alias("other_n"), F.col("label").alias("other_label"))
-    across = (placed.withColumnRenamed("class", "a").join(others, ["order", "shingle"])
-              .where(F.col("a") < F.col("b")).where(F.col("label") != F.col("other_label")).where(alike).select("a", "b", "order"))
-    across = under_both_orders(across).join(first, ["a", "b"], "left_anti").checkpoint()
+        "class", "n", "label", "order", F.inline("shingles"))
+    across = under_both_orders(across_components(placed)).join(first, ["a", "b"], "left_anti").checkpoint()
     # The components found so far are already stars, so only what links them takes more rounds.
     links = parts.toDF("a", "b").unionByName(verified(across, docs, sketches))
     parts = connected_components(compared, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
