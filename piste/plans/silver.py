@@ -140,11 +140,13 @@ def parse_documents_events(docs: DataFrame, fields=schemas.DETAIL_ORDER) -> Data
     return typed.withColumn("parsed", F.coalesce(ok, F.lit(False)))
 
 
-def document_entries(bronze: DataFrame, fields=schemas.DETAIL_ORDER, comp_cols=()) -> DataFrame:
+def document_entries(bronze: DataFrame, fields=schemas.DETAIL_ORDER, comp_cols=(), failed: bool = False) -> DataFrame:
     """One row per events-map entry of each competition's latest document.
 
     ``comp_cols`` names competition columns (as in :func:`build_competitions`)
-    to carry on each entry, taken from the same latest landing.
+    to carry on each entry, taken from the same latest landing.  ``failed``
+    adds a column of that name and one row without an entry for each document
+    whose events text doesn't parse, so that they can be counted in the same pass.
     """
     keep = ["batch_file", "batch_seq", "cmp", "events"] + (["firstevent"] if "first_event" in comp_cols else [])
     latest = latest_landings(bronze.select(*keep))
@@ -154,8 +156,13 @@ def document_entries(bronze: DataFrame, fields=schemas.DETAIL_ORDER, comp_cols=(
     # Exploding a null map gives no rows; filtering on ``parsed`` instead
     # would be pushed below the projection and parse every document twice.
     kept = F.when(F.col("parsed"), F.col("details"))
-    return parsed.select("comp_id", *comp_cols, F.explode(kept).alias("map_key", "d")).withColumn(
-        "event_num", int_text(F.col("map_key")))
+    if failed:
+        unread = (~F.col("parsed") & F.col("events").isNotNull()).alias("failed")
+        entries = parsed.select("comp_id", *comp_cols, unread, F.explode_outer(kept).alias("map_key", "d")).where(
+            "map_key is not null or failed")
+    else:
+        entries = parsed.select("comp_id", *comp_cols, F.explode(kept).alias("map_key", "d"))
+    return entries.withColumn("event_num", int_text(F.col("map_key")))
 
 
 def build_results(bronze: DataFrame, events: DataFrame | None = None,
@@ -175,21 +182,25 @@ def build_results(bronze: DataFrame, events: DataFrame | None = None,
         events = build_events(bronze)
     entries = document_entries(bronze, fields, comp_cols)
     keys = events.select("comp_id", "event_num", "event_key", "event_id", *event_cols)
-    joined = entries.join(keys, ["comp_id", "event_num"], "inner")
-    detail_cols = [F.col(f"d.{name}").alias(name) for name in schemas.event_details(fields).fieldNames()]
-    return joined.select("event_key", "event_id", "comp_id",
-                         F.col("event_num").alias("event_number"), *detail_cols, *event_cols, *comp_cols)
+    return entries.join(keys, ["comp_id", "event_num"], "inner").select(
+        *_result_columns(fields), *event_cols, *comp_cols)
+
+
+def _result_columns(fields=schemas.DETAIL_ORDER) -> list:
+    """The declared columns of results, from an entry joined with its event."""
+    return ["event_key", "event_id", "comp_id", F.col("event_num").alias("event_number"),
+            *(F.col(f"d.{name}").alias(name) for name in schemas.event_details(fields).fieldNames())]
 
 
-def parse_failure_count(bronze: DataFrame) -> DataFrame:
-    """Latest documents whose events text does not parse (one-row frame).
+def results_and_failures(bronze: DataFrame, events: DataFrame) -> DataFrame:
+    """The rows of :func:`build_results`, and one with ``failed`` for each document whose text doesn't parse.
 
-    A document with no events text at all is not counted: there is nothing
-    that failed to parse.
+    A document with no events text at all has none: there is nothing that
+    failed to parse.
     """
-    docs = latest_landings(bronze.select("batch_file", "batch_seq", "cmp", "events")).select("comp_id", "events")
-    failed = ~F.col("parsed") & F.col("events").isNotNull()
-    return parse_documents_events(docs, ("detailedResults",)).agg(F.count_if(failed).alias("failed"))
+    keys = events.select("comp_id", "event_num", "event_key", "event_id")
+    joined = document_entries(bronze, failed=True).join(keys, ["comp_id", "event_num"], "left")
+    return joined.where("failed or event_key is not null").select(*_result_columns(), "failed")
 
 
 def quarantine_bad_rows(bronze: DataFrame) -> DataFrame:
@@ -228,22 +239,10 @@ def bronze_at(spark: SparkSession, root: str) -> DataFrame:
     return bronze
 
 
-def competitions_at(spark: SparkSession, root: str) -> DataFrame:
-    return build_competitions(comp_docs(spark, root))
-
-
-def events_at(spark: SparkSession, root: str) -> DataFrame:
-    return build_events(comp_docs(spark, root))
-
-
 def events_per_competition_at(spark: SparkSession, root: str) -> DataFrame:
     return build_events(comp_docs(spark, root), per_competition=True)
 
 
-def results_at(spark: SparkSession, root: str) -> DataFrame:
-    return build_results(comp_docs(spark, root))
-
-
 def quarantine_at(spark: SparkSession, root: str) -> DataFrame:
     """Write the rows that cannot be keyed to a quarantine table of their own, and read it."""
     path = work_dir(spark, "quarantine")

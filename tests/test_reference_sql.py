@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from piste.plans import documents, fetchlog, ingest, resume, silver
+from piste.plans import documents, fetchlog, ingest, lake, resume, silver
 
 TABLES = ("comp_docs", "api_responses", "skip_lines", "load_runs", "landed_files")
 
@@ -33,8 +33,8 @@ def folder(request):
 
 
 @pytest.mark.parametrize("job,sql", [
-    (silver.competitions_at, silver.BUILD_COMPETITIONS_SQL),
-    (silver.events_at, silver.BUILD_EVENTS_SQL),
+    (lake.competitions_at, silver.BUILD_COMPETITIONS_SQL),
+    (lake.events_at, silver.BUILD_EVENTS_SQL),
     (silver.events_per_competition_at, silver.BUILD_EVENTS_PER_COMPETITION_SQL),
     (silver.quarantine_at, silver.QUARANTINE_BAD_ROWS_SQL),
     (documents.reload_history_at, documents.RELOAD_HISTORY_SQL),
