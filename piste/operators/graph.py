@@ -89,6 +89,39 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     raise RuntimeError(f"scores still change by {stats['delta']} after {max_iter} steps")
 
 
+def relative_pagerank(nodes: DataFrame, edges: DataFrame, group: str, damping: float = 0.85, tol: float = 1e-10,
+                      steps: int = 10) -> DataFrame:
+    """Weighted PageRank of many separate graphs at once: ``group, node, strength``.
+
+    ``nodes(group, node)``, ``edges(group, src, dst, weight)``.  ``strength`` is the
+    score times the number of the graph's nodes, so 1 is its average.
+
+    Teleport and the scores of nodes without out-edges both spread evenly, so
+    they only scale the scores.  Leaving them out and scaling at the end gives the
+    same result, and a step then needs no sums over whole graphs: it is one join
+    and one aggregation, however many graphs there are.  Every ``steps`` steps
+    are one job that ends in a checkpoint and returns the largest change.
+    """
+    spark = nodes.sparkSession
+    ensure_checkpoint_dir(spark)
+    start = nodes.select(group, "node").distinct().withColumn("flow", F.lit(1.0)).checkpoint()
+    out = edges.groupBy(group, "src").agg(F.sum("weight").alias("out"))
+    moves = edges.join(out, [group, "src"]).select(
+        group, F.col("src").alias("node"), "dst", (damping * F.col("weight") / F.col("out")).alias("part")).checkpoint()
+    flows, change = start, 1.0
+    while change > tol:
+        new = flows
+        for _ in range(steps):
+            moved = moves.join(new, [group, "node"]).select(group, F.col("dst").alias("node"), (F.col("flow") * F.col("part")).alias("flow"))
+            new = start.unionByName(moved).groupBy(group, "node").agg(F.sum("flow").alias("flow"))
+        new = new.checkpoint()
+        change = new.join(flows.withColumnRenamed("flow", "before"), [group, "node"]).agg(
+            F.max(F.abs(F.col("flow") - F.col("before")) / F.col("flow"))).first()[0] or 0.0
+        flows = new
+    mean = flows.groupBy(group).agg(F.avg("flow").alias("mean"))
+    return flows.join(mean, group).select(group, "node", (F.col("flow") / F.col("mean")).alias("strength"))
+
+
 def rank_desc(df: DataFrame, col: str, digits: int = 12) -> DataFrame:
     """Add ``rank``: 1 for the highest ``col``, ties sharing the smaller rank.
 

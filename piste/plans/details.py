@@ -51,18 +51,18 @@ def pool_standings(results: DataFrame) -> DataFrame:
     )
 
 
-def poule_entries(results: DataFrame) -> DataFrame:
+def poule_entries(results: DataFrame, carry=()) -> DataFrame:
     """One row per entrant of each poule of the pool round.
 
     Keeps ``poule_map`` (entrant -> entry) beside each row, so opponents'
     names and cells are map lookups inside the row rather than a self-join.
     """
     return results.select(
-        "event_key", F.explode("drawPouleRound.poules").alias("poule", "poule_map"),
+        "event_key", *carry, F.explode("drawPouleRound.poules").alias("poule", "poule_map"),
     ).select(
-        "event_key", "poule", "poule_map", F.explode("poule_map").alias("entrant", "e"),
+        "event_key", *carry, "poule", "poule_map", F.explode("poule_map").alias("entrant", "e"),
     ).select("event_key", "poule", "entrant", F.col("e.name").alias("name"),
-             F.col("e.matches").alias("matches"), "poule_map")
+             F.col("e.matches").alias("matches"), "poule_map", *carry)
 
 
 def _victory(cell: Column) -> Column:
@@ -74,10 +74,10 @@ def _touches(cell: Column) -> Column:
     return int_text(F.substring(cell, F.lit(2), F.length(cell)))
 
 
-def _bout_cells(results: DataFrame) -> DataFrame:
-    return poule_entries(results).select(
+def _bout_cells(results: DataFrame, carry=()) -> DataFrame:
+    return poule_entries(results, carry).select(
         "event_key", "poule", "entrant", F.explode("matches").alias("opponent", "cell"), "name",
-        "poule_map")
+        "poule_map", *carry)
 
 
 def pool_bouts(results: DataFrame) -> DataFrame:
@@ -87,18 +87,18 @@ def pool_bouts(results: DataFrame) -> DataFrame:
         _victory(F.col("cell")).alias("victory"), _touches(F.col("cell")).alias("touches"))
 
 
-def head_to_head(results: DataFrame) -> DataFrame:
-    """Pool-bout record per ordered pair of fencer names.
+def head_to_head(results: DataFrame, by=()) -> DataFrame:
+    """Pool-bout record per ordered pair of fencer names, and per value of the result columns ``by``.
 
     The opponent's name is looked up in the poule's own entrant map, so the
     document is parsed once and no join is needed.
     """
-    cells = _bout_cells(results).select(
-        "name", _victory(F.col("cell")).alias("victory"),
+    cells = _bout_cells(results, by).select(
+        *by, "name", _victory(F.col("cell")).alias("victory"),
         F.element_at(F.col("poule_map"), F.col("opponent")).getField("name").alias("opponent_name"))
     kept = cells.where(F.col("victory").isNotNull() & F.col("name").isNotNull()
                        & F.col("opponent_name").isNotNull())
-    return kept.groupBy("name", "opponent_name").agg(
+    return kept.groupBy(*by, "name", "opponent_name").agg(
         F.count(F.lit(1)).alias("bouts"), F.count_if("victory").alias("wins"))
 
 

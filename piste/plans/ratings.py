@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from piste.functions.text import int_text
-from piste.operators.graph import connected_components, pagerank, rank_desc
+from piste.operators.graph import connected_components, pagerank, rank_desc, relative_pagerank
 from piste.plans import details, silver
 from piste.plans.details import head_to_head, placings, pool_indicators
+from piste.session import stored
 
 
 def _h2h_graph(h2h: DataFrame):
@@ -36,6 +37,24 @@ def fencer_strength_rank(h2h: DataFrame) -> DataFrame:
     return ranked.select(F.col("node").alias("name"), "score", F.col("rank").cast("int").alias("rank"))
 
 
+def club_strength(results: DataFrame) -> DataFrame:
+    """Mean strength of each club's fencers in each year, from who beat whom in that year's pools.
+
+    ``results`` carry ``comp_year``.  A fencer's strength is the PageRank score of
+    :func:`fencer_strength_rank` within the year, relative to the year's average.
+    A fencer placed for two clubs counts in both, and once in each.
+    """
+    results = results.where("comp_year is not null")
+    h2h = stored(head_to_head(results, by=["comp_year"]), "bouts-by-year")
+    nodes = h2h.select("comp_year", F.explode(F.array("name", "opponent_name")).alias("node"))
+    edges = h2h.where("name != opponent_name and wins > 0").select(
+        "comp_year", F.col("opponent_name").alias("src"), F.col("name").alias("dst"), F.col("wins").alias("weight"))
+    members = placings(results, carry=["comp_year"]).where("club != '' and name is not null").select(
+        "club", "comp_year", F.col("name").alias("node")).distinct()
+    return members.join(relative_pagerank(nodes, edges, "comp_year"), ["comp_year", "node"]).groupBy("club", "comp_year").agg(
+        F.count("*").alias("fencers"), F.avg("strength").alias("mean_strength"))
+
+
 def predict_top_eight(results: DataFrame, competitions: DataFrame, train_until: int = 2018,
                  predict_from: int = 2019) -> DataFrame:
     """Probability that an entrant finishes in the top eight, from its pool record.
@@ -122,6 +141,13 @@ def fencer_strength_rank_at(spark, root):
     return fencer_strength_rank(_h2h(spark, root))
 
 
+def club_strength_at(spark, root):
+    """Club strengths by year over a data folder; each document is parsed once."""
+    from piste.sources.tables import comp_docs
+    results = silver.build_results(comp_docs(spark, root), fields=("drawPouleRound", "drawTournResults"), comp_cols=("comp_year",))
+    return club_strength(stored(results, "results"))
+
+
 def predict_top_eight_at(spark, root):
     from piste.sources.tables import comp_docs
     bronze = comp_docs(spark, root)

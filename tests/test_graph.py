@@ -1,7 +1,10 @@
+import json
+
 import numpy as np
 
+from piste import schemas
 from piste.operators.graph import connected_components, pagerank, rank_desc
-from piste.plans.ratings import fencer_components, fencer_strength_rank
+from piste.plans.ratings import club_strength, fencer_components, fencer_strength_rank
 
 
 def test_components_on_a_small_graph(spark):
@@ -59,3 +62,33 @@ def test_fencer_graph_jobs_on_head_to_head(spark):
     expected = brute_pagerank(["A", "B", "C", "D"], [("B", "A", 2.0), ("D", "C", 1.0), ("B", "C", 1.0)])
     for k, v in expected.items():
         assert abs(scores[k] - v) < 1e-10
+
+
+def test_club_strength_matches_a_dense_solution_for_each_year(spark):
+    """Made-up pools of two years; F beats everyone in 2019 and nobody knows G's club."""
+    years = {2018: [("A", "B", True), ("B", "C", True), ("C", "A", True), ("A", "D", True)],
+             2019: [("F", "A", True), ("F", "B", True), ("A", "B", False), ("G", "A", False)]}
+    clubs = {2018: [("A", "X"), ("A", "X"), ("A", "Y"), ("B", "X"), ("C", ""), ("D", None), ("Z", "X")],
+             2019: [("F", "Y"), ("A", "X"), (None, "X"), ("G", None)]}
+    rows = []
+    for year, bouts in years.items():
+        poules = {str(i): {"1": {"name": a, "matches": {"2": "V5" if won else "D2"}},
+                           "2": {"name": b, "matches": {"1": "D2" if won else "V5"}}} for i, (a, b, won) in enumerate(bouts)}
+        rows.append((json.dumps({"event_key": str(year), "comp_id": year, "comp_year": year, "drawPouleRound": {"poules": poules},
+                                 "drawTournResults": [{"name": n, "club": c} for n, c in clubs[year]]}),))
+    details = schemas.event_details(("drawPouleRound", "drawTournResults")).simpleString()[len("struct<"):-1]
+    results = spark.createDataFrame(rows, "j string").selectExpr(
+        f"from_json(j, 'struct<event_key:string,comp_id:int,comp_year:int,{details}>') r").select("r.*")
+
+    got = {(r["club"], r["comp_year"]): (r["fencers"], r["mean_strength"]) for r in club_strength(results).collect()}
+    strength = {}
+    for year, bouts in years.items():
+        names = sorted({n for a, b, _ in bouts for n in (a, b)})
+        scores = brute_pagerank(names, [(b, a, 1.0) if won else (a, b, 1.0) for a, b, won in bouts])
+        strength[year] = {n: s * len(names) for n, s in scores.items()}
+    old, new = strength[2018], strength[2019]
+    expected = {("X", 2018): (2, (old["A"] + old["B"]) / 2), ("Y", 2018): (1, old["A"]),
+                ("Y", 2019): (1, new["F"]), ("X", 2019): (1, new["A"])}
+    assert got.keys() == expected.keys()
+    for key, (fencers, mean) in expected.items():
+        assert got[key][0] == fencers and abs(got[key][1] - mean) < 1e-8
