@@ -57,6 +57,24 @@ def in_order(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
                         *((F.col(f"{c}_before") + F.col(f"_{c}")).alias(f"{c}_before") for c in columns))
 
 
+def carried_forward(df: DataFrame, by: list[str], order: str, columns: list[str]) -> DataFrame:
+    """Add ``{column}_before``: its last value that isn't null in the earlier rows of the group.
+
+    A group has one row for each value of ``order``; neither that nor ``by`` is null.
+    """
+    rows = stored(df.repartitionByRange(*by, order).withColumn("_part", F.spark_partition_id()), "sorted")
+    earlier = (Window.unboundedPreceding, -1)
+    ends = rows.groupBy(*by, "_part").agg(*(F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(c) for c in columns))
+    parts = Window.partitionBy(*by).orderBy("_part").rowsBetween(*earlier)
+    carried = ends.select(*by, "_part", *(F.last(c, ignorenulls=True).over(parts).alias(f"_{c}") for c in columns))
+    # Most groups lie in one partition and have nothing to carry.
+    carried = stored(carried.where(" or ".join(f"_{c} is not null" for c in columns)), "carried")
+    within = Window.partitionBy("_part", *by).orderBy(order).rowsBetween(*earlier)
+    found = rows.withColumns({f"{c}_before": F.last(c, ignorenulls=True).over(within) for c in columns})
+    return found.join(carried, [*by, "_part"], "left").select(
+        *df.columns, *(F.coalesce(f"{c}_before", f"_{c}").alias(f"{c}_before") for c in columns))
+
+
 def count_below(values: DataFrame, points: DataFrame) -> DataFrame:
     """``point, below`` for each distinct value of ``points``: how many rows of ``values`` are smaller.
 

@@ -122,9 +122,9 @@ def keyed_candidates(bronze: DataFrame) -> DataFrame:
         "id_code", composite_key(F.col("raw_event_id"), F.col("short_desc")))
 
 
-def kept_events(candidates: DataFrame) -> DataFrame:
-    """The candidate that each event id and code is kept for."""
-    return first_per_key(candidates, ["id_code"], [
+def kept_events(candidates: DataFrame, per=()) -> DataFrame:
+    """The candidate that each event id and code is kept for, or one for each value of the columns ``per``."""
+    return first_per_key(candidates, ["id_code", *per], [
         F.desc("batch_seq"), F.asc_nulls_last("comp_id"), F.desc("batch_file"), *_tie_break()])
 
 
