@@ -96,6 +96,48 @@ def predict_top_eight(results: DataFrame, competitions: DataFrame, train_until:
                          vector_to_array("probability").getItem(1).alias("probability"))
 
 
+def seasons(results: DataFrame, competitions: DataFrame) -> DataFrame:
+    """One row per fencer (``uid``) and year with a placing: what they did by then, and whether they ``returned``.
+
+    ``returned`` says whether the fencer also has a placing in the year after.
+    """
+    years = competitions.where("comp_year is not null").select("comp_id", "comp_year")
+    place = int_text(F.col("place"))
+    entered = placings(results).where("uid is not null").join(years, "comp_id").groupBy("uid", "comp_year", "comp_id").agg(
+        F.count("*").alias("events"), F.count_if(place.between(1, 8)).alias("finals"))
+    active = entered.groupBy("uid", "comp_year").agg(
+        F.count("*").alias("competitions"), F.sum("events").alias("events"), F.sum("finals").alias("finals"))
+    fencer = Window.partitionBy("uid").orderBy("comp_year")
+    earlier, last = F.row_number().over(fencer) - 1, F.lag("comp_year").over(fencer)
+    return active.withColumns({
+        "earlier_years": earlier,
+        "missed_years": F.coalesce(F.col("comp_year") - F.min("comp_year").over(fencer) - earlier, F.lit(0)),
+        "last_competitions": F.when(last == F.col("comp_year") - 1, F.lag("competitions").over(fencer)).otherwise(0),
+        "returned": F.coalesce(F.lead("comp_year").over(fencer) == F.col("comp_year") + 1, F.lit(False))})
+
+
+def predict_return(results: DataFrame, competitions: DataFrame, train_until: int = 2017) -> DataFrame:
+    """Probability that a fencer competes again in the year after, for each of their years after ``train_until``.
+
+    A logistic regression (Spark ML) is fitted on the years up to ``train_until``.
+    Its features are counts up to the end of the year in question.  Without
+    any year to learn from, every probability is a half.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    counts = ["competitions", "events", "finals", "earlier_years", "missed_years", "last_competitions"]
+    rows = stored(seasons(results, competitions), "seasons")
+    rows = rows.select("uid", "comp_year", F.col("returned").cast("double").alias("label"), *(F.log1p(c).alias(c) for c in counts))
+    rows = VectorAssembler(inputCols=counts, outputCol="features").transform(rows)
+    known, asked = rows.where(F.col("comp_year") <= train_until), rows.where(F.col("comp_year") > train_until)
+    if known.isEmpty():
+        return asked.select("uid", "comp_year", F.lit(0.5).alias("probability"))
+    model = LogisticRegression(maxIter=100, regParam=0.001, family="binomial").fit(known)
+    return model.transform(asked).select("uid", "comp_year", vector_to_array("probability").getItem(1).alias("probability"))
+
+
 def _norm_name(col):
     """Name for matching: no-break spaces and runs of spaces collapsed, trimmed, lower case."""
     return F.lower(F.trim(F.regexp_replace(col, r"[\s ]+", " ")))
@@ -155,5 +197,11 @@ def predict_top_eight_at(spark, root):
     return predict_top_eight(results, silver.build_competitions(bronze))
 
 
+def predict_return_at(spark, root):
+    from piste.sources.tables import comp_docs
+    bronze = comp_docs(spark, root)
+    return predict_return(details.results_with(bronze, "drawTournResults"), silver.build_competitions(bronze))
+
+
 def fencer_identity_resolution_at(spark, root):
     return fencer_identity_resolution(details._results(spark, root, "drawTournResults"))
