@@ -62,11 +62,14 @@ def predict_top_eight(results: DataFrame, competitions: DataFrame, train_until:
     A logistic regression (Spark ML) is fitted on competitions up to
     ``train_until`` and scored on those from ``predict_from``.  Features are
     the entrant's own pool indicators in the event and the field size.
+    Results and examples are each stored once, so no document is parsed
+    again for a feature or a pass of the regression.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
+    results = stored(results, "results")
     ind = pool_indicators(results)
     places = placings(results).select("event_key", "name", int_text(F.col("place")).alias("place_no"))
     best = places.groupBy("event_key", "name").agg(F.min("place_no").alias("place_no"))
@@ -87,6 +90,7 @@ def predict_top_eight(results: DataFrame, competitions: DataFrame, train_until:
         F.col("field").cast("double").alias("field"),
     )
     features = ["win_rate", "ind_rate", "ts_rate", "tr_rate", "bouts", "top_eight_share", "field"]
+    rows = stored(rows, "examples")
     assembled = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep").transform(rows)
     train = assembled.where(F.col("comp_year") <= train_until)
     test = assembled.where(F.col("comp_year") >= predict_from)

@@ -27,6 +27,19 @@ def test_top_eight_prediction_beats_the_bar(spark, small_dir):
     assert auc(pairs) >= 0.7
 
 
+def test_top_eight_prediction_reads_results_once(spark, small_dir):
+    bronze, seen = comp_docs(spark, small_dir), spark.sparkContext.accumulator(0)
+    results = silver.build_results(bronze, fields=("drawPouleRound", "drawTournResults")).checkpoint()
+
+    @F.udf("string")
+    def noted(key):
+        seen.add(1)
+        return key
+
+    ratings.predict_top_eight(results.withColumn("event_key", noted("event_key")), silver.build_competitions(bronze)).count()
+    assert seen.value == results.count()
+
+
 def test_return_prediction_beats_the_bar(spark, small_dir):
     bronze = comp_docs(spark, small_dir)
     results, comps = details.results_with(bronze, "drawTournResults"), silver.build_competitions(bronze)
