@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from piste import schemas
 from piste.operators.ranking import carried_forward
@@ -69,3 +70,16 @@ def test_values_are_carried_over_partitions(spark):
         expected[i] = last.get(k)
         last[k] = v or last.get(k)
     assert {r["i"]: r["v_before"] for r in got.collect()} == expected
+
+
+def test_rows_are_worked_out_once_before_values_are_carried(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(value):
+        seen.add(1)
+        return value
+
+    rows = spark.range(100).select(F.lit("a").alias("k"), "id", noted(F.col("id").cast("string")).alias("v"))
+    assert carried_forward(rows, ["k"], "id", ["v"]).where("v_before is not null").count() == 99
+    assert seen.value == 100
