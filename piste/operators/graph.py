@@ -9,6 +9,7 @@ iterations.  Only one number per convergence check reaches the driver.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,57 +41,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         "node", F.coalesce("v", "node").alias("label"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_iter: int = 1000, checkpoint_every: int = 10) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 1000) -> DataFrame:
     """Weighted PageRank: ``nodes(node)``, ``edges(src, dst, weight)``.
 
     Teleport is uniform; a node with no out-edges spreads its score over
-    all nodes.  Scores sum to 1.  Iterates until the L1 change of one step
-    falls below ``tol``.  Each step is one join and one aggregation; its
-    result is cached, and every ``checkpoint_every`` steps checkpointed.
-    One small job per step returns the L1 change and the dangling mass.
+    all nodes.  Scores sum to 1.  See :func:`relative_pagerank`.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    nodes = nodes.select("node").distinct().checkpoint()
-    n = nodes.count()
-    if n == 0:
-        return nodes.withColumn("score", F.lit(0.0))
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    trans = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")).checkpoint()
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    static = nodes.join(has_out, "node", "left").select(
-        "node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint()
-    ranks = static.withColumn("score", F.lit(1.0 / n))
-    dangling = ranks.agg(F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0))).first()[0]
-    cached = []
-    for i in range(1, max_iter + 1):
-        base = (1.0 - damping) / n + damping * dangling / n
-        flow = trans.join(ranks.select(F.col("node").alias("src"), "score"), "src").groupBy(
-            F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("score")).alias("_in"))
-        # Each step refers to the previous ranks once, so the plan grows
-        # linearly between checkpoints.
-        new = static.join(flow, "node", "left").select(
-            "node", "has_out", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"))
-        if i % checkpoint_every == 0:
-            new = new.checkpoint()
-        else:
-            new = new.persist()
-            cached.append(new)
-        stats = new.join(ranks.select("node", F.col("score").alias("_old")), "node").agg(
-            F.sum(F.abs(F.col("score") - F.col("_old"))).alias("delta"),
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0)).alias("dangling"),
-        ).first()
-        while len(cached) > 1:
-            cached.pop(0).unpersist()
-        ranks, dangling = new, stats["dangling"]
-        if stats["delta"] < tol:
-            return ranks.select("node", "score")
-    raise RuntimeError(f"scores still change by {stats['delta']} after {max_iter} steps")
+    graph = F.lit(0).alias("graph")
+    found = relative_pagerank(nodes.select(graph, "node"), edges.select(graph, "src", "dst", "weight"), "graph", damping, tol,
+                              max_iter=max_iter)
+    return found.select("node", (F.col("strength") / found.count()).alias("score"))
 
 
 def relative_pagerank(nodes: DataFrame, edges: DataFrame, group: str, damping: float = 0.85, tol: float = 1e-10,
-                      steps: int = 10) -> DataFrame:
+                      steps: int = 8, max_iter: int = 1000) -> DataFrame:
     """Weighted PageRank of many separate graphs at once: ``group, node, strength``.
 
     ``nodes(group, node)``, ``edges(group, src, dst, weight)``.  ``strength`` is the
@@ -100,24 +64,37 @@ def relative_pagerank(nodes: DataFrame, edges: DataFrame, group: str, damping: f
     they only scale the scores.  Leaving them out and scaling at the end gives the
     same result, and a step then needs no sums over whole graphs: it is one join
     and one aggregation, however many graphs there are.  Every ``steps`` steps
-    are one job that ends in a checkpoint and returns the largest change.
+    are one job that ends in a checkpoint.  The next ones start from the mean of
+    their results whose weights make the remaining change smallest (reduced rank
+    extrapolation).  Iterates until no score changes by more than ``tol`` of itself.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
-    start = nodes.select(group, "node").distinct().withColumn("flow", F.lit(1.0)).checkpoint()
     out = edges.groupBy(group, "src").agg(F.sum("weight").alias("out"))
-    moves = edges.join(out, [group, "src"]).select(
-        group, F.col("src").alias("node"), "dst", (damping * F.col("weight") / F.col("out")).alias("part")).checkpoint()
-    flows, change = start, 1.0
-    while change > tol:
-        new = flows
+    moves = edges.join(out, [group, "src"]).groupBy(group, F.col("src").alias("node")).agg(
+        F.collect_list(F.struct("dst", (damping * F.col("weight") / F.col("out")).alias("part"))).alias("moves"))
+    moves = moves.checkpoint()
+    no_path = F.lit(None).cast("array<double>")
+    flows = nodes.select(group, "node").distinct().withColumns({"path": F.array().cast("array<double>"), "flow": F.lit(1.0)}).checkpoint()
+    for _ in range(0, max_iter, steps):
         for _ in range(steps):
-            moved = moves.join(new, [group, "node"]).select(group, F.col("dst").alias("node"), (F.col("flow") * F.col("part")).alias("flow"))
-            new = start.unionByName(moved).groupBy(group, "node").agg(F.sum("flow").alias("flow"))
-        new = new.checkpoint()
-        change = new.join(flows.withColumnRenamed("flow", "before"), [group, "node"]).agg(
-            F.max(F.abs(F.col("flow") - F.col("before")) / F.col("flow"))).first()[0] or 0.0
-        flows = new
+            stays = F.struct(F.col("node"), F.array_append("path", F.col("flow")).alias("path"), F.lit(1.0).alias("flow"))
+            moved = F.transform("moves", lambda m: F.struct(m["dst"].alias("node"), no_path.alias("path"), (F.col("flow") * m["part"]).alias("flow")))
+            flows = flows.join(moves, [group, "node"], "left").select(
+                group, F.inline(F.concat(F.array(stays), F.coalesce(moved, F.array())))).groupBy(group, "node").agg(
+                F.max("path").alias("path"), F.sum("flow").alias("flow"))
+        flows = flows.checkpoint()
+        results = [*(F.get("path", F.lit(k)) for k in range(steps)), F.col("flow")]
+        changes = [after - before for before, after in zip(results, results[1:])]
+        change, *products = flows.agg(F.max(F.abs(changes[-1] / F.col("flow"))), *(F.sum(a * b) for a in changes for b in changes)).first()
+        if change is None or change <= tol:
+            break
+        size, axes = np.linalg.eigh(np.reshape(products, (steps, steps)))
+        shares = axes @ (axes.sum(0) / np.maximum(size, 1e-15 * size[-1]))
+        mean = sum(float(share) * result for share, result in zip(shares / shares.sum(), results[1:]))
+        flows = flows.select(group, "node", F.array().cast("array<double>").alias("path"), mean.alias("flow"))
+    else:
+        raise RuntimeError(f"scores still change by {change} of themselves after {max_iter} steps")
     mean = flows.groupBy(group).agg(F.avg("flow").alias("mean"))
     return flows.join(mean, group).select(group, "node", (F.col("flow") / F.col("mean")).alias("strength"))
 

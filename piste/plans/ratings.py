@@ -29,6 +29,7 @@ def fencer_components(h2h: DataFrame) -> DataFrame:
 
 def fencer_strength_rank(h2h: DataFrame) -> DataFrame:
     """PageRank over losers pointing at winners, weighted by wins."""
+    h2h = stored(h2h, "bouts")
     nodes = _h2h_graph(h2h)
     edges = h2h.where((F.col("name") != F.col("opponent_name")) & (F.col("wins") > 0)).select(
         F.col("opponent_name").alias("src"), F.col("name").alias("dst"), F.col("wins").cast("double").alias("weight"))

@@ -44,6 +44,16 @@ def test_pagerank_matches_dense_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
+def test_pagerank_needs_few_steps_when_many_are_apart(spark):
+    """Two cycles that never meet: plain iteration takes some 170 steps."""
+    edges = [(f"{c}{i}", f"{c}{j}", 1.0 + i) for c in "ab" for i in range(5) for j in ((i + 1) % 5, (i + 2) % 5)] + [("x", "a0", 1.0)]
+    names = sorted({n for s, t, _ in edges for n in (s, t)})
+    found = pagerank(spark.createDataFrame([(n,) for n in names], "node string"),
+                     spark.createDataFrame(edges, "src string, dst string, weight double"), max_iter=80)
+    expected = brute_pagerank(names, edges)
+    assert all(abs(r["score"] - expected[r["node"]]) < 1e-12 for r in found.collect())
+
+
 def test_rank_ties_share_the_smaller_rank(spark):
     df = spark.createDataFrame([("a", 0.5), ("b", 0.3), ("c", 0.3), ("d", 0.1)], "name string, score double")
     got = {r["name"]: r["rank"] for r in rank_desc(df, "score").collect()}
