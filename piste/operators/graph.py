@@ -1,20 +1,28 @@
 """Graph algorithms as iterated joins and aggregations.
 
-Each iteration is a join of edges with the current vertex values followed
-by a grouped aggregation, so the work is spread over the cluster by vertex.
-Lineage is cut with ``checkpoint()`` (reliable, under the session's
-checkpoint directory) so a lost executor recomputes at most a few
-iterations.  Only one number per convergence check reaches the driver.
+Each iteration brings edges and the current values of nodes together and adds up what
+arrives at each node, so the work is spread over the cluster by node.  Lineage is cut
+with reliable checkpoints under the session's checkpoint directory, so a lost executor
+recomputes at most a few iterations.  Only a few sums per convergence check reach the
+driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import reduce
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from piste.session import ensure_checkpoint_dir
 
+#: Nodes that one task holds while scores move along edges.
+BLOCK_NODES = 50_000
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node of its connected component.
@@ -62,41 +70,113 @@ def relative_pagerank(nodes: DataFrame, edges: DataFrame, group: str, damping: f
 
     Teleport and the scores of nodes without out-edges both spread evenly, so
     they only scale the scores.  Leaving them out and scaling at the end gives the
-    same result, and a step then needs no sums over whole graphs: it is one join
-    and one aggregation, however many graphs there are.  Every ``steps`` steps
-    are one job that ends in a checkpoint.  The next ones start from the mean of
-    their results whose weights make the remaining change smallest (reduced rank
+    same result, and a step then needs no sums over whole graphs.
+
+    Nodes lie in blocks of about ``BLOCK_NODES``.  A step sends one number for each
+    block and node that it has edges to, in an order that both sides know, so names
+    and numbers of nodes never travel again.  Every ``steps`` steps the remaining
+    change is worked out anew in full precision, and the steps after it only follow
+    that change, for which 32 bits a number are enough.  The next ones start from the
+    mean of the results whose weights make the remaining change smallest (reduced rank
     extrapolation).  Iterates until no score changes by more than ``tol`` of itself.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    out = edges.groupBy(group, "src").agg(F.sum("weight").alias("out"))
-    moves = edges.join(out, [group, "src"]).groupBy(group, F.col("src").alias("node")).agg(
-        F.collect_list(F.struct("dst", (damping * F.col("weight") / F.col("out")).alias("part"))).alias("moves"))
-    moves = moves.checkpoint()
-    no_path = F.lit(None).cast("array<double>")
-    flows = nodes.select(group, "node").distinct().withColumns({"path": F.array().cast("array<double>"), "flow": F.lit(1.0)}).checkpoint()
+    ensure_checkpoint_dir(nodes.sparkSession)
+    nodes = nodes.select(group, "node").distinct().checkpoint()
+    blocks = nodes.count() // BLOCK_NODES + 1
+    nodes = nodes.withColumn("block", F.pmod(F.xxhash64(group, "node"), F.lit(blocks)).cast("int"))
+    nodes = nodes.withColumn("place", F.row_number().over(Window.partitionBy("block").orderBy(group, "node")) - 1).checkpoint()
+    for end in ("src", "dst"):
+        edges = edges.join(nodes.select(group, F.col("node").alias(end), F.struct("block", "place").alias(f"{end}_at")), [group, end])
+    links = edges.select(F.col("src_at.block").alias("src_block"), F.col("src_at.place").alias("src"), F.col("dst_at.block").alias("dst_block"),
+                         F.col("dst_at.place").alias("dst"), F.col("weight").cast("double").alias("weight"))
+    links = links.groupBy("src_block").applyInArrow(
+        lambda rows: _links(rows, damping), "src_block int, dst_block int, src binary, part binary, slot binary, places binary").checkpoint()
+    sending = links.drop("places").rdd.map(lambda r: (r.src_block, (r.dst_block, np.frombuffer(r.src, np.int32), np.frombuffer(r.part), np.frombuffer(
+        r.slot, np.int32)))).partitionBy(blocks).persist(StorageLevel.MEMORY_AND_DISK)
+    places = links.select("src_block", "dst_block", "places").rdd.map(
+        lambda r: (r.dst_block, (r.src_block, np.frombuffer(r.places, np.int32)))).partitionBy(blocks)
+    sizes = nodes.groupBy("block").count().rdd.map(lambda r: (r.block, r["count"])).partitionBy(blocks)
+    receiving = sizes.cogroup(places, blocks).mapValues(lambda v: (next(iter(v[0])), dict(v[1]))).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def moved(values: RDD, kind: type) -> RDD:
+        """What each node gets when all pass on their values along their edges."""
+        def send(item):
+            block, (links, own) = item
+            for value in own:
+                for to, src, part, slot in links:
+                    yield to, (block, np.bincount(slot, part * value[src]).astype(kind))
+
+        def receive(item):
+            ((size, places),), sent = item
+            total = np.zeros(size)
+            for block, value in sorted(sent, key=lambda s: s[0]):
+                total[places[block]] += value
+            return total
+
+        sent = sending.cogroup(values, blocks).flatMap(send).partitionBy(blocks)
+        return receiving.cogroup(sent, blocks).mapValues(receive)
+
+    flows = receiving.mapValues(lambda v: np.ones(v[0]))
     for _ in range(0, max_iter, steps):
-        for _ in range(steps):
-            stays = F.struct(F.col("node"), F.array_append("path", F.col("flow")).alias("path"), F.lit(1.0).alias("flow"))
-            moved = F.transform("moves", lambda m: F.struct(m["dst"].alias("node"), no_path.alias("path"), (F.col("flow") * m["part"]).alias("flow")))
-            flows = flows.join(moves, [group, "node"], "left").select(
-                group, F.inline(F.concat(F.array(stays), F.coalesce(moved, F.array())))).groupBy(group, "node").agg(
-                F.max("path").alias("path"), F.sum("flow").alias("flow"))
-        flows = flows.checkpoint()
-        results = [*(F.get("path", F.lit(k)) for k in range(steps)), F.col("flow")]
-        changes = [after - before for before, after in zip(results, results[1:])]
-        change, *products = flows.agg(F.max(F.abs(changes[-1] / F.col("flow"))), *(F.sum(a * b) for a in changes for b in changes)).first()
-        if change is None or change <= tol:
+        changes = [moved(flows, np.float64).join(flows, blocks).mapValues(lambda v: 1 + v[0] - v[1]).persist(StorageLevel.MEMORY_AND_DISK)]
+        while len(changes) < steps:
+            changes.append(moved(changes[-1], np.float32).persist(StorageLevel.MEMORY_AND_DISK))
+        path = reduce(RDD.union, (r.mapValues(lambda v, k=k: (k, v)) for k, r in enumerate([flows, *changes])))
+        path = path.groupByKey(blocks).mapValues(lambda found: np.stack([v for _, v in sorted(found, key=lambda f: f[0])]))
+        change, products = path.values().map(_progress).fold((0.0, np.zeros((steps, steps))), lambda a, b: (max(a[0], b[0]), a[1] + b[1]))
+        done = change <= tol
+        shares = np.full(steps, 1.0)
+        if not done:
+            size, axes = np.linalg.eigh(products)
+            shares = axes @ (axes.sum(0) / np.maximum(size, 1e-15 * size[-1]))
+            shares = np.cumsum((shares / shares.sum())[::-1])[::-1]
+        before, flows = flows, path.mapValues(lambda p, shares=shares: p[0] + shares @ p[1:]).persist(StorageLevel.MEMORY_AND_DISK)
+        flows.checkpoint()
+        flows.count()
+        for old in (before, *changes):
+            old.unpersist()
+        if done:
             break
-        size, axes = np.linalg.eigh(np.reshape(products, (steps, steps)))
-        shares = axes @ (axes.sum(0) / np.maximum(size, 1e-15 * size[-1]))
-        mean = sum(float(share) * result for share, result in zip(shares / shares.sum(), results[1:]))
-        flows = flows.select(group, "node", F.array().cast("array<double>").alias("path"), mean.alias("flow"))
     else:
         raise RuntimeError(f"scores still change by {change} of themselves after {max_iter} steps")
-    mean = flows.groupBy(group).agg(F.avg("flow").alias("mean"))
-    return flows.join(mean, group).select(group, "node", (F.col("flow") / F.col("mean")).alias("strength"))
+
+    def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, values in zip(*(c.to_pylist() for c in batch.columns)):
+                flow = np.frombuffer(values)
+                yield pa.record_batch({"block": np.full(len(flow), block, np.int32), "place": np.arange(len(flow), dtype=np.int32), "flow": flow})
+
+    found = nodes.sparkSession.createDataFrame(flows.map(lambda f: (f[0], f[1].tobytes())), "block int, flow binary")
+    found = nodes.join(found.mapInArrow(spread, "block int, place int, flow double"), ["block", "place"]).select(group, "node", "flow").checkpoint()
+    for old in (sending, receiving, flows):
+        old.unpersist()
+    mean = found.groupBy(F.col(group).alias("of")).agg(F.avg("flow").alias("mean"))
+    return found.join(mean, F.col(group).eqNullSafe(F.col("of"))).select(group, "node", (F.col("flow") / F.col("mean")).alias("strength"))
+
+
+def _links(rows: pa.Table, damping: float) -> pa.Table:
+    """The edges out of one block, a row for each block that they lead to.
+
+    ``places`` are the nodes there that they reach; ``slot`` says which of them each edge leads to.
+    """
+    block, src, to, dst, weight = (rows.column(c).to_numpy() for c in ("src_block", "src", "dst_block", "dst", "weight"))
+    part = damping * weight / np.bincount(src, weight)[src]
+    order = np.argsort(to, kind="stable")
+    found = []
+    for at in np.split(order, np.flatnonzero(np.diff(to[order])) + 1):
+        places, slot = np.unique(dst[at], return_inverse=True)
+        found.append((int(block[0]), int(to[at[0]]), src[at].astype(np.int32).tobytes(), part[at].tobytes(),
+                      slot.astype(np.int32).tobytes(), places.astype(np.int32).tobytes()))
+    names = ("src_block", "dst_block", "src", "part", "slot", "places")
+    kinds = (pa.int32(), pa.int32(), *[pa.binary()] * 4)
+    return pa.table({name: pa.array(values, kind) for name, kind, values in zip(names, kinds, zip(*found))})
+
+
+def _progress(path: np.ndarray) -> tuple[float, np.ndarray]:
+    """By how much of themselves scores still change, rounding of what was sent included, and the products of all changes."""
+    changes = path[1:]
+    still = np.abs(changes[-1]) + np.finfo(np.float32).eps * np.abs(changes).sum(0)
+    return float(np.max(still / (path[0] + changes.sum(0)))), changes @ changes.T
 
 
 def rank_desc(df: DataFrame, col: str, digits: int = 12) -> DataFrame:

@@ -1,8 +1,12 @@
 import json
+import threading
+from contextlib import contextmanager, suppress
+from pathlib import Path
 
 import numpy as np
 
 from piste import schemas
+from piste.operators import graph
 from piste.operators.graph import connected_components, pagerank, rank_desc
 from piste.plans.ratings import club_strength, fencer_components, fencer_strength_rank
 
@@ -54,6 +58,45 @@ def test_pagerank_needs_few_steps_when_many_are_apart(spark):
     assert all(abs(r["score"] - expected[r["node"]]) < 1e-12 for r in found.collect())
 
 
+@contextmanager
+def shuffle_files(spark):
+    """The size of each shuffle file written meanwhile; they are looked for all the time, as Spark clears old ones away."""
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+    sizes, done = {}, threading.Event()
+
+    def look():
+        while not done.wait(0.05):
+            for file in (f for folder in folders for f in Path(folder).rglob("shuffle_*.data")):
+                with suppress(FileNotFoundError):
+                    sizes[file.name] = file.stat().st_size
+
+    look_on = threading.Thread(target=look)
+    look_on.start()
+    try:
+        yield sizes
+    finally:
+        done.set()
+        look_on.join()
+
+
+def test_pagerank_steps_shuffle_little(spark, monkeypatch):
+    """A random graph in several blocks: no names and no past scores may travel with every step."""
+    monkeypatch.setattr(graph, "BLOCK_NODES", 400, raising=False)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    random = np.random.default_rng(5)
+    names = [f"made-up fencer {i}" for i in range(1500)]
+    edges = [(names[a], names[b], float(w)) for a, b, w in zip(*random.integers(0, 1500, (2, 6000)), random.integers(1, 5, 6000)) if a != b]
+    try:
+        with shuffle_files(spark) as sizes:
+            found = pagerank(spark.createDataFrame([(n,) for n in names], "node string"),
+                             spark.createDataFrame(edges, "src string, dst string, weight double")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected = brute_pagerank(names, edges)
+    assert len(found) == 1500 and all(abs(r["score"] - expected[r["node"]]) < 1e-12 for r in found)
+    assert sum(sizes.values()) < 400 * len(edges)
+
+
 def test_rank_ties_share_the_smaller_rank(spark):
     df = spark.createDataFrame([("a", 0.5), ("b", 0.3), ("c", 0.3), ("d", 0.1)], "name string, score double")
     got = {r["name"]: r["rank"] for r in rank_desc(df, "score").collect()}
