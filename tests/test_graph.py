@@ -64,11 +64,17 @@ def shuffle_files(spark):
     folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
     sizes, done = {}, threading.Event()
 
+    def files():
+        return (f for folder in folders for f in Path(folder).rglob("shuffle_*.data"))
+
+    earlier = {f.name for f in files()}
+
     def look():
         while not done.wait(0.05):
-            for file in (f for folder in folders for f in Path(folder).rglob("shuffle_*.data")):
+            for file in files():
                 with suppress(FileNotFoundError):
-                    sizes[file.name] = file.stat().st_size
+                    if file.name not in earlier:
+                        sizes[file.name] = file.stat().st_size
 
     look_on = threading.Thread(target=look)
     look_on.start()
