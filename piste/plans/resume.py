@@ -69,7 +69,7 @@ def fetch_ranges(ids: DataFrame, fetch: Callable[[DataFrame], DataFrame], skip:
     """
     attempts = stored(fetch(ids.select("id")), "attempts")
     result = stored(ingest.outcomes(ids.select("id"), skip, attempts), "outcomes")
-    docs = first_per_key(ingest.parse_documents(attempts), ["req_id"], [F.desc("attempt")])
+    docs = first_per_key(ingest.parse_documents(attempts), ["req_id"], [F.desc("attempt")], deal_by=["req_id"])
     good = result.where("outcome = 'ok'").join(ids.select("id", "lo", "hi"), "id")
     name = F.concat(F.lit(f"{prefix}_load_"), "lo", F.lit("_"), "hi", F.lit(".parquet"))
     batch = docs.join(good.select(F.col("id").alias("req_id"), name.alias("batch_file")), "req_id")
