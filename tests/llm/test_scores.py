@@ -1,5 +1,6 @@
 import os
 import re
+import tracemalloc
 from collections import Counter
 from math import log10
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from piste.llm import line_quality, quality_rules
-from piste.llm.context_mixing import score_texts
+from piste.llm.context_mixing import SLOTS, score_texts, train
 from piste.llm.text import documents
 from tests.llm.corpus import by_id, frame, odd_texts, words
 
@@ -88,6 +89,17 @@ def test_text_scores_depend_on_the_order_of_words(spark):
     assert found[500].score > found[501].score / 3
 
 
+def test_tables_are_never_whole_on_the_driver(spark):
+    docs = frame(spark, {1: words(12, 500)})
+    tracemalloc.start()
+    try:
+        train(docs)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < SLOTS  # the tables have four bytes a slot
+
+
 def test_held_out_texts_cost_well_under_8_bits_a_byte(spark, folder):
     docs = documents(spark, folder).limit(1500)
     found = score_texts(docs, F.col("doc_id") % 5 == 0).where("doc_id % 5 = 0").join(docs, "doc_id")
