@@ -3,12 +3,14 @@ import re
 import tracemalloc
 from collections import Counter
 from math import log10
+from time import process_time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from piste.llm import line_quality, quality_rules
-from piste.llm.context_mixing import SLOTS, score_texts, train
+from piste.llm.context_mixing import SLOTS, Mixer, score_texts, tokens, train
 from piste.llm.text import documents
 from tests.llm.corpus import by_id, frame, odd_texts, words
 
@@ -100,6 +102,19 @@ def test_tables_are_never_whole_on_the_driver(spark):
     assert peak < SLOTS  # the tables have four bytes a slot
 
 
+def test_texts_are_scored_in_a_few_lookups_a_byte():
+    texts = [tokens(words(k, 400).encode()) for k in range(100)]
+    mixer, places = Mixer([]), np.random.default_rng(1).integers(0, SLOTS, sum(len(w) + 1 for t in texts for w in t))
+    mixer.learn(texts[:9])
+    start = process_time()
+    for _ in range(50):
+        np.sort(places)
+    sorting = process_time() - start
+    mixer.learn(texts)
+    mixer.log10(texts, np.ones(len(texts), bool))
+    assert process_time() - start < 6 * sorting  # looking up each bit in each context takes nine times as long
+
+
 def test_held_out_texts_cost_well_under_8_bits_a_byte(spark, folder):
     docs = documents(spark, folder).limit(1500)
     found = score_texts(docs, F.col("doc_id") % 5 == 0).where("doc_id % 5 = 0").join(docs, "doc_id")
